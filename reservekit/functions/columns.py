@@ -13,9 +13,11 @@ from pyspark.sql.types import DecimalType
 # Money is kept exact to the cent.
 MONEY = DecimalType(18, 2)
 
-# The Unix epoch as a zone-less timestamp; adding microseconds to it never
-# consults the session time zone.
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _ntz_epoch() -> Column:
+    """The Unix epoch as a zone-less timestamp; adding microseconds to it never
+    consults the session time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +54,7 @@ def to_utc(c: Column | str) -> Column:
     Casting an instant to ``timestamp_ntz`` uses the session time zone; adding
     the instant's microseconds since the epoch to a zone-less epoch does not.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _ntz_epoch())
 
 
 def anniversary(start: Column | str, k: Column | str | int) -> Column:

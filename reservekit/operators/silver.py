@@ -16,39 +16,42 @@ def _not_in(col: str, values: list[str]) -> Column:
     return F.col(col).isNull() | ~F.col(col).isin(values)
 
 
-# Value rules per raw table: reason -> condition that breaks it.
-QUARANTINE_RULES: dict[str, dict[str, Column]] = {
-    "policies": {
-        "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
-        "state": F.col("state").isNull(),
-        "annual_premium": F.col("annual_premium").isNull() | (F.col("annual_premium") <= 0),
-    },
-    "claims": {
-        "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
-        "state": F.col("state").isNull(),
-        "status": _not_in("status", CLAIM_STATUSES),
-        "report_date": F.col("report_date") < F.col("accident_date"),
-    },
-    "claim_transactions": {
-        "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
-        "transaction_type": _not_in("transaction_type", TRANSACTION_TYPES),
-    },
-}
-
-# Category rules that keep a row out of silver, per table.
-SILVER_RULES: dict[str, dict[str, Column]] = {
-    "policies": {"line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS)},
-    "policy_updates": {"line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS)},
-    "claims": {
-        "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
-        "status": _not_in("status", CLAIM_STATUSES),
-    },
-    "claim_transactions": {
-        "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
-        "transaction_type": _not_in("transaction_type", TRANSACTION_TYPES),
-    },
-    "claims_truth": {"line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS)},
-}
+def quarantine_rules() -> dict[str, dict[str, Column]]:
+    """Value rules per raw table: reason -> condition that breaks it."""
+    return {
+        "policies": {
+            "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
+            "state": F.col("state").isNull(),
+            "annual_premium": F.col("annual_premium").isNull() | (F.col("annual_premium") <= 0),
+        },
+        "claims": {
+            "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
+            "state": F.col("state").isNull(),
+            "status": _not_in("status", CLAIM_STATUSES),
+            "report_date": F.col("report_date") < F.col("accident_date"),
+        },
+        "claim_transactions": {
+            "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
+            "transaction_type": _not_in("transaction_type", TRANSACTION_TYPES),
+        },
+    }
+
+
+def silver_rules() -> dict[str, dict[str, Column]]:
+    """Category rules that keep a row out of silver, per table."""
+    return {
+        "policies": {"line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS)},
+        "policy_updates": {"line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS)},
+        "claims": {
+            "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
+            "status": _not_in("status", CLAIM_STATUSES),
+        },
+        "claim_transactions": {
+            "line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS),
+            "transaction_type": _not_in("transaction_type", TRANSACTION_TYPES),
+        },
+        "claims_truth": {"line_of_business": _not_in("line_of_business", LINES_OF_BUSINESS)},
+    }
 
 
 def broken_rules(rules: dict[str, Column]) -> Column:

@@ -85,7 +85,7 @@ def quarantine_raw_rows_job(spark: SparkSession, root: str, reject_path: str | N
     """Raw rows breaking value rules, with the rule, written to a reject table."""
     frames = [
         sv.quarantine_rows(name, read_table(spark, root, name), rules)
-        for name, rules in sv.QUARANTINE_RULES.items()
+        for name, rules in sv.quarantine_rules().items()
     ]
     rejects = frames[0].unionByName(frames[1]).unionByName(frames[2])
     path = reject_path or work_dir(spark, "quarantine")
@@ -127,7 +127,7 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str) -> Da
     counts = []
     rejects = []
     for name, df in deduped.items():
-        flagged = materialize(sv.split_silver(df, sv.SILVER_RULES[name]))
+        flagged = materialize(sv.split_silver(df, sv.silver_rules()[name]))
         good = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
         sinks.write_table(good, f"{silver_root}/{name}", SILVER_PARTITIONS[name], "overwrite")
         bad = flagged.filter(F.size("_reasons") > 0)
