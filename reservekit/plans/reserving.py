@@ -23,7 +23,7 @@ from reservekit.operators.staging import (
     stage_truth,
 )
 
-from reservekit.sources.book import materialize, read_table
+from reservekit.sources.book import materialize_small, read_table
 
 LOB = tri.LOB
 
@@ -48,7 +48,7 @@ def book_cells(spark: SparkSession, root: str, segment: str = LOB) -> DataFrame:
     It is materialized: at most segments x years x years rows, read by every
     later branch of the job without rescanning the ledger.
     """
-    return materialize(tri.ledger_cells(staged_ledger(spark, root), segment))
+    return materialize_small(tri.ledger_cells(staged_ledger(spark, root), segment))
 
 
 def cut_cells(cells: DataFrame, year_end: int) -> DataFrame:
@@ -58,7 +58,7 @@ def cut_cells(cells: DataFrame, year_end: int) -> DataFrame:
 
 def triangle_of(cells: DataFrame, incurred_tail: float = 1.0, line_tails: DataFrame | None = None):
     """Triangle, factors and reserves of one valuation of the book."""
-    triangle = materialize(tri.build_triangle(cells))
+    triangle = materialize_small(tri.build_triangle(cells))
     factors = cl.ata_factors(triangle, incurred_tail=incurred_tail, line_tails=line_tails)
     reserves = cl.chain_ladder_reserve(triangle, factors)
     return triangle, factors, reserves

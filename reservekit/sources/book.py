@@ -69,3 +69,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Materialize a result whose size is bounded by design as one partition.
+
+    Only for tables bounded by their key space, not by the data (for
+    example segments x measures x accident years x development ages). Read
+    back as a single partition, every later aggregate, window and join on it
+    is satisfied without a shuffle, so the small end of a job runs in a
+    handful of tasks instead of dozens of tiny stages.
+    """
+    return materialize(df.coalesce(1))
