@@ -7,17 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reservekit.operators import checks as ck
+from reservekit.operators import backtest as bt
 from reservekit.operators import chain_ladder as cl
+from reservekit.operators import checks as ck
+from reservekit.operators import exposure as ex
 from reservekit.operators import triangles as tri
 from reservekit.operators.staging import distinct_claims, stage_truth
-from reservekit.plans.portfolio import WINDOW_END, monthly_premium, policy_windows
-from reservekit.plans.reserving import (
-    backtest_summary_job,
-    book_cells,
-    staged_ledger,
-)
-from reservekit.sources.book import materialize, read_table
+from reservekit.plans.portfolio import WINDOW_END, policy_windows
+from reservekit.plans.reserving import staged_ledger
+from reservekit.sources.book import materialize, materialize_small, read_table, work_dir
 
 VALUATION = date(2025, 12, 31)
 RAW_TABLES = ["policies", "claims", "claim_transactions", "claims_truth", "policy_updates"]
@@ -28,150 +26,155 @@ def raw_tables(spark: SparkSession, root: str, names: list[str] = RAW_TABLES) ->
     return {n: read_table(spark, root, n) for n in names}
 
 
-def _claims(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_claims(read_table(spark, root, "claims"))
-
-
-def _triangle(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(tri.build_triangle(book_cells(spark, root)))
-
-
-def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
-    """Null counts in the columns that must be filled."""
-    return ck.not_null(raw_tables(spark, root))
-
-
-def check_unique_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    """Key values held by more than one row."""
-    return ck.unique_keys(raw_tables(spark, root))
-
-
-def check_accepted_values_job(spark: SparkSession, root: str) -> DataFrame:
-    """Category values outside the accepted lists."""
-    return ck.accepted_values(raw_tables(spark, root))
-
-
-def check_relationships_job(spark: SparkSession, root: str) -> DataFrame:
-    """Child rows whose parent key does not exist."""
-    return ck.relationships(raw_tables(spark, root))
-
-
-def check_factors_positive_job(spark: SparkSession, root: str) -> DataFrame:
-    """Development factors of zero or less (factors built in non-strict mode)."""
-    return ck.factors_positive(cl.ata_factors(_triangle(spark, root), strict=False))
-
-
-def check_closed_claims_no_reserve_job(spark: SparkSession, root: str) -> DataFrame:
-    """Closed claims whose case reserve does not return exactly to zero."""
-    return ck.closed_claims_no_reserve(_claims(spark, root), staged_ledger(spark, root))
-
-
-def check_lines_sum_to_total_job(spark: SparkSession, root: str) -> DataFrame:
-    """Triangle cells where all lines differs from the sum of the lines."""
-    return ck.lines_sum_to_total(_triangle(spark, root))
-
-
-def check_dates_in_order_job(spark: SparkSession, root: str) -> DataFrame:
-    """Events before their claim's report and claims reported before their accident."""
-    return ck.dates_in_order(read_table(spark, root, "claims"), staged_ledger(spark, root))
-
+class CheckInputs:
+    """The inputs the checks read, each built once per instance.
 
-def check_paid_never_decreases_job(spark: SparkSession, root: str) -> DataFrame:
-    """Paid triangle cells with a negative increment."""
-    return ck.paid_never_decreases(_triangle(spark, root))
-
-
-def check_triangle_complete_job(spark: SparkSession, root: str) -> DataFrame:
-    """Triangle rows whose ages are not exactly 1..valuation age."""
-    return ck.triangle_complete(_triangle(spark, root))
-
-
-def check_triangle_reconciles_job(spark: SparkSession, root: str) -> DataFrame:
-    """Measures whose all-lines latest diagonal differs from the ledger total."""
-    return ck.triangle_reconciles(_triangle(spark, root), staged_ledger(spark, root))
-
-
-def check_backtest_within_job(spark: SparkSession, root: str, tolerance: float = 0.05) -> DataFrame:
-    """Methods whose all-lines total error exceeds the tolerance."""
-    return ck.backtest_within(backtest_summary_job(spark, root), tolerance)
+    A single check builds only what it needs. The gate shares one instance,
+    so the triangle is built and materialized once, and with ``share`` the
+    deduplicated ledger and claim headers are written once to the shared
+    checkpoint folder and read by every check instead of being deduplicated
+    (one shuffle of the ledger) again per check.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, share: bool = False):
+        self.spark, self.root, self.share = spark, root, share
+        self._cache: dict[str, DataFrame] = {}
 
-def check_policies_valid_job(spark: SparkSession, root: str) -> DataFrame:
-    """Policies with a bad premium or an impossible cover window."""
-    return ck.policies_valid(policy_windows(spark, root), WINDOW_END)
+    def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
 
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.share:
+            return df
+        path = work_dir(self.spark, f"checks-{name}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
-def check_claims_within_exposure_job(spark: SparkSession, root: str) -> DataFrame:
-    """Claims outside their policy's cover, with a wrong year, or a non-positive ultimate."""
-    truth = read_table(spark, root, "claims_truth")
-    return ck.claims_within_exposure(_claims(spark, root), policy_windows(spark, root), truth)
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {n: read_table(self.spark, self.root, n) for n in RAW_TABLES}
 
+    @property
+    def claims(self) -> DataFrame:
+        return self._get("claims", lambda: self._shared(distinct_claims(read_table(self.spark, self.root, "claims")), "claims"))
 
-def check_premiums_within_exposure_job(spark: SparkSession, root: str) -> DataFrame:
-    """Earned premium rows outside the cover, non-positive, or under a day."""
-    return ck.premiums_within_exposure(monthly_premium(spark, root), policy_windows(spark, root))
+    @property
+    def ledger(self) -> DataFrame:
+        return self._get("ledger", lambda: self._shared(staged_ledger(self.spark, self.root), "ledger"))
 
+    @property
+    def truth(self) -> DataFrame:
+        return self._get("truth", lambda: stage_truth(read_table(self.spark, self.root, "claims_truth")))
 
-def check_premium_pro_rata_job(spark: SparkSession, root: str) -> DataFrame:
-    """Policies whose earned total is off pro rata by more than a cent a month."""
-    return ck.premium_pro_rata(monthly_premium(spark, root), policy_windows(spark, root))
+    @property
+    def triangle(self) -> DataFrame:
+        return self._get(
+            "triangle", lambda: materialize_small(tri.build_triangle(materialize_small(tri.ledger_cells(self.ledger))))
+        )
 
+    @property
+    def factors(self) -> DataFrame:
+        return self._get("factors", lambda: cl.ata_factors(self.triangle, strict=False))
 
-def check_valuation_respected_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rows after the valuation date and claims that differ from the reported truth."""
-    return ck.valuation_respected(
-        read_table(spark, root, "claims"),
-        read_table(spark, root, "claim_transactions"),
-        read_table(spark, root, "claims_truth"),
-        VALUATION,
-    )
+    @property
+    def summary(self) -> DataFrame:
+        def build() -> DataFrame:
+            reserves = cl.chain_ladder_reserve(self.triangle, self.factors)
+            return bt.backtest_summary(bt.reserve_backtest(reserves, bt.true_ultimates(self.truth)))
 
+        return self._get("summary", build)
 
-def check_one_open_per_claim_job(spark: SparkSession, root: str) -> DataFrame:
-    """Claims without exactly one OPEN on their report date; events without a claim."""
-    return ck.one_open_per_claim(_claims(spark, root), staged_ledger(spark, root))
+    @property
+    def windows(self) -> DataFrame:
+        return self._get("windows", lambda: policy_windows(self.spark, self.root))
 
+    @property
+    def premiums(self) -> DataFrame:
+        return self._get("premiums", lambda: ex.earned_premium(self.windows))
 
-def check_settled_book_reconciles_job(spark: SparkSession, root: str) -> DataFrame:
-    """Closed-out claims whose payments miss the true ultimate or keep a reserve."""
-    truth = stage_truth(read_table(spark, root, "claims_truth"))
-    return ck.settled_book_reconciles(staged_ledger(spark, root), truth)
 
+# The standard checks, in the order the gate runs them.
+STANDARD_CHECKS: dict[str, Callable[[CheckInputs], DataFrame]] = {
+    "check_not_null": lambda b: ck.not_null(b.tables),
+    "check_unique_keys": lambda b: ck.unique_keys(b.tables),
+    "check_accepted_values": lambda b: ck.accepted_values(b.tables),
+    "check_relationships": lambda b: ck.relationships(b.tables),
+    "check_factors_positive": lambda b: ck.factors_positive(b.factors),
+    "check_closed_claims_no_reserve": lambda b: ck.closed_claims_no_reserve(b.claims, b.ledger),
+    "check_lines_sum_to_total": lambda b: ck.lines_sum_to_total(b.triangle),
+    "check_dates_in_order": lambda b: ck.dates_in_order(b.tables["claims"], b.ledger),
+    "check_paid_never_decreases": lambda b: ck.paid_never_decreases(b.triangle),
+    "check_triangle_complete": lambda b: ck.triangle_complete(b.triangle),
+    "check_triangle_reconciles": lambda b: ck.triangle_reconciles(b.triangle, b.ledger),
+    "check_backtest_within": lambda b: ck.backtest_within(b.summary),
+    "check_policies_valid": lambda b: ck.policies_valid(b.windows, WINDOW_END),
+    "check_claims_within_exposure": lambda b: ck.claims_within_exposure(b.claims, b.windows, b.tables["claims_truth"]),
+    "check_premiums_within_exposure": lambda b: ck.premiums_within_exposure(b.premiums, b.windows),
+    "check_premium_pro_rata": lambda b: ck.premium_pro_rata(b.premiums, b.windows),
+    "check_valuation_respected": lambda b: ck.valuation_respected(
+        b.tables["claims"], b.tables["claim_transactions"], b.tables["claims_truth"], VALUATION
+    ),
+    "check_one_open_per_claim": lambda b: ck.one_open_per_claim(b.claims, b.ledger),
+    "check_settled_book_reconciles": lambda b: ck.settled_book_reconciles(b.ledger, b.truth),
+    "check_balances_non_negative": lambda b: ck.balances_non_negative(b.ledger),
+    "check_status_matches_ledger": lambda b: ck.status_matches_ledger(b.claims, b.ledger),
+}
 
-def check_balances_non_negative_job(spark: SparkSession, root: str) -> DataFrame:
-    """Events leaving a negative case reserve or paying a negative amount."""
-    return ck.balances_non_negative(staged_ledger(spark, root))
 
+def _job(name: str, doc: str) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return STANDARD_CHECKS[name](CheckInputs(spark, root))
 
-def check_status_matches_ledger_job(spark: SparkSession, root: str) -> DataFrame:
-    """Claims whose status or closing date disagrees with the last event."""
-    return ck.status_matches_ledger(_claims(spark, root), staged_ledger(spark, root))
+    job.__name__ = f"{name}_job"
+    job.__doc__ = doc
+    return job
 
 
-# The standard checks, in the order the gate runs them.
-STANDARD_CHECKS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "check_not_null": check_not_null_job,
-    "check_unique_keys": check_unique_keys_job,
-    "check_accepted_values": check_accepted_values_job,
-    "check_relationships": check_relationships_job,
-    "check_factors_positive": check_factors_positive_job,
-    "check_closed_claims_no_reserve": check_closed_claims_no_reserve_job,
-    "check_lines_sum_to_total": check_lines_sum_to_total_job,
-    "check_dates_in_order": check_dates_in_order_job,
-    "check_paid_never_decreases": check_paid_never_decreases_job,
-    "check_triangle_complete": check_triangle_complete_job,
-    "check_triangle_reconciles": check_triangle_reconciles_job,
-    "check_backtest_within": check_backtest_within_job,
-    "check_policies_valid": check_policies_valid_job,
-    "check_claims_within_exposure": check_claims_within_exposure_job,
-    "check_premiums_within_exposure": check_premiums_within_exposure_job,
-    "check_premium_pro_rata": check_premium_pro_rata_job,
-    "check_valuation_respected": check_valuation_respected_job,
-    "check_one_open_per_claim": check_one_open_per_claim_job,
-    "check_settled_book_reconciles": check_settled_book_reconciles_job,
-    "check_balances_non_negative": check_balances_non_negative_job,
-    "check_status_matches_ledger": check_status_matches_ledger_job,
-}
+check_not_null_job = _job("check_not_null", "Null counts in the columns that must be filled.")
+check_unique_keys_job = _job("check_unique_keys", "Key values held by more than one row.")
+check_accepted_values_job = _job("check_accepted_values", "Category values outside the accepted lists.")
+check_relationships_job = _job("check_relationships", "Child rows whose parent key does not exist.")
+check_factors_positive_job = _job("check_factors_positive", "Development factors of zero or less (non-strict factors).")
+check_closed_claims_no_reserve_job = _job(
+    "check_closed_claims_no_reserve", "Closed claims whose case reserve does not return exactly to zero."
+)
+check_lines_sum_to_total_job = _job("check_lines_sum_to_total", "Triangle cells where all lines differs from the sum of the lines.")
+check_dates_in_order_job = _job(
+    "check_dates_in_order", "Events before their claim's report and claims reported before their accident."
+)
+check_paid_never_decreases_job = _job("check_paid_never_decreases", "Paid triangle cells with a negative increment.")
+check_triangle_complete_job = _job("check_triangle_complete", "Triangle rows whose ages are not exactly 1..valuation age.")
+check_triangle_reconciles_job = _job(
+    "check_triangle_reconciles", "Measures whose all-lines latest diagonal differs from the ledger total."
+)
+check_backtest_within_job = _job("check_backtest_within", "Methods whose all-lines total error exceeds 5%.")
+check_policies_valid_job = _job("check_policies_valid", "Policies with a bad premium or an impossible cover window.")
+check_claims_within_exposure_job = _job(
+    "check_claims_within_exposure", "Claims outside their policy's cover, with a wrong year, or a non-positive ultimate."
+)
+check_premiums_within_exposure_job = _job(
+    "check_premiums_within_exposure", "Earned premium rows outside the cover, non-positive, or under a day."
+)
+check_premium_pro_rata_job = _job(
+    "check_premium_pro_rata", "Policies whose earned total is off pro rata by more than a cent a month."
+)
+check_valuation_respected_job = _job(
+    "check_valuation_respected", "Rows after the valuation date and claims that differ from the reported truth."
+)
+check_one_open_per_claim_job = _job(
+    "check_one_open_per_claim", "Claims without exactly one OPEN on their report date; events without a claim."
+)
+check_settled_book_reconciles_job = _job(
+    "check_settled_book_reconciles", "Closed-out claims whose payments miss the true ultimate or keep a reserve."
+)
+check_balances_non_negative_job = _job(
+    "check_balances_non_negative", "Events leaving a negative case reserve or paying a negative amount."
+)
+check_status_matches_ledger_job = _job(
+    "check_status_matches_ledger", "Claims whose status or closing date disagrees with the last event."
+)
 
 
 class ChecksFailed(RuntimeError):
@@ -184,8 +187,9 @@ class ChecksFailed(RuntimeError):
 
 
 def run_all_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    """Failure count per standard check, without raising."""
-    return ck.failure_counts({name: job(spark, root) for name, job in STANDARD_CHECKS.items()})
+    """Failure count per standard check, without raising; inputs are built once for all."""
+    inputs = CheckInputs(spark, root, share=True)
+    return ck.failure_counts({name: check(inputs) for name, check in STANDARD_CHECKS.items()})
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
