@@ -52,12 +52,13 @@ def policy_anniversaries(windows: DataFrame) -> DataFrame:
     )
 
 
-def policy_years(windows: DataFrame) -> DataFrame:
+def policy_years(windows: DataFrame, frequency: float | None = None) -> DataFrame:
     """One row per policy year k = 0..active_years-1 with its exposure fraction.
 
     ``exposure_days`` is the part of the year inside the window,
     ``full_days`` the real length of the year (365 or 366), counted between
-    anniversaries of the original date.
+    anniversaries of the original date. Given an annual claim ``frequency``,
+    ``expected_claims = exposure_fraction x frequency`` is added.
     """
     years = windows.filter(F.col("active_years") >= 1).select(
         "policy_id",
@@ -68,7 +69,7 @@ def policy_years(windows: DataFrame) -> DataFrame:
     start = anniversary("effective_date", F.col("policy_year"))
     nxt = anniversary("effective_date", F.col("policy_year") + 1)
     end = F.least(F.date_sub(nxt, 1), F.col("exposure_end_date"))
-    return years.select(
+    out = years.select(
         "policy_id",
         F.col("policy_year").cast("int"),
         start.alias("year_start"),
@@ -76,6 +77,9 @@ def policy_years(windows: DataFrame) -> DataFrame:
         (F.datediff(end, start) + 1).cast("int").alias("exposure_days"),
         F.datediff(nxt, start).cast("int").alias("full_days"),
     ).withColumn("exposure_fraction", F.col("exposure_days").cast("double") / F.col("full_days"))
+    if frequency is not None:
+        out = out.withColumn("expected_claims", F.col("exposure_fraction") * F.lit(float(frequency)))
+    return out
 
 
 def earned_premium(windows: DataFrame) -> DataFrame:

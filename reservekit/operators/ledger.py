@@ -34,6 +34,16 @@ def claim_balances(ledger: DataFrame) -> DataFrame:
     )
 
 
+def claim_totals(ledger: DataFrame) -> DataFrame:
+    """Paid, case reserve and incurred per claim over its whole ledger (a partial aggregate)."""
+    return ledger.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("paid_amount").cast(MONEY).alias("paid_to_date"),
+        F.sum("case_reserve_change").cast(MONEY).alias("case_reserve"),
+        F.sum("incurred_change").cast(MONEY).alias("incurred_to_date"),
+    )
+
+
 def latest_claim_event(ledger: DataFrame) -> DataFrame:
     """Each claim's event with the greatest ``transaction_id``; closed when it is ``CLOSE``.
 

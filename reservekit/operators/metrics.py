@@ -2,8 +2,9 @@
 
 Each metric aggregates both sides to the grouping first (map-side partial
 aggregation) and only then joins, so the join sees one row per group and
-never a ledger-sized input. Lines are matched as exact text; a null line is
-its own group and matches the other side's null group.
+never a ledger-sized input. The grouping ``by`` defaults to the line of
+business; groups are matched as exact text, and a null group matches the
+other side's null group.
 """
 
 from __future__ import annotations
@@ -17,44 +18,47 @@ from reservekit.schemas import ALL_LINES, LINES_OF_BUSINESS
 LOB = "line_of_business"
 
 
-def _outer_by_line(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Full outer join of two per-line aggregates, null lines matching each other."""
+def _outer_by(left: DataFrame, right: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Full outer join of two aggregates on ``by``, null groups matching each other."""
     l, r = left.alias("l"), right.alias("r")
-    joined = l.join(r, F.col(f"l.{LOB}").eqNullSafe(F.col(f"r.{LOB}")), "full_outer")
-    others = [c for c in left.columns if c != LOB] + [c for c in right.columns if c != LOB]
+    cond = F.lit(True)
+    for k in by:
+        cond = cond & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+    joined = l.join(r, cond, "full_outer")
+    others = [c for c in left.columns if c not in by] + [c for c in right.columns if c not in by]
     return joined.select(
-        F.coalesce(F.col(f"l.{LOB}"), F.col(f"r.{LOB}")).alias(LOB),
+        *[F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in by],
         *[F.col(c) for c in others],
     )
 
 
-def loss_ratio(truth: DataFrame, premiums: DataFrame) -> DataFrame:
-    """Σ true ultimate loss / Σ earned premium per line."""
-    losses = truth.groupBy(LOB).agg(F.sum("ultimate_loss").cast(MONEY).alias("losses"))
-    earned = premiums.groupBy(LOB).agg(F.sum("earned_premium").cast(MONEY).alias("earned_premium"))
-    return _outer_by_line(losses, earned).select(
-        LOB, "losses", "earned_premium", ratio("losses", "earned_premium").alias("loss_ratio")
+def loss_ratio(truth: DataFrame, premiums: DataFrame, by: tuple[str, ...] = (LOB,)) -> DataFrame:
+    """Σ true ultimate loss / Σ earned premium per group."""
+    losses = truth.groupBy(*by).agg(F.sum("ultimate_loss").cast(MONEY).alias("losses"))
+    earned = premiums.groupBy(*by).agg(F.sum("earned_premium").cast(MONEY).alias("earned_premium"))
+    return _outer_by(losses, earned, by).select(
+        *by, "losses", "earned_premium", ratio("losses", "earned_premium").alias("loss_ratio")
     )
 
 
-def claim_frequency(truth: DataFrame, windows: DataFrame) -> DataFrame:
-    """Claims (reported or not) per exposure year, per line.
+def claim_frequency(truth: DataFrame, windows: DataFrame, by: tuple[str, ...] = (LOB,)) -> DataFrame:
+    """Claims (reported or not) per exposure year, per group.
 
     Exposure years are ``Σ (exposure_end - effective + 1) / 365``.
     """
-    claims = truth.groupBy(LOB).agg(F.count(F.lit(1)).alias("claims"))
+    claims = truth.groupBy(*by).agg(F.count(F.lit(1)).alias("claims"))
     days = F.datediff("exposure_end_date", "effective_date") + 1
-    exposure = windows.groupBy(LOB).agg((F.sum(days).cast("double") / 365).alias("exposure_years"))
-    return _outer_by_line(claims, exposure).select(
-        LOB, "claims", "exposure_years", ratio("claims", "exposure_years").alias("frequency")
+    exposure = windows.groupBy(*by).agg((F.sum(days).cast("double") / 365).alias("exposure_years"))
+    return _outer_by(claims, exposure, by).select(
+        *by, "claims", "exposure_years", ratio("claims", "exposure_years").alias("frequency")
     )
 
 
-def lapse_rate(windows: DataFrame) -> DataFrame:
-    """Lapses over observed anniversaries per line; persistency is the complement."""
+def lapse_rate(windows: DataFrame, by: tuple[str, ...] = (LOB,)) -> DataFrame:
+    """Lapses over observed anniversaries per group; persistency is the complement."""
     lapsed = F.col("is_lapsed")
     return (
-        windows.groupBy(LOB)
+        windows.groupBy(*by)
         .agg(
             F.count_if(lapsed).alias("lapses"),
             F.sum(F.col("active_years") - 1 + F.when(lapsed, 1).otherwise(0)).cast("bigint").alias("anniversaries"),
@@ -64,7 +68,7 @@ def lapse_rate(windows: DataFrame) -> DataFrame:
     )
 
 
-def settlement_lags(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+def settlement_lags(claims: DataFrame, ledger: DataFrame, by: tuple[str, ...] = (LOB,)) -> DataFrame:
     """Days from report to the first event typed exactly ``CLOSE``, one row per closed claim.
 
     The first close is a per-claim ``min`` (partially aggregated before the
@@ -76,20 +80,25 @@ def settlement_lags(claims: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("claim_id")
         .agg(F.min("transaction_date").alias("first_close"))
     )
-    return claims.select("claim_id", "report_date", LOB).join(first_close, "claim_id").select(
-        "claim_id", LOB, F.datediff("first_close", "report_date").alias("lag_days")
+    return claims.select("claim_id", "report_date", *by).join(first_close, "claim_id").select(
+        "claim_id", *by, F.datediff("first_close", "report_date").alias("lag_days")
     )
 
 
-def settlement_lag(lags: DataFrame) -> DataFrame:
-    """Exact median lag per line (mean of the two middle values for an even count)."""
-    return lags.groupBy(LOB).agg(
+def settlement_lag(lags: DataFrame, by: tuple[str, ...] = (LOB,)) -> DataFrame:
+    """Exact median lag per group (mean of the two middle values for an even count).
+
+    Spark's exact percentile keeps a count per distinct value and merges the
+    partial counts, so its memory is bounded by the number of distinct lags
+    (whole days over a few years), not by the number of claims.
+    """
+    return lags.groupBy(*by).agg(
         F.count(F.lit(1)).alias("claims"),
         F.median("lag_days").cast("double").alias("median_lag_days"),
     )
 
 
-def approx_settlement_lag_quantiles(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_settlement_lag_quantiles(lags: DataFrame, accuracy: int = 10000, by: tuple[str, ...] = (LOB,)) -> DataFrame:
     """Lag at quantiles 0.5, 0.9 and 0.99 per line from a mergeable sketch.
 
     ``percentile_approx`` keeps a bounded summary per group and merges the
@@ -99,10 +108,10 @@ def approx_settlement_lag_quantiles(lags: DataFrame, accuracy: int = 10000) -> D
     """
     q = F.percentile_approx("lag_days", [0.5, 0.9, 0.99], accuracy)
     return (
-        lags.groupBy(LOB)
+        lags.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("claims"), q.alias("_q"))
         .select(
-            LOB,
+            *by,
             "claims",
             F.col("_q")[0].cast("int").alias("p50_days"),
             F.col("_q")[1].cast("int").alias("p90_days"),
@@ -111,15 +120,15 @@ def approx_settlement_lag_quantiles(lags: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def development_maturity(ledger: DataFrame, truth: DataFrame) -> DataFrame:
-    """Paid and incurred to date as shares of the true ultimate, per line."""
-    to_date = ledger.groupBy(LOB).agg(
+def development_maturity(ledger: DataFrame, truth: DataFrame, by: tuple[str, ...] = (LOB,)) -> DataFrame:
+    """Paid and incurred to date as shares of the true ultimate, per group."""
+    to_date = ledger.groupBy(*by).agg(
         F.sum("paid_amount").cast(MONEY).alias("paid_to_date"),
         F.sum("incurred_change").cast(MONEY).alias("incurred_to_date"),
     )
-    ultimate = truth.groupBy(LOB).agg(F.sum("ultimate_loss").cast(MONEY).alias("true_ultimate_loss"))
-    return _outer_by_line(to_date, ultimate).select(
-        LOB,
+    ultimate = truth.groupBy(*by).agg(F.sum("ultimate_loss").cast(MONEY).alias("true_ultimate_loss"))
+    return _outer_by(to_date, ultimate, by).select(
+        *by,
         "paid_to_date",
         "incurred_to_date",
         "true_ultimate_loss",

@@ -66,6 +66,26 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_premiums(raw: DataFrame) -> DataFrame:
+    """Type landed monthly premium rows; ``earned_premium`` becomes exact money.
+
+    ``created_at`` is converted to zone-less UTC when the rows carry one.
+    """
+    cols = [
+        F.col("premium_id").cast("bigint"),
+        F.col("policy_id").cast("bigint"),
+        F.col("earned_period").cast("date"),
+        F.col("earned_year").cast("int"),
+        F.col("earned_days").cast("int"),
+        money("earned_premium").alias("earned_premium"),
+        F.col("line_of_business").cast("string"),
+        F.col("state").cast("string"),
+    ]
+    if "created_at" in raw.columns:
+        cols.append(to_utc("created_at").alias("created_at"))
+    return raw.select(*cols)
+
+
 def stage_truth(raw: DataFrame) -> DataFrame:
     """Type the answer key of true ultimates; ``ultimate_loss`` becomes exact money."""
     return raw.select(

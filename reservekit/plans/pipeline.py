@@ -29,6 +29,7 @@ from reservekit.operators.staging import (
     latest_per_key,
     stage_claims,
     stage_policies,
+    stage_premiums,
     stage_transactions,
     stage_truth,
 )
@@ -273,7 +274,7 @@ def publish_models(spark: SparkSession, root: str, target: str) -> DataFrame:
         ("staging", "stg_policies"): stage_policies(read_table(spark, root, "policies")),
         ("staging", "stg_claims"): stage_claims(read_table(spark, root, "claims")),
         ("staging", "stg_claim_transactions"): stage_transactions(read_table(spark, root, "claim_transactions")),
-        ("staging", "stg_premiums"): earned_premium_monthly_job(spark, root),
+        ("staging", "stg_premiums"): stage_premiums(earned_premium_monthly_job(spark, root)),
         ("staging", "stg_claims_truth"): stage_truth(read_table(spark, root, "claims_truth")),
         ("intermediate", "int_claim_development"): development,
     }
