@@ -47,23 +47,32 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     """Type the raw ledger with exact money, then add ``incurred_change``.
 
     ``incurred_change`` is computed after the amounts are exact decimals, so it
-    is exact too.
+    is exact too. Columns the input lacks (a job may prune the ledger before
+    staging it) are left out; the rest keep the canonical order.
     """
+    present = set(raw.columns)
     paid = money("paid_amount")
     reserve = money("case_reserve_change")
-    return raw.select(
-        F.col("transaction_id").cast("bigint"),
-        F.col("claim_id").cast("bigint"),
-        F.col("transaction_date").cast("date"),
-        F.col("transaction_year").cast("int"),
-        F.col("transaction_type").cast("string"),
-        paid.alias("paid_amount"),
-        reserve.alias("case_reserve_change"),
-        money(paid + reserve).alias("incurred_change"),
-        F.col("accident_year").cast("int"),
-        F.col("line_of_business").cast("string"),
-        to_utc("created_at").alias("created_at"),
-    )
+    exprs = {
+        "transaction_id": F.col("transaction_id").cast("bigint"),
+        "claim_id": F.col("claim_id").cast("bigint"),
+        "transaction_date": F.col("transaction_date").cast("date"),
+        "transaction_year": F.col("transaction_year").cast("int"),
+        "transaction_type": F.col("transaction_type").cast("string"),
+        "paid_amount": paid.alias("paid_amount"),
+        "case_reserve_change": reserve.alias("case_reserve_change"),
+        "incurred_change": money(paid + reserve).alias("incurred_change"),
+        "accident_year": F.col("accident_year").cast("int"),
+        "line_of_business": F.col("line_of_business").cast("string"),
+        "created_at": to_utc("created_at").alias("created_at"),
+    }
+    needs = {"incurred_change": {"paid_amount", "case_reserve_change"}}
+    keep = [
+        expr
+        for name, expr in exprs.items()
+        if needs.get(name, {name}) <= present
+    ]
+    return raw.select(*keep)
 
 
 def stage_premiums(raw: DataFrame) -> DataFrame:
@@ -127,14 +136,18 @@ def current_policies(raw_policies: DataFrame) -> DataFrame:
 def distinct_by(raw: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` value where rows sharing it are identical copies.
 
-    ``dropDuplicates`` on the key becomes a hash aggregate with a map-side
-    partial step, so re-delivered copies are dropped before the shuffle.
+    Because copies are identical, distinct rows are distinct keys. ``distinct``
+    is a hash aggregate keyed on the row (no sort, and copies within a map
+    task are dropped before the shuffle), where ``dropDuplicates(key)`` would
+    carry every other column in a ``first`` buffer through a sort-based
+    aggregate. Prune the columns before calling it: the fewer columns, the
+    smaller the shuffle.
     """
-    return raw.dropDuplicates([key])
+    return raw.distinct()
 
 
 def distinct_transactions(raw_txns: DataFrame) -> DataFrame:
-    """The ledger with each ``transaction_id`` once."""
+    """The ledger with each ``transaction_id`` once (re-delivered copies are identical)."""
     return distinct_by(raw_txns, "transaction_id")
 
 

@@ -37,7 +37,8 @@ from reservekit.plans import quality
 from reservekit.plans.ledger import keyed_lifecycle_ledger
 from reservekit.plans.portfolio import earned_premium_monthly_job
 from reservekit.sources import sinks
-from reservekit.sources.book import materialize, read_table, work_dir
+from reservekit.plans.reserving import CELL_COLUMNS, staged_ledger
+from reservekit.sources.book import materialize, materialize_small, read_table, work_dir
 from reservekit.sources.landing import add_lineage, describe_dataset, normalize_types, open_dataset
 
 SILVER_PARTITIONS = {
@@ -251,11 +252,11 @@ def derive_book_from_lifecycles_job(spark: SparkSession, root: str, target: str
 
 
 def _marts(spark: SparkSession, root: str, incurred_tail: float = 1.0):
-    ledger = stage_transactions(distinct_transactions(read_table(spark, root, "claim_transactions")))
-    cells = materialize(tri.ledger_cells(ledger))
+    ledger = staged_ledger(spark, root, columns=CELL_COLUMNS)
+    cells = materialize_small(tri.ledger_cells(ledger))
     dev = tri.development_cells(cells)
     development = tri.claim_development(tri.triangle_spine(dev, tri.valuation_bounds(cells)), dev)
-    triangle = materialize(tri.loss_triangle(development))
+    triangle = materialize_small(tri.loss_triangle(development))
     factors = cl.ata_factors(triangle, incurred_tail=incurred_tail)
     reserves = cl.chain_ladder_reserve(triangle, factors)
     truth = bt.true_ultimates(stage_truth(read_table(spark, root, "claims_truth")))

@@ -83,8 +83,12 @@ def lapse_rate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lags(spark: SparkSession, root: str) -> DataFrame:
-    claims = distinct_claims(read_table(spark, root, "claims"))
-    ledger = distinct_transactions(read_table(spark, root, "claim_transactions"))
+    claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", "report_date", "line_of_business"))
+    ledger = distinct_transactions(
+        read_table(spark, root, "claim_transactions").select(
+            "transaction_id", "claim_id", "transaction_type", "transaction_date"
+        )
+    )
     return mt.settlement_lags(claims, ledger)
 
 
@@ -100,14 +104,16 @@ def approx_settlement_lag_quantiles_job(spark: SparkSession, root: str) -> DataF
 
 def development_maturity_job(spark: SparkSession, root: str) -> DataFrame:
     """Paid and incurred to date as shares of the true ultimate, per line."""
-    ledger = staged_ledger(spark, root)
+    columns = ["transaction_id", "line_of_business", "paid_amount", "case_reserve_change"]
+    ledger = staged_ledger(spark, root, columns=columns)
     truth = stage_truth(read_table(spark, root, "claims_truth"))
     return mt.development_maturity(ledger, truth)
 
 
 def claim_severity_job(spark: SparkSession, root: str) -> DataFrame:
     """Average incurred loss per reported claim by line and accident year."""
-    return mt.claim_severity(stage_transactions(distinct_transactions(read_table(spark, root, "claim_transactions"))))
+    columns = ["transaction_id", "claim_id", "line_of_business", "accident_year", "paid_amount", "case_reserve_change"]
+    return mt.claim_severity(staged_ledger(spark, root, columns=columns))
 
 
 def ultimate_loss_ratio_job(spark: SparkSession, root: str) -> DataFrame:

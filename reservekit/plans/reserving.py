@@ -28,13 +28,30 @@ from reservekit.sources.book import materialize_small, read_table
 LOB = tri.LOB
 
 
-def staged_ledger(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+CELL_COLUMNS = [
+    "transaction_id",
+    "transaction_date",
+    "transaction_year",
+    "paid_amount",
+    "case_reserve_change",
+    "accident_year",
+    "line_of_business",
+]
+
+
+def staged_ledger(
+    spark: SparkSession, root: str, as_of: date | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """The ledger with each transaction once, staged; optionally cut at ``as_of``.
 
-    The cut is on ``transaction_date``; it is also stated on
-    ``transaction_year`` so a partitioned ledger prunes whole folders.
+    ``columns`` (which must include ``transaction_id``) prunes the ledger
+    before the copies are dropped, so the scan and the shuffle carry only
+    what the job reads. The cut is on ``transaction_date``; it is also stated
+    on ``transaction_year`` so a partitioned ledger prunes whole folders.
     """
     raw = read_table(spark, root, "claim_transactions")
+    if columns is not None:
+        raw = raw.select(*columns)
     if as_of is not None:
         raw = raw.filter(
             (F.col("transaction_date") <= F.lit(as_of)) & (F.col("transaction_year") <= F.lit(as_of.year))
@@ -48,7 +65,7 @@ def book_cells(spark: SparkSession, root: str, segment: str = LOB) -> DataFrame:
     It is materialized: at most segments x years x years rows, read by every
     later branch of the job without rescanning the ledger.
     """
-    return materialize_small(tri.ledger_cells(staged_ledger(spark, root), segment))
+    return materialize_small(tri.ledger_cells(staged_ledger(spark, root, columns=CELL_COLUMNS), segment))
 
 
 def cut_cells(cells: DataFrame, year_end: int) -> DataFrame:
@@ -74,7 +91,7 @@ def valuation_bounds_job(spark: SparkSession, root: str) -> DataFrame:
 
 def measure_amounts_job(spark: SparkSession, root: str) -> DataFrame:
     """Each ledger event as a paid row and an incurred row with its development age."""
-    return tri.measure_amounts(staged_ledger(spark, root))
+    return tri.measure_amounts(staged_ledger(spark, root, columns=CELL_COLUMNS))
 
 
 def development_cells_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +178,7 @@ def chain_ladder_single_measure_job(spark: SparkSession, root: str, valuation_ye
     Rows with transaction or accident year after the valuation year are left
     out; all lines form one segment.
     """
-    ledger = staged_ledger(spark, root).filter(
+    ledger = staged_ledger(spark, root, columns=CELL_COLUMNS).filter(
         (F.col("transaction_year") <= valuation_year) & (F.col("accident_year") <= valuation_year)
     )
     cells = tri.ledger_cells(ledger.withColumn("_segment", F.lit("book")), "_segment")
@@ -187,7 +204,7 @@ def triangle_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
     claim, or whose claim has no state, fall in the null segment.
     """
     claims = distinct_claims(read_table(spark, root, "claims")).select("claim_id", F.col("state").alias("segment"))
-    ledger = staged_ledger(spark, root).join(claims, "claim_id", "left")
+    ledger = staged_ledger(spark, root, columns=[*CELL_COLUMNS, "claim_id"]).join(claims, "claim_id", "left")
     cells = tri.ledger_cells(ledger, "segment")
     triangle = tri.build_triangle(cells, "segment", "All states")
     return triangle.select(
