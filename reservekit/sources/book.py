@@ -60,15 +60,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the shared checkpoint folder and read it back.
+    """Write an intermediate result as Parquet under the shared checkpoint folder and read it back.
 
-    Used on triangle-sized tables that several branches of a job read: the
-    ledger is then scanned once, the later stages start from a few kilobytes
-    instead of recomputing the plan per branch, and a lost executor does not
-    send the job back to the ledger scan.
+    Used on results that several branches of a job read: the upstream plan
+    runs once (a single job, unlike an RDD checkpoint, which computes its
+    input a second time to write it), later stages start from the files,
+    and a lost executor does not send the job back to the source scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def materialize_small(df: DataFrame) -> DataFrame:
