@@ -9,6 +9,8 @@ ledger is scanned once per plan (Spark reuses the identical exchange).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,11 +39,15 @@ def ledger_cells(staged: DataFrame, segment: str = LOB) -> DataFrame:
     )
 
 
-def valuation_bounds(cells: DataFrame, valuation_year: int | None = None) -> DataFrame:
-    """One row: ``valuation_year`` (greatest transaction year, unless given) and
-    ``first_accident_year`` (least accident year), over all segments together."""
+def valuation_bounds(cells: DataFrame, valuation_year: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """``valuation_year`` (greatest transaction year, unless given) and
+    ``first_accident_year`` (least accident year), over all segments together.
+
+    One row, or one row per value of ``keys`` (for example one per valuation
+    when several valuations of a book are built in one plan).
+    """
     v = F.max("transaction_year") if valuation_year is None else F.lit(valuation_year)
-    return cells.agg(
+    return cells.groupBy(*keys).agg(
         v.cast("int").alias("valuation_year"),
         F.min("accident_year").cast("int").alias("first_accident_year"),
     )
@@ -67,8 +73,9 @@ def measure_amounts(staged: DataFrame) -> DataFrame:
     )
 
 
-def _measure_rows(cells: DataFrame, segment: str) -> DataFrame:
+def _measure_rows(cells: DataFrame, segment: str, keys: Sequence[str] = ()) -> DataFrame:
     return cells.select(
+        *keys,
         segment,
         "accident_year",
         (F.col("transaction_year") - F.col("accident_year") + 1).alias("development_age"),
@@ -81,19 +88,22 @@ def _measure_rows(cells: DataFrame, segment: str) -> DataFrame:
     )
 
 
-def development_cells(cells: DataFrame, segment: str = LOB, total_label: str = ALL_LINES) -> DataFrame:
+def development_cells(
+    cells: DataFrame, segment: str = LOB, total_label: str = ALL_LINES, keys: Sequence[str] = ()
+) -> DataFrame:
     """Incremental amount per observed (segment, measure, accident year, age), plus a total.
 
     Rows with a null segment form their own group labelled null; the total
     label sums every row, null segments included. The two are never merged.
     """
-    rows = _measure_rows(cells, segment)
-    keys = ["measure", "accident_year", "development_age"]
-    per_segment = rows.groupBy(segment, *keys).agg(F.sum("amount").alias("incremental_amount"))
-    total = rows.groupBy(*keys).agg(F.sum("amount").alias("incremental_amount")).select(
-        F.lit(total_label).alias(segment), *keys, "incremental_amount"
+    rows = _measure_rows(cells, segment, keys)
+    cell = [*keys, "measure", "accident_year", "development_age"]
+    per_segment = rows.groupBy(segment, *cell).agg(F.sum("amount").alias("incremental_amount"))
+    total = rows.groupBy(*cell).agg(F.sum("amount").alias("incremental_amount")).select(
+        F.lit(total_label).alias(segment), *cell, "incremental_amount"
     )
     return per_segment.unionByName(total).select(
+        *keys,
         F.col(segment).cast("string").alias(segment),
         "measure",
         F.col("accident_year").cast("int"),
@@ -102,21 +112,33 @@ def development_cells(cells: DataFrame, segment: str = LOB, total_label: str = A
     )
 
 
-def triangle_spine(dev_cells: DataFrame, bounds: DataFrame, segment: str = LOB) -> DataFrame:
+def triangle_spine(
+    dev_cells: DataFrame, bounds: DataFrame, segment: str = LOB, keys: Sequence[str] = ()
+) -> DataFrame:
     """Every cell that should exist: each segment label, measure, accident year from the
     first year to the valuation year, and age 1.. up to the valuation year.
 
-    ``bounds`` is the one-row output of :func:`valuation_bounds`, so joining it
-    is a scalar broadcast. Empty ranges are skipped (``sequence`` would run
+    ``bounds`` is the output of :func:`valuation_bounds`: one row, or one row
+    per value of ``keys``, so it is a broadcast of a table bounded by the
+    number of valuations. Empty ranges are skipped (``sequence`` would run
     backwards).
     """
-    labels = dev_cells.select(segment).distinct()
+    labels = dev_cells.select(*keys, segment).distinct()
     first, last = F.col("first_accident_year"), F.col("valuation_year")
     years = F.when(first <= last, F.sequence(first, last))
+    with_bounds = (
+        labels.join(F.broadcast(bounds), list(keys)) if keys else labels.crossJoin(F.broadcast(bounds))
+    )
     return (
-        labels.crossJoin(F.broadcast(bounds))
-        .select(segment, F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure"), "valuation_year", F.explode(years).alias("accident_year"))
+        with_bounds.select(
+            *keys,
+            segment,
+            F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure"),
+            "valuation_year",
+            F.explode(years).alias("accident_year"),
+        )
         .select(
+            *keys,
             segment,
             "measure",
             "accident_year",
@@ -126,15 +148,18 @@ def triangle_spine(dev_cells: DataFrame, bounds: DataFrame, segment: str = LOB)
     )
 
 
-def claim_development(spine: DataFrame, dev_cells: DataFrame, segment: str = LOB) -> DataFrame:
+def claim_development(
+    spine: DataFrame, dev_cells: DataFrame, segment: str = LOB, keys: Sequence[str] = ()
+) -> DataFrame:
     """Fill the spine with incremental amounts, 0 where nothing happened.
 
     The plain equality join never matches a null segment, so that segment's
     own cells are all zero while its amounts still count in the total. Cells
     outside the spine (age below 1) drop out.
     """
-    keys = [segment, "measure", "accident_year", "development_age"]
-    return spine.join(dev_cells, keys, "left").select(
+    cell = [*keys, segment, "measure", "accident_year", "development_age"]
+    return spine.join(dev_cells, cell, "left").select(
+        *keys,
         segment,
         "measure",
         "accident_year",
@@ -145,14 +170,15 @@ def claim_development(spine: DataFrame, dev_cells: DataFrame, segment: str = LOB
     )
 
 
-def loss_triangle(development: DataFrame, segment: str = LOB) -> DataFrame:
+def loss_triangle(development: DataFrame, segment: str = LOB, keys: Sequence[str] = ()) -> DataFrame:
     """Cumulate along age; add ``development_months`` and ``is_latest_diagonal``."""
     w = (
-        Window.partitionBy(segment, "measure", "accident_year")
+        Window.partitionBy(*keys, segment, "measure", "accident_year")
         .orderBy("development_age")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return development.select(
+        *keys,
         segment,
         "measure",
         "accident_year",
@@ -171,24 +197,30 @@ def build_triangle(
     segment: str = LOB,
     total_label: str = ALL_LINES,
     valuation_year: int | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Ledger cells to the cumulative loss triangle (development cells, spine, fill, cumulate)."""
-    dev = development_cells(cells, segment, total_label)
-    spine = triangle_spine(dev, valuation_bounds(cells, valuation_year), segment)
-    return loss_triangle(claim_development(spine, dev, segment), segment)
+    """Ledger cells to the cumulative loss triangle (development cells, spine, fill, cumulate).
+
+    With ``keys`` (for example a valuation date), one triangle is built per
+    key value in the same plan.
+    """
+    dev = development_cells(cells, segment, total_label, keys)
+    spine = triangle_spine(dev, valuation_bounds(cells, valuation_year, keys), segment, keys)
+    return loss_triangle(claim_development(spine, dev, segment, keys), segment, keys)
 
 
-def latest_diagonal(triangle: DataFrame, segment: str = LOB) -> DataFrame:
+def latest_diagonal(triangle: DataFrame, segment: str = LOB, keys: Sequence[str] = ()) -> DataFrame:
     """Paid and incurred to date per segment and accident year at the valuation year."""
     cum = F.col("cumulative_amount")
     return (
         triangle.filter("is_latest_diagonal")
-        .groupBy(segment, "accident_year", "development_age", "valuation_year")
+        .groupBy(*keys, segment, "accident_year", "development_age", "valuation_year")
         .agg(
             F.max(F.when(F.col("measure") == "paid", cum)).alias("paid_to_date"),
             F.max(F.when(F.col("measure") == "incurred", cum)).alias("incurred_to_date"),
         )
         .select(
+            *keys,
             segment,
             "accident_year",
             F.col("development_age").alias("age_at_valuation"),

@@ -68,11 +68,6 @@ def book_cells(spark: SparkSession, root: str, segment: str = LOB) -> DataFrame:
     return materialize_small(tri.ledger_cells(staged_ledger(spark, root, columns=CELL_COLUMNS), segment))
 
 
-def cut_cells(cells: DataFrame, year_end: int) -> DataFrame:
-    """Cells of the ledger as valued at 31 December of ``year_end``."""
-    return cells.filter(F.col("cut_year") <= year_end)
-
-
 def triangle_of(cells: DataFrame, incurred_tail: float = 1.0, line_tails: DataFrame | None = None):
     """Triangle, factors and reserves of one valuation of the book."""
     triangle = materialize_small(tri.build_triangle(cells))
@@ -218,23 +213,52 @@ def triangle_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def year_end_cells(cells: DataFrame, year_ends: list[int]) -> DataFrame:
+    """Cells of several year-end valuations at once, keyed by ``valuation_end_year``.
+
+    A cell dated in ``cut_year`` belongs to every valuation at or after that
+    year, so each cell row is expanded over the requested year ends it falls
+    in; the expansion is bounded by the number of valuations asked for.
+    """
+    first, last = min(year_ends), max(year_ends)
+    return (
+        cells.filter(F.col("cut_year") <= last)
+        .withColumn(
+            "valuation_end_year",
+            F.explode(F.sequence(F.greatest(F.col("cut_year"), F.lit(first)), F.lit(last))),
+        )
+        .filter(F.col("valuation_end_year").isin(year_ends))
+    )
+
+
+def reserves_by_year_end(cells: DataFrame, year_ends: list[int]) -> DataFrame:
+    """Chain ladder reserves of every year-end valuation in one plan, keyed by ``valuation_end_year``.
+
+    Each valuation takes its own valuation year and bounds from its own rows.
+    """
+    keys = ["valuation_end_year"]
+    triangle = materialize_small(tri.build_triangle(year_end_cells(cells, year_ends), keys=keys))
+    factors = cl.ata_factors(triangle, keys=keys)
+    return cl.chain_ladder_reserve(triangle, factors, keys=keys)
+
+
 def reserve_movement_job(spark: SparkSession, root: str, prior_year: int = 2024, current_year: int = 2025) -> DataFrame:
     """Change in ultimates and unpaid between two year-end valuations.
 
-    Both valuations are cut from one aggregate of the ledger, so it is scanned
-    once.
+    Both valuations come from one aggregate of the ledger and one plan.
     """
-    cells = book_cells(spark, root)
+    reserves = reserves_by_year_end(book_cells(spark, root), [prior_year, current_year])
     keys = [LOB, "method", "accident_year"]
-    prior = triangle_of(cut_cells(cells, prior_year))[2].select(
+    prior = reserves.filter(F.col("valuation_end_year") == prior_year).select(
         *keys, F.col("ultimate_loss").alias("prior_ultimate"), F.col("total_unpaid").alias("prior_unpaid")
-    )
-    current = triangle_of(cut_cells(cells, current_year))[2].select(
+    ).alias("p")
+    current = reserves.filter(F.col("valuation_end_year") == current_year).select(
         *keys, F.col("ultimate_loss").alias("current_ultimate"), F.col("total_unpaid").alias("current_unpaid")
-    )
-    joined = prior.join(current, [prior[k].eqNullSafe(current[k]) for k in keys], "full_outer")
+    ).alias("c")
+    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    joined = prior.join(current, cond, "full_outer")
     return joined.select(
-        *[F.coalesce(prior[k], current[k]).alias(k) for k in keys],
+        *[F.coalesce(F.col(f"p.{k}"), F.col(f"c.{k}")).alias(k) for k in keys],
         "prior_ultimate",
         "current_ultimate",
         (F.col("current_ultimate") - F.col("prior_ultimate")).cast(MONEY).alias("ultimate_change"),
@@ -249,27 +273,27 @@ def reserve_by_valuation_history_job(
 ) -> DataFrame:
     """Chain ladder totals at every year-end valuation from ``first_year`` to ``last_year``.
 
-    Every valuation is cut from the same small cell aggregate, so the ledger
-    is read once however many years are shown.
+    All valuations are built in one plan from the same small cell aggregate,
+    so the ledger is read once however many years are shown.
     """
-    cells = book_cells(spark, root)
-    runs = []
-    for year in range(first_year, last_year + 1):
-        reserves = triangle_of(cut_cells(cells, year))[2]
-        runs.append(
-            reserves.groupBy(LOB, "method").agg(
-                F.lit(date(year, 12, 31)).alias("valuation_date"),
-                F.count(F.lit(1)).alias("accident_years"),
-                F.sum("ultimate_loss").cast(MONEY).alias("total_ultimate"),
-                F.sum("ibnr_reserve").cast(MONEY).alias("total_ibnr"),
-                F.sum("total_unpaid").cast(MONEY).alias("total_unpaid"),
-            )
+    reserves = reserves_by_year_end(book_cells(spark, root), list(range(first_year, last_year + 1)))
+    return (
+        reserves.groupBy("valuation_end_year", LOB, "method")
+        .agg(
+            F.count(F.lit(1)).alias("accident_years"),
+            F.sum("ultimate_loss").cast(MONEY).alias("total_ultimate"),
+            F.sum("ibnr_reserve").cast(MONEY).alias("total_ibnr"),
+            F.sum("total_unpaid").cast(MONEY).alias("total_unpaid"),
+        )
+        .select(
+            F.make_date(F.col("valuation_end_year"), F.lit(12), F.lit(31)).alias("valuation_date"),
+            LOB,
+            "method",
+            "accident_years",
+            "total_ultimate",
+            "total_ibnr",
+            "total_unpaid",
         )
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        "valuation_date", LOB, "method", "accident_years", "total_ultimate", "total_ibnr", "total_unpaid"
     )
 
 
