@@ -1,0 +1,108 @@
+WITH ledger AS (SELECT l.* REPLACE (c.state AS line_of_business) FROM (SELECT DISTINCT * FROM claim_transactions) AS l LEFT JOIN (SELECT DISTINCT claim_id, state FROM claims) AS c USING (claim_id)),
+amounts AS (
+    SELECT line_of_business AS lob, CAST(accident_year AS INTEGER) AS ay,
+           CAST(transaction_year - accident_year + 1 AS INTEGER) AS age,
+           'paid' AS measure, CAST(paid_amount AS DECIMAL(18,2)) AS amount
+    FROM ledger
+    UNION ALL
+    SELECT line_of_business, CAST(accident_year AS INTEGER),
+           CAST(transaction_year - accident_year + 1 AS INTEGER), 'incurred',
+           CAST(paid_amount AS DECIMAL(18,2)) + CAST(case_reserve_change AS DECIMAL(18,2))
+    FROM ledger
+),
+cells AS (
+    SELECT lob, measure, ay, age, sum(amount) AS amt FROM amounts GROUP BY lob, measure, ay, age
+    UNION ALL
+    SELECT 'All states', measure, ay, age, sum(amount) FROM amounts GROUP BY measure, ay, age
+),
+bounds AS (
+    SELECT CAST(max(transaction_year) AS INTEGER) AS v, CAST(min(accident_year) AS INTEGER) AS f
+    FROM ledger 
+),
+labels AS (SELECT DISTINCT lob FROM cells),
+spine AS (
+    SELECT l.lob, m.measure, CAST(y.ay AS INTEGER) AS ay, CAST(a.age AS INTEGER) AS age, b.v
+    FROM labels AS l
+    CROSS JOIN (VALUES ('paid'), ('incurred')) AS m(measure)
+    JOIN bounds AS b ON TRUE
+    CROSS JOIN generate_series(b.f, b.v) AS y(ay)
+    CROSS JOIN generate_series(1, b.v - y.ay + 1) AS a(age)
+),
+development AS (
+    SELECT s.lob, s.measure, s.ay, s.age, CAST(s.ay + s.age - 1 AS INTEGER) AS calendar_year,
+           CAST(coalesce(c.amt, 0) AS DECIMAL(18,2)) AS incremental_amount, s.v AS valuation_year
+    FROM spine AS s
+    LEFT JOIN cells AS c ON c.lob = s.lob AND c.measure = s.measure AND c.ay = s.ay AND c.age = s.age
+),
+triangle AS (
+    SELECT *,
+           CAST(sum(incremental_amount) OVER (
+               PARTITION BY lob, measure, ay ORDER BY age
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS cum,
+           calendar_year = valuation_year AS latest
+    FROM development
+),
+links AS (
+    SELECT f.lob, f.measure, f.age AS from_age, CAST(f.age + 1 AS INTEGER) AS to_age,
+           CAST(sum(t.cum) AS DOUBLE) / nullif(CAST(sum(f.cum) AS DOUBLE), 0) AS ata,
+           avg(CAST(t.cum AS DOUBLE) / nullif(CAST(f.cum AS DOUBLE), 0)) AS simple,
+           CAST(count(*) AS INTEGER) AS n_years
+    FROM triangle AS f
+    JOIN triangle AS t
+      ON t.lob = f.lob AND t.measure = f.measure AND t.ay = f.ay AND t.age = f.age + 1
+    GROUP BY f.lob, f.measure, f.age
+),
+n_ages AS (SELECT max(age) AS n FROM triangle ),
+at_last AS (
+    SELECT t.lob, n_ages.n,
+           sum(CASE WHEN t.measure = 'paid' THEN t.cum ELSE 0 END) AS p,
+           sum(CASE WHEN t.measure = 'incurred' THEN t.cum ELSE 0 END) AS i
+    FROM triangle AS t JOIN n_ages ON t.age = n_ages.n
+    GROUP BY t.lob, n_ages.n
+),
+tails AS (
+    SELECT at_last.lob, m.measure, CAST(n AS INTEGER) AS from_age, CAST(NULL AS INTEGER) AS to_age,
+           CASE WHEN m.measure = 'paid' THEN CAST(i AS DOUBLE) / nullif(CAST(p AS DOUBLE), 0)
+                ELSE CAST(1.0 AS DOUBLE) END AS ata,
+           CAST(NULL AS DOUBLE) AS simple, 0 AS n_years
+    FROM at_last CROSS JOIN (VALUES ('paid'), ('incurred')) AS m(measure)
+),
+factors AS (
+    SELECT lob, measure, from_age, to_age, ata, simple, n_years FROM links
+    UNION ALL
+    SELECT lob, measure, from_age, to_age, ata, simple, n_years FROM tails
+),
+cdfs AS (
+    SELECT *, to_age IS NULL AS is_tail,
+           product(ata) OVER (
+               PARTITION BY lob, measure ORDER BY from_age DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+    FROM factors
+),
+latest AS (SELECT lob, measure, ay, age, cum, valuation_year FROM triangle WHERE latest),
+to_date AS (
+    SELECT lob, ay, age, valuation_year,
+           max(CASE WHEN measure = 'paid' THEN cum END) AS paid,
+           max(CASE WHEN measure = 'incurred' THEN cum END) AS inc
+    FROM latest GROUP BY lob, ay, age, valuation_year
+),
+estimates AS (
+    SELECT l.lob, l.measure AS method, l.ay, CAST(l.cum AS DOUBLE) * c.cdf AS u, c.cdf
+    FROM latest AS l
+    JOIN cdfs AS c ON c.lob = l.lob AND c.measure = l.measure AND c.from_age = l.age
+),
+reserves AS (
+    SELECT e.lob AS line_of_business, e.method, e.ay AS accident_year,
+           d.age AS age_at_valuation, d.valuation_year,
+           d.paid AS paid_to_date, d.inc AS incurred_to_date,
+           CAST(d.inc - d.paid AS DECIMAL(18,2)) AS case_reserve,
+           e.cdf AS cdf_to_ultimate,
+           CAST(round(e.u, 2) AS DECIMAL(18,2)) AS ultimate_loss,
+           CAST(round(e.u - CAST(d.inc AS DOUBLE), 2) AS DECIMAL(18,2)) AS ibnr_reserve,
+           CAST(round(e.u - CAST(d.paid AS DOUBLE), 2) AS DECIMAL(18,2)) AS total_unpaid
+    FROM estimates AS e
+    JOIN to_date AS d ON d.lob = e.lob AND d.ay = e.ay
+)
+SELECT lob AS segment, measure, ay AS accident_year, age AS development_age, incremental_amount,
+       cum AS cumulative_amount, latest AS is_latest_diagonal
+FROM triangle
