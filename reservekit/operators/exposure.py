@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservekit.functions import MONEY, anniversary
+from reservekit.operators.keys import assign_dense_keys
 
 DEFAULT_WINDOW_END = date(2025, 12, 31)
 
@@ -82,7 +83,7 @@ def policy_years(windows: DataFrame, frequency: float | None = None) -> DataFram
     return out
 
 
-def earned_premium(windows: DataFrame) -> DataFrame:
+def earned_premium(windows: DataFrame, keyed: bool = False) -> DataFrame:
     """One row per policy and calendar month in force, without keys.
 
     ``earned_days`` is the overlap of the month with the cover window;
@@ -92,18 +93,30 @@ def earned_premium(windows: DataFrame) -> DataFrame:
     exact rounding, and since 365 is odd no exact half cent occurs. Always
     dividing by 365 means a full leap year earns 366/365 of the premium; no
     true-up is made. Non-positive premiums pass through.
+
+    With ``keyed``, ``premium_id`` numbers the rows 1, 2, ... in (policy,
+    month) order over the whole output. Each policy knows how many months it
+    expands into, so the policies (not the roughly forty times as many
+    premium rows) are ranked with weights, and each month adds its position.
     """
     months = F.sequence(
         F.trunc("effective_date", "month"), F.col("exposure_end_date"), F.expr("INTERVAL 1 MONTH")
     )
-    rows = windows.filter(F.col("exposure_end_date") >= F.col("effective_date")).select(
+    base = windows.filter(F.col("exposure_end_date") >= F.col("effective_date"))
+    if keyed:
+        n_months = F.months_between(F.trunc("exposure_end_date", "month"), F.trunc("effective_date", "month")) + 1
+        base = assign_dense_keys(
+            base.withColumn("_months", n_months.cast("long")), ["policy_id"], "_first_id", weight="_months"
+        )
+    rows = base.select(
         "policy_id",
         "effective_date",
         "exposure_end_date",
         "annual_premium",
         "line_of_business",
         "state",
-        F.explode(months).alias("earned_period"),
+        *(["_first_id"] if keyed else []),
+        F.posexplode(months).alias("_month_no", "earned_period"),
     )
     overlap_end = F.least(F.last_day("earned_period"), F.col("exposure_end_date"))
     overlap_start = F.greatest(F.col("earned_period"), F.col("effective_date"))
@@ -111,7 +124,9 @@ def earned_premium(windows: DataFrame) -> DataFrame:
     cents = F.round(F.col("annual_premium").cast("double") * 100).cast("long")
     n = cents * days
     earned_cents = F.signum(n).cast("long") * F.floor((F.abs(n) * 2 + 365) / F.lit(730)).cast("long")
+    ids = [(F.col("_first_id") + F.col("_month_no")).cast("bigint").alias("premium_id")] if keyed else []
     return rows.select(
+        *ids,
         "policy_id",
         "earned_period",
         F.year("earned_period").cast("int").alias("earned_year"),

@@ -25,6 +25,7 @@ def assign_dense_keys(
     name: str,
     offset: int = 0,
     num_partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``offset`` + the row's rank (1..n) in ``order_by`` order.
 
@@ -33,7 +34,14 @@ def assign_dense_keys(
     rows are checkpointed before they are numbered, so the counts and the
     numbering see the same partitions even if a task is rerun. A later batch
     given ``offset = n`` continues without collision.
+
+    With ``weight``, row r reserves ``weight`` consecutive keys and ``name``
+    is the first of them: the number of keys reserved by all rows before it,
+    plus ``offset + 1``. A parent row can so number the children it expands
+    into (its months, say) without sorting the children.
     """
+    if weight is not None:
+        return _assign_weighted(df, order_by, name, offset, num_partitions, weight)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -53,3 +61,28 @@ def assign_dense_keys(
         .withColumn(name, (F.lit(offset) + F.col("_before") + local + 1).cast("bigint"))
         .drop("_part", "_before", "_pos")
     )
+
+
+def _assign_weighted(
+    df: DataFrame, order_by: list[str | Column], name: str, offset: int, num_partitions: int | None, weight: str
+) -> DataFrame:
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        df.repartitionByRange(n, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    w = F.col(weight).cast("long")
+    totals = ranged.groupBy("_part").agg(F.sum(w).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    # One window partition per range partition: bounded by the partition size.
+    local = F.sum(w).over(Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranged.withColumn("_local", F.coalesce(local, F.lit(0)))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.lit(offset) + F.col("_before") + F.col("_local") + 1).cast("bigint"))
+        .drop("_part", "_before", "_pos", "_local")
+    )

@@ -21,7 +21,6 @@ from reservekit.operators import exposure as ex
 from reservekit.operators import lifecycle as lc
 from reservekit.operators import silver as sv
 from reservekit.operators import triangles as tri
-from reservekit.operators.keys import assign_dense_keys
 from reservekit.operators.staging import (
     current_policies,
     distinct_by,
@@ -233,7 +232,7 @@ def derived_book_tables(spark: SparkSession, root: str, valuation: date = lc.DEF
     lifecycles = read_table(spark, root, "claim_lifecycles")
     reopens = read_table(spark, root, "claim_reopens")
     windows = ex.exposure_window(current_policies(read_table(spark, root, "policies")), valuation)
-    premiums = assign_dense_keys(ex.earned_premium(windows), ["policy_id", "earned_period"], "premium_id")
+    premiums = ex.earned_premium(windows, keyed=True)
     return {
         "policies": windows,
         "premiums": premiums,

@@ -5,18 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reservekit.operators import exposure as ex
 from reservekit.operators import metrics as mt
-from reservekit.operators.keys import assign_dense_keys
-from reservekit.operators.staging import (
-    current_policies,
-    distinct_claims,
-    stage_transactions,
-    stage_truth,
-    distinct_transactions,
-)
+from reservekit.operators.staging import current_policies, distinct_claims, distinct_transactions, stage_truth
 from reservekit.plans.reserving import book_cells, staged_ledger, triangle_of
 from reservekit.sources.book import read_table
 
@@ -52,7 +44,7 @@ def policy_year_exposure_job(spark: SparkSession, root: str) -> DataFrame:
 
 def earned_premium_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly earned premium with dense ``premium_id`` in (policy, month) order."""
-    rows = assign_dense_keys(monthly_premium(spark, root), ["policy_id", "earned_period"], "premium_id")
+    rows = ex.earned_premium(policy_windows(spark, root), keyed=True)
     return rows.select(
         "premium_id",
         "policy_id",
