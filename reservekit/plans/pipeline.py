@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,8 +128,13 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str) -> Da
     }
     counts = []
     rejects = []
+    held = []
     for name, df in deduped.items():
-        flagged = materialize(sv.split_silver(df, sv.silver_rules()[name]))
+        # Persisted, not written: the deduplicated table feeds the silver
+        # write, the reject rows and the counts; a lost block is recomputed
+        # from the source.
+        flagged = sv.split_silver(df, sv.silver_rules()[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(flagged)
         good = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
         sinks.write_table(good, f"{silver_root}/{name}", SILVER_PARTITIONS[name], "overwrite")
         bad = flagged.filter(F.size("_reasons") > 0)
@@ -161,7 +167,10 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str) -> Da
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return materialize(out)
+    out = materialize(out)
+    for df in held:
+        df.unpersist()
+    return out
 
 
 def bronze_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
