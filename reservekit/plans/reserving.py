@@ -198,10 +198,7 @@ def triangle_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
     Each ledger row takes the state of its claim header; rows without a known
     claim, or whose claim has no state, fall in the null segment.
     """
-    claims = distinct_claims(read_table(spark, root, "claims")).select("claim_id", F.col("state").alias("segment"))
-    ledger = staged_ledger(spark, root, columns=[*CELL_COLUMNS, "claim_id"]).join(claims, "claim_id", "left")
-    cells = tri.ledger_cells(ledger, "segment")
-    triangle = tri.build_triangle(cells, "segment", "All states")
+    triangle = tri.build_triangle(state_cells(spark, root), "segment", "All states")
     return triangle.select(
         "segment",
         "measure",
@@ -242,6 +239,28 @@ def reserves_by_year_end(cells: DataFrame, year_ends: list[int]) -> DataFrame:
     return cl.chain_ladder_reserve(triangle, factors, keys=keys)
 
 
+def state_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger cells by the state of each event's claim (null for unknown claims or states)."""
+    claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", "state")).select(
+        "claim_id", F.col("state").alias("segment")
+    )
+    ledger = staged_ledger(spark, root, columns=[*CELL_COLUMNS, "claim_id"]).join(claims, "claim_id", "left")
+    return materialize_small(tri.ledger_cells(ledger, "segment"))
+
+
+def chain_ladder_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chain ladder reserves per claim state and an all-states total.
+
+    The same method as by line, on triangles segmented by the state of the
+    claim each ledger event belongs to: where reserves sit geographically,
+    for state-level reporting. Events of unknown claims or states form the
+    null segment, which counts in the total but gets no reserve of its own.
+    """
+    triangle = materialize_small(tri.build_triangle(state_cells(spark, root), "segment", "All states"))
+    factors = cl.ata_factors(triangle, segment="segment")
+    return cl.chain_ladder_reserve(triangle, factors, segment="segment").withColumnRenamed("segment", "state")
+
+
 def reserve_movement_job(spark: SparkSession, root: str, prior_year: int = 2024, current_year: int = 2025) -> DataFrame:
     """Change in ultimates and unpaid between two year-end valuations.
 
