@@ -8,6 +8,7 @@ called as a query) and returns what it reads back.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 
@@ -91,7 +92,7 @@ def quarantine_raw_rows_job(spark: SparkSession, root: str, reject_path: str | N
     ]
     rejects = frames[0].unionByName(frames[1]).unionByName(frames[2])
     path = reject_path or work_dir(spark, "quarantine")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -100,24 +101,33 @@ def policy_history_scd2_job(spark: SparkSession, root: str, history_path: str |
     current = current_policies(read_table(spark, root, "policies"))
     history = sv.policy_history(current, read_table(spark, root, "policy_updates"))
     path = history_path or work_dir(spark, "policy-history")
-    history.write.mode("overwrite").parquet(path)
+    history.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 # Raw to silver ---------------------------------------------------------------
 
 
-def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str) -> DataFrame:
+def silver_run_folder(silver_root: str, run_id: str | None = None) -> str:
+    """The folder one raw-to-silver run writes under."""
+    return f"{silver_root.rstrip('/')}/run-{run_id or uuid.uuid4().hex}"
+
+
+def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str, exact_folder: bool = False) -> DataFrame:
     """Typed, deduplicated silver tables with invalid categories held back.
 
     Per table: keep one row per key (latest ``created_at`` for policies and
     claims, one per id for the ledger and endorsements, all truth rows), then
     hold back rows whose line, status or event type is not exactly an
-    accepted value. Silver and rejected rows are written with overwrite, so
-    a rerun replaces the output. The policy history is built from the
+    accepted value. Each run writes under a new folder
+    ``silver_root/run-<id>`` (or exactly ``silver_root`` with
+    ``exact_folder``, which must not exist yet), touching nothing stored
+    before, and then
+    points the catalog views ``silver.<table>`` at it, so a rerun replaces
+    what readers of the views see, one table at a time. The policy history is built from the
     silver policies and endorsements. Returns the row counts per table.
     """
-    silver_root = silver_root.rstrip("/")
+    silver_root = silver_root.rstrip("/") if exact_folder else silver_run_folder(silver_root)
     raw = {name: read_table(spark, raw_root, name) for name in SILVER_PARTITIONS}
     deduped = {
         "policies": latest_per_key(raw["policies"], "policy_id"),
@@ -136,7 +146,7 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str) -> Da
         flagged = sv.split_silver(df, sv.silver_rules()[name]).persist(StorageLevel.MEMORY_AND_DISK)
         held.append(flagged)
         good = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
-        sinks.write_table(good, f"{silver_root}/{name}", SILVER_PARTITIONS[name], "overwrite")
+        sinks.write_table(good, f"{silver_root}/{name}", SILVER_PARTITIONS[name])
         bad = flagged.filter(F.size("_reasons") > 0)
         rejects.append(
             bad.select(
@@ -160,10 +170,15 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str) -> Da
     reject_df = rejects[0]
     for r in rejects[1:]:
         reject_df = reject_df.unionByName(r)
-    reject_df.write.mode("overwrite").parquet(f"{silver_root}/_quarantine")
+    reject_df.write.mode("errorifexists").parquet(f"{silver_root}/quarantine")
     silver_policies = spark.read.parquet(f"{silver_root}/policies")
     silver_updates = spark.read.parquet(f"{silver_root}/policy_updates")
-    sv.policy_history(silver_policies, silver_updates).write.mode("overwrite").parquet(f"{silver_root}/policy_history")
+    sv.policy_history(silver_policies, silver_updates).write.mode("errorifexists").parquet(
+        f"{silver_root}/policy_history"
+    )
+    sinks.ensure_namespace(spark, "silver", f"{silver_root}/_catalog/silver.db")
+    for name in [*SILVER_PARTITIONS, "quarantine", "policy_history"]:
+        sinks.publish_view(spark, "silver", name, f"{silver_root}/{name}")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -296,15 +311,19 @@ def publish_models(spark: SparkSession, root: str, target: str) -> DataFrame:
     rows = []
     for layer in ("staging", "intermediate", "marts"):
         sinks.ensure_namespace(spark, layer, f"{target}/{layer}.db")
+    version = uuid.uuid4().hex
     for (layer, name), df in views.items():
         # A view over a lazy plan would be session-local; the results are
         # written once and the view reads them, so any session can use it.
-        path = f"{target}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{target}/{layer}/{name}/_v={version}"
+        df.write.mode("errorifexists").parquet(path)
         sinks.publish_view(spark, layer, name, path)
         rows.append((name, layer, "view"))
     for (layer, name), df in tables.items():
-        df.write.mode("overwrite").option("path", f"{target}/{layer}/{name}").saveAsTable(f"`{layer}`.`{name}`")
+        # Replacing an external table drops only its catalog entry; the new
+        # data goes to a new folder, so nothing stored before is deleted.
+        path = f"{target}/{layer}/{name}/_v={version}"
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"`{layer}`.`{name}`")
         rows.append((name, layer, "table"))
     return spark.createDataFrame(rows, "object_name string, layer string, kind string")
 
@@ -320,14 +339,14 @@ def build_reserving_marts(
     """Build the reserving marts, then run the standard checks as a gate.
 
     Staging and development stay lazy views; the triangle, factors, reserves
-    and backtest are written under ``target/build``. The check counts are
-    always written to ``target/checks``. Only when every check passes are
+    and backtest are written under a new ``target/build-<id>/build`` folder.
+    The check counts are always written beside them, to ``checks``. Only when every check passes are
     the marts published in the ``marts`` namespace, so consumers never read
     a build that failed its checks; with ``fail_on_checks`` a failure then
     raises :class:`reservekit.plans.quality.ChecksFailed`. Returns the
     reserve rows as written.
     """
-    target = target.rstrip("/")
+    target = f"{target.rstrip('/')}/build-{uuid.uuid4().hex}"
     _, _, triangle, factors, reserves, backtest = _marts(spark, root, incurred_tail)
     written = {
         "fct_loss_triangle": triangle,
@@ -336,9 +355,9 @@ def build_reserving_marts(
         "fct_reserve_backtest": backtest,
     }
     for name, df in written.items():
-        df.write.mode("overwrite").parquet(f"{target}/build/{name}")
+        df.write.mode("errorifexists").parquet(f"{target}/build/{name}")
     counts = quality.run_all_checks_job(spark, root)
-    counts.write.mode("overwrite").parquet(f"{target}/checks")
+    counts.write.mode("errorifexists").parquet(f"{target}/checks")
     recorded = spark.read.parquet(f"{target}/checks")
     failed = [(r["check_name"], int(r["failures"])) for r in recorded.collect()]
     if not any(n for _, n in failed):
@@ -362,12 +381,13 @@ def build_reserving_marts_job(spark: SparkSession, root: str) -> DataFrame:
 # The daily run -----------------------------------------------------------------
 
 
-def _done(spark: SparkSession, marker: str) -> bool:
+def _step_output(spark: SparkSession, marker: str) -> str | None:
+    """The output recorded by a completed step, or None when the step has not completed."""
     try:
-        spark.read.json(marker)
-        return True
+        row = spark.read.json(marker).first()
     except AnalysisException:
-        return False
+        return None
+    return row["output"] if row is not None else None
 
 
 def daily_reserving_run(
@@ -381,19 +401,42 @@ def daily_reserving_run(
 
     The marts and the gate read the silver tables written by the first step.
 
-    Each step writes a marker under ``run_root/_steps`` when it completes;
-    calling again with the same ``run_root`` skips completed steps, so a
-    stopped run resumes where it stopped. A failing step is retried up to
-    ``retries`` times; a step that still fails, or a failed quality gate,
-    stops the steps after it. Returns the step log.
+    Each step writes a marker under ``run_root/_steps`` when it completes,
+    holding the folder it produced; calling again with the same ``run_root``
+    skips completed steps and reads their recorded output, so a stopped run
+    resumes where it stopped. Every attempt writes to a folder of its own, so
+    a retry never meets the partial output of the attempt before it. A
+    failing step is retried up to ``retries`` times; a step that still
+    fails, or a failed quality gate, stops the steps after it. Returns the
+    step log.
     """
     run_root = run_root.rstrip("/")
-    silver = f"{run_root}/silver"
-    steps: list[tuple[str, Callable[[], object]]] = [
-        ("raw_to_silver", lambda: bronze_to_silver(spark, raw_root, silver).collect()),
-        ("load", lambda: sinks.load_tables(spark, raw_root, f"{run_root}/warehouse", LOAD_TABLES).collect()),
-        ("build_marts", lambda: build_reserving_marts(spark, silver, f"{run_root}/marts", fail_on_checks=False).count()),
-        ("quality_gate", lambda: quality.quality_gate(spark, silver)),
+    outputs: dict[str, str] = {}
+
+    def raw_to_silver() -> str:
+        folder = silver_run_folder(f"{run_root}/silver")
+        bronze_to_silver(spark, raw_root, folder, exact_folder=True).collect()
+        return folder
+
+    def load() -> str:
+        folder = f"{run_root}/warehouse/{uuid.uuid4().hex}"
+        sinks.load_tables(spark, raw_root, folder, LOAD_TABLES).collect()
+        return folder
+
+    def build_marts() -> str:
+        folder = f"{run_root}/marts"
+        build_reserving_marts(spark, outputs["raw_to_silver"], folder, fail_on_checks=False).count()
+        return folder
+
+    def quality_gate() -> str:
+        quality.quality_gate(spark, outputs["raw_to_silver"])
+        return outputs["raw_to_silver"]
+
+    steps: list[tuple[str, Callable[[], str]]] = [
+        ("raw_to_silver", raw_to_silver),
+        ("load", load),
+        ("build_marts", build_marts),
+        ("quality_gate", quality_gate),
     ]
     log = []
     stopped = False
@@ -402,14 +445,16 @@ def daily_reserving_run(
         if stopped:
             log.append((name, "skipped", 0, 0.0, None))
             continue
-        if _done(spark, marker):
+        done = _step_output(spark, marker)
+        if done is not None:
+            outputs[name] = done
             log.append((name, "resumed", 0, 0.0, None))
             continue
         started = time.monotonic()
         error = None
         for attempt in range(1, retries + 2):
             try:
-                step()
+                outputs[name] = step()
                 error = None
                 break
             except quality.ChecksFailed as failed:
@@ -419,8 +464,9 @@ def daily_reserving_run(
                 error = f"{type(err).__name__}: {err}"
         seconds = time.monotonic() - started
         if error is None:
-            spark.createDataFrame([(name, datetime.now(timezone.utc).isoformat())], "step string, finished string").write.mode(
-                "overwrite"
+            record = [(name, outputs[name], datetime.now(timezone.utc).isoformat())]
+            spark.createDataFrame(record, "step string, output string, finished string").coalesce(1).write.mode(
+                "errorifexists"
             ).json(marker)
             log.append((name, "succeeded", attempt, seconds, None))
         else:

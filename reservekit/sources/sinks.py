@@ -76,29 +76,40 @@ def count_by_partition(spark: SparkSession, path: str, partition_col: str) -> Da
 
 
 def write_book(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, overwrite: bool = False
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    overwrite: bool = False,
+    namespace: str = "book",
 ) -> DataFrame:
-    """Write the book tables under ``root`` in the standard layout and read back their counts.
+    """Write the book tables in the standard layout, publish them, and read back their counts.
 
     Premiums are partitioned by ``earned_year``, claims and truth by
     ``accident_year``, the ledger by ``transaction_year``, policies not at
     all. If any target exists and ``overwrite`` is false nothing is written
-    and ``FileExistsError`` is raised.
+    and ``FileExistsError`` is raised. Nothing already stored is deleted: a
+    first write goes to ``root/<table>``; a replacement (``overwrite``) goes
+    to a new version folder ``root/_versions/<id>/<table>``. Either way the
+    catalog views ``<namespace>.<table>`` are pointed at what was just
+    written, so readers of the views see the replacement as one change per
+    table.
     """
     root = root.rstrip("/")
-    if not overwrite:
-        existing = [name for name in tables if _exists(spark, f"{root}/{name}")]
-        if existing:
-            raise FileExistsError(f"book tables already exist under {root}: {', '.join(existing)}")
-    mode = "overwrite" if overwrite else "errorifexists"
+    existing = [name for name in tables if _exists(spark, f"{root}/{name}")]
+    if existing and not overwrite:
+        raise FileExistsError(f"book tables already exist under {root}: {', '.join(existing)}")
+    base = f"{root}/_versions/{uuid.uuid4().hex}" if existing else root
     for name, df in tables.items():
-        write_table(df, f"{root}/{name}", BOOK_PARTITIONS.get(name), mode)
-    counts = [
-        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
+        write_table(df, f"{base}/{name}", BOOK_PARTITIONS.get(name))
+    ensure_namespace(spark, namespace, f"{root}/_catalog/{namespace}.db")
+    counts = []
+    for name in tables:
+        publish_view(spark, namespace, name, f"{base}/{name}")
+        counts.append(
+            spark.read.parquet(f"{base}/{name}")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "row_count")
         )
-        for name in tables
-    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -154,7 +154,8 @@ def test_build_marts_publishes_only_a_passing_build(spark, small_book, scratch_d
     if failing:
         with pytest.raises(quality.ChecksFailed):
             pipeline.build_reserving_marts(spark, small_book, target)
-        assert os.path.isdir(os.path.join(target, "checks"))
+        builds = [d for d in os.listdir(target) if d.startswith("build-")]
+        assert len(builds) == 1 and os.path.isdir(os.path.join(target, builds[0], "checks"))
     rows = pipeline.build_reserving_marts(spark, small_book, target + "-2", fail_on_checks=False)
     assert rows.count() > 0
 
