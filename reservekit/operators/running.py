@@ -7,15 +7,16 @@ prefix sums instead:
 
 * each row gets coarse-to-fine level values (for the ledger: its date, then
   its id bucket), so ``(level_1, ..., level_k, fine)`` is the running order;
-* for each level, rows are aggregated to ``(key, level_1..level_i)`` with a
-  map-side partial sum, and an exclusive prefix sum over the previous levels
-  is taken on that much smaller table;
+* rows are aggregated to ``(key, level_1..level_k)`` with a map-side
+  partial sum, and coarser levels are aggregated from that smaller table; an
+  exclusive prefix sum is taken on each level's table;
 * the last window runs inside ``(key, level_1..level_k)`` only, whose size is
   bounded by the finest level (for the ledger: ``2**bucket_bits`` ids).
 
 The running total of a row is the sum of its level prefixes plus the running
-sum within its finest group. The prefix tables join back on their group keys,
-which spread a hot key over many join keys.
+sum within its finest group. The prefixes are added up on the finest-level
+table, which joins back to the rows once, on keys that spread a hot key over
+many join keys.
 """
 
 from __future__ import annotations
@@ -44,37 +45,49 @@ def running_sums(
     ordered at or before this row in ``(levels..., fine)`` order.
 
     ``fine`` must be unique within a key and consistent with the levels (each
-    level a non-decreasing function of the order).
+    level a non-decreasing function of the order). The rows are aggregated
+    once to the finest level group; coarser groups are aggregated from that
+    smaller table; each level's exclusive prefix is a window over its own
+    table; the prefixes are added up on the finest-group table, and that one
+    table joins back to the rows.
     """
     names = [f"_lvl{i}" for i in range(len(levels))]
     base = df.withColumns(dict(zip(names, levels)))
-    out = base
-    prefixes: dict[str, list[Column]] = {v: [] for v in values}
-    for i, name in enumerate(names):
+    sums = {v: f"_s_{v}" for v in values}
+    finest = base.groupBy(key, *names).agg(*[F.sum(v).alias(sums[v]) for v in values])
+    tables = [finest]
+    for i in range(len(names) - 1, 0, -1):
+        coarser = tables[0].groupBy(key, *names[:i]).agg(*[F.sum(sums[v]).alias(sums[v]) for v in values])
+        tables.insert(0, coarser)
+    prefix_table = None
+    for i, table in enumerate(tables):
         group = [key, *names[: i + 1]]
-        sums = base.groupBy(*group).agg(*[F.sum(v).alias(f"_s{i}_{v}") for v in values])
         before = (
             Window.partitionBy(key, *names[:i])
-            .orderBy(name)
+            .orderBy(names[i])
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        prefix = sums.select(
+        level = table.select(
             *group,
-            *[F.coalesce(F.sum(f"_s{i}_{v}").over(before), F.lit(0)).alias(f"_p{i}_{v}") for v in values],
+            *[F.coalesce(F.sum(sums[v]).over(before), F.lit(0)).alias(f"_p{i}_{v}") for v in values],
         )
-        out = _null_safe_join(out, prefix, group)
-        for v in values:
-            prefixes[v].append(F.col(f"_p{i}_{v}"))
+        prefix_table = level if prefix_table is None else _null_safe_join(level, prefix_table, group[:-1])
+    total = prefix_table.select(
+        key,
+        *names,
+        *[
+            reduce(lambda a, b: a + b, [F.col(f"_p{i}_{v}") for i in range(len(names))]).alias(f"_p_{v}")
+            for v in values
+        ],
+    )
+    out = _null_safe_join(base, total, [key, *names])
     within = (
         Window.partitionBy(key, *names)
         .orderBy(fine)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = out.withColumns(
-        {f"{v}{suffix}": reduce(lambda a, b: a + b, prefixes[v], F.sum(v).over(within)) for v in values}
-    )
-    drop = names + [f"_p{i}_{v}" for i in range(len(names)) for v in values]
-    return out.drop(*drop)
+    out = out.withColumns({f"{v}{suffix}": F.col(f"_p_{v}") + F.sum(v).over(within) for v in values})
+    return out.drop(*names, *[f"_p_{v}" for v in values])
 
 
 def ledger_running_sums(ledger: DataFrame, values: list[str], bucket_bits: int = 12) -> DataFrame:
