@@ -240,12 +240,23 @@ def reserves_by_year_end(cells: DataFrame, year_ends: list[int]) -> DataFrame:
 
 
 def state_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger cells by the state of each event's claim (null for unknown claims or states)."""
+    """Ledger cells by the state of each event's claim (null for unknown claims or states).
+
+    The ledger is first summed per claim and cell, so a claim with a third
+    of all events reaches the join with the claim headers as a few dozen
+    rows; the per-claim sums are then re-summed by state.
+    """
     claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", "state")).select(
         "claim_id", F.col("state").alias("segment")
     )
-    ledger = staged_ledger(spark, root, columns=[*CELL_COLUMNS, "claim_id"]).join(claims, "claim_id", "left")
-    return materialize_small(tri.ledger_cells(ledger, "segment"))
+    ledger = staged_ledger(spark, root, columns=[*CELL_COLUMNS, "claim_id"])
+    per_claim = tri.ledger_cells(ledger, "claim_id")
+    by_state = per_claim.join(claims, "claim_id", "left")
+    return materialize_small(
+        by_state.groupBy("segment", "accident_year", "transaction_year", "cut_year").agg(
+            F.sum("paid").alias("paid"), F.sum("incurred").alias("incurred")
+        )
+    )
 
 
 def chain_ladder_by_state_job(spark: SparkSession, root: str) -> DataFrame:
