@@ -103,3 +103,43 @@ def ledger_running_sums(ledger: DataFrame, values: list[str], bucket_bits: int =
         "transaction_id",
         values,
     )
+
+
+def running_extreme(
+    df: DataFrame,
+    key: str,
+    levels: list[Column],
+    fine: str | Column,
+    value: Column,
+    name: str,
+    before: bool = True,
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the rows of the same ``key``
+    strictly before this row (``before``), or the least over the rows
+    strictly after it, in ``(levels..., fine)`` order.
+
+    With ``value`` a struct led by the ordering columns, this is the previous
+    (or next) row of the key — a ``lag``/``lead`` that, like
+    :func:`running_sums`, never puts all of one key's rows in one task.
+    """
+    names = [f"_lvl{i}" for i in range(len(levels))]
+    base = df.withColumns({**dict(zip(names, levels)), "_val": value})
+    pick = F.max if before else F.min
+    combine = F.greatest if before else F.least
+    finest = base.groupBy(key, *names).agg(pick("_val").alias("_v"))
+    tables = [finest]
+    for i in range(len(names) - 1, 0, -1):
+        tables.insert(0, tables[0].groupBy(key, *names[:i]).agg(pick("_v").alias("_v")))
+    frame = (Window.unboundedPreceding, -1) if before else (1, Window.unboundedFollowing)
+    prefix_table = None
+    for i, table in enumerate(tables):
+        group = [key, *names[: i + 1]]
+        w = Window.partitionBy(key, *names[:i]).orderBy(names[i]).rowsBetween(*frame)
+        level = table.select(*group, pick("_v").over(w).alias(f"_e{i}"))
+        prefix_table = level if prefix_table is None else _null_safe_join(level, prefix_table, group[:-1])
+    parts = [F.col(f"_e{i}") for i in range(len(names))]
+    total = prefix_table.select(key, *names, (combine(*parts) if len(parts) > 1 else parts[0]).alias("_e"))
+    out = _null_safe_join(base, total, [key, *names])
+    within = Window.partitionBy(key, *names).orderBy(fine).rowsBetween(*frame)
+    local = pick("_val").over(within)
+    return out.withColumn(name, combine(local, F.col("_e"))).drop(*names, "_val", "_e")

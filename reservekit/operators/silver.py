@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservekit.functions import money
+from reservekit.operators.running import running_extreme, running_sums
 from reservekit.schemas import CLAIM_STATUSES, LINES_OF_BUSINESS, TRANSACTION_TYPES
 
 
@@ -87,6 +88,10 @@ def policy_history(current: DataFrame, updates: DataFrame) -> DataFrame:
     premium to the cent), from the version in force; an absorbed item equals
     the version in force, so comparing with the previous item is the same
     test. Versions run from their start to the next version's start.
+
+    The previous item, the version number and the next version's start are
+    skew-safe running aggregates over (day, instant) levels, so a policy with
+    a very long endorsement history is not gathered into one task.
     """
     attrs = [
         F.col("line_of_business"),
@@ -106,18 +111,23 @@ def policy_history(current: DataFrame, updates: DataFrame) -> DataFrame:
         .select("policy_id", F.col("updated_at").alias("ts"), F.lit(1).alias("prio"), "update_id", *attrs)
     )
     items = base.unionByName(events)
-    order = Window.partitionBy("policy_id").orderBy("ts", "prio", "update_id")
+    # Levels of the running order: the day, then the instant; ties on an
+    # instant are ordered by (base first, update_id).
+    levels = [F.to_date("ts"), F.col("ts")]
+    fine = F.struct("prio", "update_id")
+    order = ["ts", "prio", "update_id"]
     names = ["line_of_business", "state", "annual_premium"]
-    same = reduce(
-        lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in names]
+    with_prev = running_extreme(
+        items, "policy_id", levels, fine, F.struct(*order, *names), "_prev", before=True
     )
-    is_first = F.row_number().over(order) == 1
-    opens = items.withColumn("_opens", is_first | ~same).filter("_opens")
-    versions = Window.partitionBy("policy_id").orderBy("ts", "prio", "update_id")
-    valid_to = F.lead("ts").over(versions)
-    return opens.select(
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev.{c}")) for c in names])
+    opens = with_prev.filter(F.col("_prev").isNull() | ~same).drop("_prev")
+    numbered = running_sums(opens.withColumn("_one", F.lit(1)), "policy_id", levels, fine, ["_one"])
+    with_next = running_extreme(numbered, "policy_id", levels, fine, F.struct(*order), "_next", before=False)
+    valid_to = F.col("_next.ts")
+    return with_next.select(
         "policy_id",
-        F.row_number().over(versions).cast("int").alias("version"),
+        F.col("_one_running").cast("int").alias("version"),
         F.col("ts").alias("valid_from"),
         valid_to.alias("valid_to"),
         "line_of_business",

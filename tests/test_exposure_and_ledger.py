@@ -151,3 +151,34 @@ def test_dense_keys_are_a_global_rank(spark):
     joined = keyed.join(expected, ["claim_id", "seq"])
     assert joined.filter(F.col("k") != F.col("rn") + 100).count() == 0
     assert keyed.count() == 2000
+
+
+def test_running_extreme_is_lag_and_lead_with_a_hot_key(spark):
+    from datetime import datetime
+
+    from reservekit.operators.running import running_extreme
+
+    rng = random.Random(11)
+    rows = []
+    # Made-up endorsements: policy 1 holds most rows, many sharing an instant.
+    for policy, n in [(1, 2000), (2, 30), (3, 1)]:
+        for i in range(n):
+            ts = datetime(2024, 1, 1 + rng.randint(0, 3), rng.randint(0, 1), 0, 0)
+            rows.append((policy, ts, rng.randint(0, 1), i, rng.randint(0, 100)))
+    df = spark.createDataFrame(rows, "policy_id bigint, ts timestamp, prio int, uid int, v int")
+    levels = [F.to_date("ts"), F.col("ts")]
+    fine = F.struct("prio", "uid")
+    value = F.struct("ts", "prio", "uid", "v")
+    got = running_extreme(df, "policy_id", levels, fine, value, "prev", before=True)
+    got = running_extreme(got, "policy_id", levels, fine, value, "next", before=False)
+    w = Window.partitionBy("policy_id").orderBy("ts", "prio", "uid")
+    want = df.select(
+        "policy_id", "ts", "prio", "uid",
+        F.lag("v").over(w).alias("lag_v"), F.lead("v").over(w).alias("lead_v"),
+    )
+    joined = got.join(want, ["policy_id", "ts", "prio", "uid"])
+    assert joined.count() == len(rows)
+    bad = joined.filter(
+        ~F.col("prev.v").eqNullSafe(F.col("lag_v")) | ~F.col("next.v").eqNullSafe(F.col("lead_v"))
+    )
+    assert bad.count() == 0
