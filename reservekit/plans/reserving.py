@@ -325,11 +325,3 @@ def reserve_by_valuation_history_job(
             "total_unpaid",
         )
     )
-
-
-def build_reserving_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The reserve rows the mart build publishes (same as the chain ladder job)."""
-    return chain_ladder_reserve_job(spark, root)
-
-
-

@@ -29,7 +29,7 @@ def read_ledger_stream(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
-def _run_to_table(updates: DataFrame, table_path: str, checkpoint: str, keys: list[str]) -> None:
+def _run_to_table(updates: DataFrame, table_path: str, checkpoint: str) -> None:
     """Run ``updates`` over all available input and append each batch's rows to ``table_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +116,7 @@ def development_cells_stream(ledger_stream: DataFrame, total_label: str = ALL_LI
 def run_claim_balances(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str) -> DataFrame:
     """Process every ledger file available in ``source_folder`` and return current claim totals."""
     updates = claim_balances_stream(read_ledger_stream(spark, source_folder))
-    _run_to_table(updates, table_path, checkpoint, ["claim_id"])
+    _run_to_table(updates, table_path, checkpoint)
     return current_rows(spark, table_path, ["claim_id"])
 
 
@@ -124,7 +124,7 @@ def run_development_cells(spark: SparkSession, source_folder: str, table_path: s
     """Process every ledger file available in ``source_folder`` and return current cells."""
     keys = ["line_of_business", "is_total", "measure", "accident_year", "development_age"]
     updates = development_cells_stream(read_ledger_stream(spark, source_folder))
-    _run_to_table(updates, table_path, checkpoint, keys)
+    _run_to_table(updates, table_path, checkpoint)
     return current_rows(spark, table_path, keys).select(
         "line_of_business", "measure", "accident_year", "development_age", "incremental_amount"
     )
