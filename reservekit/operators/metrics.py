@@ -18,7 +18,7 @@ from reservekit.schemas import ALL_LINES, LINES_OF_BUSINESS
 LOB = "line_of_business"
 
 
-def _outer_by(left: DataFrame, right: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def outer_by(left: DataFrame, right: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Full outer join of two aggregates on ``by``, null groups matching each other."""
     l, r = left.alias("l"), right.alias("r")
     cond = F.lit(True)
@@ -36,7 +36,7 @@ def loss_ratio(truth: DataFrame, premiums: DataFrame, by: tuple[str, ...] = (LOB
     """Σ true ultimate loss / Σ earned premium per group."""
     losses = truth.groupBy(*by).agg(F.sum("ultimate_loss").cast(MONEY).alias("losses"))
     earned = premiums.groupBy(*by).agg(F.sum("earned_premium").cast(MONEY).alias("earned_premium"))
-    return _outer_by(losses, earned, by).select(
+    return outer_by(losses, earned, by).select(
         *by, "losses", "earned_premium", ratio("losses", "earned_premium").alias("loss_ratio")
     )
 
@@ -49,7 +49,7 @@ def claim_frequency(truth: DataFrame, windows: DataFrame, by: tuple[str, ...] =
     claims = truth.groupBy(*by).agg(F.count(F.lit(1)).alias("claims"))
     days = F.datediff("exposure_end_date", "effective_date") + 1
     exposure = windows.groupBy(*by).agg((F.sum(days).cast("double") / 365).alias("exposure_years"))
-    return _outer_by(claims, exposure, by).select(
+    return outer_by(claims, exposure, by).select(
         *by, "claims", "exposure_years", ratio("claims", "exposure_years").alias("frequency")
     )
 
@@ -127,7 +127,7 @@ def development_maturity(ledger: DataFrame, truth: DataFrame, by: tuple[str, ...
         F.sum("incurred_change").cast(MONEY).alias("incurred_to_date"),
     )
     ultimate = truth.groupBy(*by).agg(F.sum("ultimate_loss").cast(MONEY).alias("true_ultimate_loss"))
-    return _outer_by(to_date, ultimate, by).select(
+    return outer_by(to_date, ultimate, by).select(
         *by,
         "paid_to_date",
         "incurred_to_date",

@@ -5,6 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reservekit.functions import ratio
 
 from reservekit.operators import exposure as ex
 from reservekit.operators import metrics as mt
@@ -74,6 +77,34 @@ def lapse_rate_job(spark: SparkSession, root: str) -> DataFrame:
     return mt.lapse_rate(policy_windows(spark, root))
 
 
+def lapse_rate_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lapse rate and persistency per policy state (null states one group)."""
+    return mt.lapse_rate(policy_windows(spark, root), by=("state",))
+
+
+def claim_frequency_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Claims per exposure year per policy state.
+
+    Each claim takes the state of its policy's current row (null when the
+    policy is unknown); exposure comes from the same current policies. The
+    truth table is summed per policy before the join, so a policy with very
+    many claims reaches the join as one row.
+    """
+    windows = policy_windows(spark, root)
+    per_policy = read_table(spark, root, "claims_truth").groupBy("policy_id").agg(F.count(F.lit(1)).alias("_claims"))
+    claims = per_policy.join(windows.select("policy_id", "state"), "policy_id", "left")
+    counts = claims.groupBy("state").agg(F.sum("_claims").alias("claims"))
+    days = F.datediff("exposure_end_date", "effective_date") + 1
+    exposure = windows.groupBy("state").agg((F.sum(days).cast("double") / 365).alias("exposure_years"))
+    joined = mt.outer_by(counts, exposure, ("state",))
+    return joined.select(
+        "state",
+        F.col("claims").cast("bigint").alias("claims"),
+        "exposure_years",
+        ratio("claims", "exposure_years").alias("frequency"),
+    )
+
+
 def _lags(spark: SparkSession, root: str) -> DataFrame:
     claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", "report_date", "line_of_business"))
     ledger = distinct_transactions(
