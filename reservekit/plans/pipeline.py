@@ -39,7 +39,7 @@ from reservekit.plans.ledger import keyed_lifecycle_ledger
 from reservekit.plans.portfolio import earned_premium_monthly_job
 from reservekit.sources import sinks
 from reservekit.plans.reserving import CELL_COLUMNS, staged_ledger
-from reservekit.sources.book import materialize, materialize_small, read_table, work_dir
+from reservekit.sources.book import materialize, materialize_small, read_table, table_path, work_dir
 from reservekit.sources.landing import add_lineage, describe_dataset, normalize_types, open_dataset
 
 SILVER_PARTITIONS = {
@@ -198,8 +198,6 @@ def bronze_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
 
 def read_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     """Columns, types and row count of the ledger as stored."""
-    from reservekit.sources.book import table_path
-
     return describe_dataset(spark, table_path(spark, root, "claim_transactions"))
 
 
@@ -210,8 +208,6 @@ def normalize_types_job(spark: SparkSession, root: str) -> DataFrame:
 
 def add_lineage_job(spark: SparkSession, root: str) -> DataFrame:
     """The ledger with its source file and load instant on every row."""
-    from reservekit.sources.book import table_path
-
     return add_lineage(open_dataset(spark, table_path(spark, root, "claim_transactions")))
 
 
