@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reservekit.schemas import RAW_SCHEMAS
 
 
+def _candidates(root: str, name: str) -> list[str]:
+    root = root.rstrip("/")
+    return [f"{root}/{name}.parquet", f"{root}/{name}"]
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` or a ``name`` folder."""
-    root = root.rstrip("/")
-    for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
+    for candidate in _candidates(root, name):
         try:
             spark.read.format("parquet").load(candidate)
             return candidate
@@ -24,11 +28,18 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw book table with its declared schema (no inference)."""
-    path = table_path(spark, root, name)
+    """Read a raw book table with its declared schema (no inference).
+
+    The first location that exists is read; the files are listed once.
+    """
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    for candidate in _candidates(root, name):
+        try:
+            return reader.parquet(candidate)
+        except AnalysisException:
+            continue
+    raise FileNotFoundError(f"table {name!r} not found under {root}: no {name}.parquet file or {name} folder")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
