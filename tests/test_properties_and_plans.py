@@ -105,3 +105,30 @@ def test_claim_windows_are_bounded_by_day_and_id_bucket(spark, book):
     assert windows
     # Every window partitions by the claim plus at least one finer level.
     assert all("_lvl0" in line for line in windows)
+
+
+def test_staged_instants_do_not_depend_on_the_session_zone(spark, small_book):
+    from reservekit.operators.staging import stage_claims
+
+    raw = read_table(spark, small_book, "claims")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = {r.claim_id: r.created_at for r in stage_claims(raw).select("claim_id", "created_at").collect()}
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = {r.claim_id: r.created_at for r in stage_claims(raw).select("claim_id", "created_at").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
+    # The zone-less value reads as the instant's UTC wall clock.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        plain = raw.select("claim_id", F.col("created_at").cast("string").alias("s"))
+        staged = stage_claims(raw).select("claim_id", F.col("created_at").cast("string").alias("s"))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        staged_tokyo = stage_claims(raw).select("claim_id", F.col("created_at").cast("string").alias("s"))
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert plain.exceptAll(staged).count() == 0
+        assert staged.exceptAll(staged_tokyo).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
