@@ -182,3 +182,15 @@ def test_running_extreme_is_lag_and_lead_with_a_hot_key(spark):
         ~F.col("prev.v").eqNullSafe(F.col("lag_v")) | ~F.col("next.v").eqNullSafe(F.col("lead_v"))
     )
     assert bad.count() == 0
+
+
+def test_weighted_dense_keys_reserve_consecutive_blocks(spark):
+    rng = random.Random(5)
+    rows = [(i * 7 + rng.randint(0, 6), rng.randint(0, 5)) for i in range(500)]
+    df = spark.createDataFrame(rows, "parent bigint, n bigint").repartition(9)
+    keyed = assign_dense_keys(df, ["parent"], "first", offset=10, num_partitions=4, weight="n").collect()
+    expected, running = {}, 10
+    for parent, n in sorted(rows):
+        expected[parent] = running + 1
+        running += n
+    assert {r.parent: r.first for r in keyed} == expected
