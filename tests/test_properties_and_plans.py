@@ -132,3 +132,11 @@ def test_staged_instants_do_not_depend_on_the_session_zone(spark, small_book):
         assert staged.exceptAll(staged_tokyo).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reserving_jobs_scan_the_ledger_once(spark, book):
+    cells_plan = _plan(tri.ledger_cells(reserving.staged_ledger(spark, book, columns=reserving.CELL_COLUMNS)))
+    assert cells_plan.count("claim_transactions.parquet") == 1
+    # After the one aggregate is materialized, the reserves of every valuation read only it.
+    for job in (reserving.chain_ladder_reserve_job, reserving.reserve_by_valuation_history_job):
+        assert "claim_transactions.parquet" not in _plan(job(spark, book))
