@@ -143,14 +143,26 @@ def lines_sum_to_total(triangle: DataFrame, total_label: str = ALL_LINES) -> Dat
 
 
 def dates_in_order(claims: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Claims reported before their accident, and events dated before their claim's report."""
+    """Claims reported before their accident, and events dated before their claim's report.
+
+    Only claims whose earliest event precedes their report can hold an
+    offending event. The earliest event per claim is a partial aggregate, so
+    the ledger meets the claim headers only for those candidate claims and a
+    hot claim with no early event never enters a join.
+    """
     c = claims.select("claim_id", "accident_date", "report_date").distinct()
     early_report = c.filter(F.col("report_date") < F.col("accident_date")).select(
         "claim_id", F.lit(None).cast("bigint").alias("transaction_id"), F.lit("report_before_accident").alias("reason")
     )
+    first_event = ledger.groupBy("claim_id").agg(F.min("transaction_date").alias("_first"))
+    candidates = (
+        first_event.join(c.select("claim_id", "report_date"), "claim_id")
+        .filter(F.col("_first") < F.col("report_date"))
+        .select("claim_id", "report_date")
+    )
     early_txn = (
         ledger.select("claim_id", "transaction_id", "transaction_date")
-        .join(c.select("claim_id", "report_date"), "claim_id")
+        .join(candidates, "claim_id")
         .filter(F.col("transaction_date") < F.col("report_date"))
         .select("claim_id", "transaction_id", F.lit("transaction_before_report").alias("reason"))
     )
