@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reservekit.sources.book import materialize
+from reservekit.llm.storing import shuffles_removed, store
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,15 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat, point either way or join a node to itself; a link with a
     null end is ignored. A node whose links are all to itself has no row.
     """
-    links = materialize(
+    links = store(
         links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
     before = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        with shuffles_removed(links.sparkSession):
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
         before = state
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))

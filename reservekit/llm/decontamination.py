@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservekit.llm.keyfilter import key_filter
+from reservekit.llm.storing import store
 from reservekit.llm.textblocks import BASE, Block, mix, text_blocks
-from reservekit.sources.book import materialize
 
 MASKS = ("110101110011", "101110011101", "111001101011")
 
@@ -105,14 +105,14 @@ def benchmark_overlaps(
     apart by id and text, so repeated rows are reported once, and a null id is
     reported as null.
     """
-    items = materialize(
+    items = store(
         benchmark.where("text is not null").select("item_id", F.col("text").alias("item_text")).distinct()
         .withColumn("item_key", row_key("item_id", "item_text"))
     )
-    wanted = materialize(_seed_rows(items.select("item_key", "item_text"), settings.masks).toDF("seed", "item_key", "item_at"))
+    wanted = store(_seed_rows(items.select("item_key", "item_text"), settings.masks).toDF("seed", "item_key", "item_at"))
     keyed = docs.select(row_key("doc_id", "text").alias("doc_key"), "doc_id", "text")
     hits = _seed_rows(keyed.select("doc_key", "text"), settings.masks, key_filter(wanted, "seed"))
-    laid = materialize(
+    laid = store(
         hits.join(wanted, "seed")
         .select(F.col("key").alias("doc_key"), "item_key", (F.col("position") - F.col("item_at")).alias("shift"))
         .distinct()

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reservekit.llm.storing import shuffles_removed
+
 
 class KeyFilter:
     """Marked low bits of keys; pickled to the executors once per use."""
@@ -34,6 +36,7 @@ def key_filter(keys: DataFrame, column: str, bits: int = 24) -> KeyFilter:
         .agg(F.bitmap_construct_agg("position").alias("marks"))
     )
     marks = np.zeros(1 << (bits - 3), np.uint8)
-    for piece, found in pieces.toLocalIterator():
-        marks[piece * 4096 : (piece + 1) * 4096] = np.frombuffer(bytes(found), np.uint8)
+    with shuffles_removed(keys.sparkSession):
+        for piece, found in pieces.collect():  # at most 2**bits / 8 bytes in all
+            marks[piece * 4096 : (piece + 1) * 4096] = np.frombuffer(bytes(found), np.uint8)
     return KeyFilter(bits, marks)

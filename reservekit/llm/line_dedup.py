@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reservekit.sources.book import materialize
+from reservekit.llm.storing import store
 
 END_WORDS = 4
 SALTS = 256
@@ -66,7 +66,7 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     def folded(hashes: str) -> Column:
         return F.aggregate(hashes, zero, lambda a, b: a.bitwiseXOR(b))
 
-    hashed = materialize(
+    hashed = store(
         split.select("*", placed.alias("placed"), loose.alias("loose")).select(
             "*", folded("placed").alias("all_placed"), folded("loose").alias("all_loose"), F.size("words").alias("n")
         )
@@ -115,13 +115,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     spots = _lines(docs, min_words).select(*identity, head.alias("head"), tail.alias("tail"), "doc_id", "line_no", "doc_key")
     same = ["line_key", "line_check"]
     near = Window.partitionBy(*same, F.pmod("doc_key", F.lit(SALTS))).orderBy("doc_id", "line_no", "doc_key")
-    spots = materialize(spots.withColumn("near", F.rank().over(near)))
+    spots = store(spots.withColumn("near", F.rank().over(near)))
     far = Window.partitionBy(*same).orderBy("doc_id", "line_no", "doc_key")
-    firsts = materialize(spots.where("near = 1").withColumn("far", F.rank().over(far)))
+    firsts = store(spots.where("near = 1").withColumn("far", F.rank().over(far)))
 
     distinct_lines = firsts.where("far = 1").dropDuplicates(same)
     ends = distinct_lines.select(F.explode(F.array("head", "tail")).alias("end")).groupBy("end").count().where("count > 1")
-    marked = materialize(_marked(ends, "end"))
+    marked = store(_marked(ends, "end"))
     candidates = _lines(docs, min_words)
     for name, key in zip(("head", "tail"), _ends()):
         bits = F.broadcast(marked.select(F.col("word").alias(f"{name}_word"), F.col("bits").alias(f"{name}_bits")))
@@ -132,7 +132,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         for name in ("head", "tail")
     ]
     candidates = candidates.where(reduce(lambda x, y: x | y, passes))
-    candidates = materialize(candidates.groupBy("line").agg(F.min(_position()).alias("position")))
+    candidates = store(candidates.groupBy("line").agg(F.min(_position()).alias("position")))
     edited = _near_lines(candidates).select(*identity)
     return (
         spots.where("near > 1").select("doc_key", "line_no")

@@ -32,8 +32,8 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from reservekit.llm.components import connected_components
 from reservekit.llm.keyfilter import key_filter
+from reservekit.llm.storing import store
 from reservekit.llm.textblocks import Block, map_texts, mix, ngram_hash, text_blocks
-from reservekit.sources.book import materialize
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSetting
                 yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["node", "shingles"])
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    full = materialize(known.mapInArrow(sets, "node bigint, shingles array<bigint>").join(nodes, "node", "left_semi"))
+    full = store(known.mapInArrow(sets, "node bigint, shingles array<bigint>").join(nodes, "node", "left_semi"))
     shared = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(full.toDF("u", "a"), "u")
@@ -168,11 +168,11 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     empty table gives an empty result; other columns are not read.
     """
     identity = ["set_sum", "set_fold", "n_shingles"]
-    profiles = materialize(shingle_profiles(docs, settings, ["doc_id"]))
-    classes = materialize(
+    profiles = store(shingle_profiles(docs, settings, ["doc_id"]))
+    classes = store(
         profiles.where("n_shingles > 0 and doc_id is not null").groupBy(identity).agg(F.min("doc_id").alias("node"))
     )
-    sets = materialize(
+    sets = store(
         profiles.withColumn("node", F.col("doc_id"))
         .join(classes, [*identity, "node"])
         .dropDuplicates([*identity, "node"])
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     )
     members = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(shared, "bucket"))
+    members = store(members.join(shared, "bucket"))
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = members.select("bucket", "node", "n_shingles").join(company, "node")
     centre = members.groupBy("bucket").agg(
@@ -198,11 +198,11 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         .select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v"))
         .distinct()
     )
-    links = _confirmed(materialize(_alike(first, sets, settings)), docs, settings)
-    found = materialize(connected_components(links))
+    links = _confirmed(store(_alike(first, sets, settings)), docs, settings)
+    found = store(connected_components(links))
 
     placed = members.select("bucket", "node", "n_shingles").join(found, "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
+    placed = store(placed.withColumn("component", F.coalesce("component", "node")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     split = placed.join(split.select("bucket"), "bucket")
     by_component = split.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -216,8 +216,8 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         .distinct()
         .join(first, ["u", "v"], "left_anti")
     )
-    more = _confirmed(materialize(_alike(rest, sets, settings)), docs, settings)
-    placed = materialize(profiles.select("doc_id", *identity).join(classes, identity, "left"))
+    more = _confirmed(store(_alike(rest, sets, settings)), docs, settings)
+    placed = store(profiles.select("doc_id", *identity).join(classes, identity, "left"))
     texts = placed.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("v"), F.max("node").alias("u"))
     several = texts.where("u > v").select("doc_id", "v")
     joined = placed.join(several, "doc_id").select(F.col("node").alias("u"), "v")

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservekit.sources.book import materialize
+from reservekit.llm.storing import store
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -103,8 +103,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, settings: DisclosureSett
     near = found.select("doc_key", F.inline("mentions")).withColumn("context", F.xxhash64("before", "after"))
     words = F.regexp_extract_all(F.lower(F.concat_ws(" | ", "before", "after")), F.lit(TERM), F.lit(0))
     together = near.select("doc_key", "entity", "context", F.explode(F.array_distinct(words)).alias("term"))
-    together = materialize(together.distinct())
-    pairs = materialize(
+    together = store(together.distinct())
+    pairs = store(
         together.groupBy("term", "entity")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_key").alias("both"))
         .where(F.col("contexts") >= settings.min_contexts)
@@ -146,8 +146,8 @@ def find_personal_data(docs: DataFrame, settings: DisclosureSettings = Disclosur
         )
 
     spotted = keyed.withColumn("spans", identifier_spans(F.col("text")))
-    found = materialize(spotted.select("doc_key", "doc_id", "spans", F.transform("spans", mention).alias("mentions")))
-    terms = materialize(disclosing_terms(keyed, found.where(F.size("spans") > 0), settings))
+    found = store(spotted.select("doc_key", "doc_id", "spans", F.transform("spans", mention).alias("mentions")))
+    terms = store(disclosing_terms(keyed, found.where(F.size("spans") > 0), settings))
     # terms are letters only, so they stand for themselves in a pattern
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})"))
     patterns = terms.groupBy("doc_key").agg(pattern.alias("pattern"))

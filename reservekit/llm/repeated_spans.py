@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reservekit.llm.keyfilter import KeyFilter, key_filter
+from reservekit.llm.storing import store
 from reservekit.llm.textblocks import BASE_INVERSE, Block, powers, text_blocks
-from reservekit.sources.book import materialize
 
 ANCHOR_BYTES = 32
 RUN_SIZES = (8, 1)
@@ -144,10 +144,12 @@ def repeated_places(docs: DataFrame, length: int = 100, filter_bits: int = 27) -
         rows = _ranked(docs, _Ranker(length, filters, size), ["core", "whole", "doc_id", "place"])
         order = [F.col("doc_id"), F.shiftright("place", 32)]
         near = Window.partitionBy("whole", F.pmod("doc_id", F.lit(SALTS))).orderBy(*order)
-        rows = materialize(rows.withColumn("near", F.rank().over(near)))
+        rows = rows.withColumn("near", F.rank().over(near))
+        keys = {c: F.when(F.col("near") == 1, F.col(c)) for c in ("core", "whole")}  # others are done with
+        rows = store(rows.withColumns(keys))
         found.append(rows.where("near > 1").select("doc_id", "place"))
         firsts = rows.where("near = 1").withColumn("far", F.rank().over(Window.partitionBy("whole").orderBy(*order)))
-        firsts = materialize(firsts)
+        firsts = store(firsts)
         found.append(firsts.where("far > 1").select("doc_id", "place"))
         if size > 1:
             firsts = firsts.where("far = 1")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reservekit.sources.book import materialize
+from reservekit.llm.storing import store
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts into which each source's documents are dealt to number their words.
@@ -118,7 +118,7 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     A null source is a source of its own. Repeated rows are documents of their
     own. The plan depends on rows and settings only, not on their order.
     """
-    sized = materialize(
+    sized = store(
         docs.select(
             "doc_id",
             "source",
@@ -126,7 +126,7 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
             F.xxhash64("doc_id", "text").alias("text_key"),
         )
     )
-    targets = materialize(source_targets(sized, settings))
+    targets = store(source_targets(sized, settings))
     named = targets.withColumnRenamed("source", "source_name")
     sized = sized.join(named, F.col("source").eqNullSafe(F.col("source_name"))).drop("source_name")
     sized = sized.withColumn("part", F.pmod("text_key", F.lit(PARTS)))
@@ -134,7 +134,7 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     parts = sized.groupBy("source_no", "part").agg(F.sum("size").alias("part_size"))
     parts = parts.select("source_no", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_first"))
     within = Window.partitionBy("source_no", "part").orderBy("text_key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    documents = materialize(
+    documents = store(
         sized.join(parts, ["source_no", "part"])
         .withColumn("first", F.col("part_first") + F.sum("size").over(within) - F.col("size"))
         .drop("part", "part_first")
