@@ -14,7 +14,8 @@ from reservekit.llm.line_dedup import deduplicate_lines
 from reservekit.llm.near_duplicates import keep_first_of_each_group
 from reservekit.llm.quality_rules import keep_good_documents
 from reservekit.llm.source_mixing import mixed_blocks
-from reservekit.sources.book import materialize, read_table
+from reservekit.llm.storing import store
+from reservekit.sources.book import read_table
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is stored before the next stage reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
