@@ -27,7 +27,11 @@ class KeyFilter:
 
 
 def key_filter(keys: DataFrame, column: str, bits: int = 24) -> KeyFilter:
-    """Mark the keys of ``column`` (bigint; nulls are skipped) in ``2**bits`` bits."""
+    """Mark the keys of ``column`` (bigint; nulls are skipped) in at most ``2**bits`` bits.
+
+    While few bits are set, the array is folded in half, so few keys make a
+    small filter.
+    """
     low = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
     pieces = (
         keys.where(F.col(column).isNotNull())
@@ -39,4 +43,7 @@ def key_filter(keys: DataFrame, column: str, bits: int = 24) -> KeyFilter:
     with shuffles_removed(keys.sparkSession):
         for piece, found in pieces.collect():  # at most 2**bits / 8 bytes in all
             marks[piece * 4096 : (piece + 1) * 4096] = np.frombuffer(bytes(found), np.uint8)
+    while bits > 16 and np.count_nonzero(marks) < len(marks) // 8:
+        marks = marks[: len(marks) // 2] | marks[len(marks) // 2 :]
+        bits -= 1
     return KeyFilter(bits, marks)
