@@ -133,7 +133,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     ]
     candidates = candidates.where(reduce(lambda x, y: x | y, passes))
     candidates = store(candidates.groupBy("line").agg(F.min(_position()).alias("position")))
-    edited = _near_lines(candidates).select(*identity)
+    edited = store(_near_lines(candidates).select(*identity))
     return (
         spots.where("near > 1").select("doc_key", "line_no")
         .unionByName(firsts.where("far > 1").select("doc_key", "line_no"))
@@ -149,7 +149,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     empty text. Other columns stay as they are, but for ones named like the two
     counts, which give way.
     """
-    gone = repeated_lines(docs, min_words).groupBy("doc_key").agg(F.collect_set("line_no").alias("gone"))
+    gone = store(repeated_lines(docs, min_words).groupBy("doc_key").agg(F.collect_set("line_no").alias("gone")))
     own = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"))
     lines = F.split("doc.text", "\n")
