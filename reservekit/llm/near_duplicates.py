@@ -11,12 +11,12 @@ are linked where their sets' Jaccard similarity reaches the threshold.
    sets into buckets; two sets at the threshold miss each other in every band
    with a probability below one in a million.
 3. In each bucket, every member is compared with the member that has most
-   company over all bands (the likely original of a family). Members that
-   these links leave in another component than some member of the bucket are
-   then compared with all such members, so no link that joins two components
-   is lost, while pairs within a component are never made.
-4. A pair is first judged by the minima themselves (one byte each, six
-   standard deviations below the threshold), then by the full sets.
+   company over all bands (the likely original of a family): first by the
+   minima themselves (one byte each, six standard deviations below the
+   threshold), then by the full sets.
+4. Buckets that these links leave in several components have their members'
+   full sets compared in blocks, so no link that joins two components is lost,
+   while no pairs are ever listed.
 5. Alternating large-star and small-star steps find the components.
 """
 
@@ -38,12 +38,17 @@ from reservekit.llm.textblocks import Block, map_texts, mix, ngram_hash, text_bl
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """``threshold`` in hundredths; ``bands`` bands of ``rows`` minima each."""
+    """``threshold`` in hundredths; ``bands`` bands of ``rows`` minima each.
+
+    ``block_shingles`` bounds what is compared at once where a bucket holds
+    several components.
+    """
 
     threshold: int = 85
     shingle_words: int = 5
     bands: int = 32
     rows: int = 6
+    block_shingles: int = 32768
 
     @property
     def least_equal_minima(self) -> int:
@@ -135,9 +140,9 @@ def _alike(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -
     return both.select("u", "v", "minima_u", "minima_v").mapInArrow(agree, "u bigint, v bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+def _full_sets(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """(node, shingles) of the documents in ``nodes``, from their whole texts."""
+    nodes = store(nodes.select("node").distinct())
     wanted = key_filter(nodes, "node")
 
     def sets(batches):
@@ -148,7 +153,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSetting
                 yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["node", "shingles"])
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    full = store(known.mapInArrow(sets, "node bigint, shingles array<bigint>").join(nodes, "node", "left_semi"))
+    return store(known.mapInArrow(sets, "node bigint, shingles array<bigint>").join(nodes, "node", "left_semi"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    full = _full_sets(pairs.select(F.explode(F.array("u", "v")).alias("node")), docs, settings)
     shared = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(full.toDF("u", "a"), "u")
@@ -158,6 +168,66 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSetting
     )
 
 
+def _shared_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set on the left with every one on the right."""
+    def flat(sets):
+        return np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+
+    (a, of_a), (b, of_b) = flat(left), flat(right)
+    common = np.intersect1d(a, b)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), 4096):
+        part, sides = common[at : at + 4096], []
+        for values, of, sets in ((a, of_a, left), (b, of_b, right)):
+            column = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[column] == values
+            side = np.zeros((len(sets), len(part)), np.float32)
+            side[of[hit], column[hit]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared
+
+
+def _links_between(split: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Links (u, v) between members of one bucket that lie in different components.
+
+    ``split``: bucket, node, n_shingles and component. A bucket's members are
+    dealt into blocks of bounded size, and full sets are compared block by block
+    inside the tasks, so only links leave them, never pairs.
+    """
+    size = F.ceil(F.sum("n_shingles") / settings.block_shingles).alias("blocks")
+    dealt = split.join(split.groupBy("bucket").agg(size), "bucket")
+    dealt = dealt.select("bucket", "node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    full = _full_sets(split, docs, settings)
+    blocks = store(
+        dealt.join(full, "node")
+        .groupBy("bucket", "block")
+        .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("members"))
+    )
+    pairs = blocks.toDF("bucket", "block", "a").join(blocks.toDF("bucket", "other", "b"), "bucket").where("block <= other")
+
+    def compare(batches):
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                sides = []
+                for column in (0, 1):
+                    nodes, components, shingles = batch.column(column)[i].values.flatten()
+                    sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())[:-1])
+                    sides.append((nodes.to_numpy(), components.to_numpy(), sets))
+                (u, cu, a), (v, cv, b) = sides
+                if cu.min() == cu.max() == cv.min() == cv.max():
+                    continue
+                shared = _shared_sizes(a, b).astype(np.int64)
+                union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - shared
+                row, column = np.nonzero((100 * shared >= settings.threshold * union) & (cu[:, None] != cv))
+                found.append((u[row], v[column]))
+            u, v = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+
+    return store(pairs.select("a", "b").mapInArrow(compare, "u bigint, v bigint"), arrow_rows=64)
+
+
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept.
 
@@ -204,19 +274,7 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     placed = members.select("bucket", "node", "n_shingles").join(found, "node", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "node")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    split = placed.join(split.select("bucket"), "bucket")
-    by_component = split.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = by_component.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"))
-    outside = split.join(main, "bucket").where("component <> main.component")
-    outside = outside.select("bucket", *[F.col(c).alias(f"{c}_o") for c in ("node", "n_shingles", "component")])
-    rest = (
-        split.join(outside, "bucket")
-        .where((F.col("component") != F.col("component_o")) & near_size("n_shingles", "n_shingles_o"))
-        .select(F.least("node", "node_o").alias("u"), F.greatest("node", "node_o").alias("v"))
-        .distinct()
-        .join(first, ["u", "v"], "left_anti")
-    )
-    more = _confirmed(store(_alike(rest, sets, settings)), docs, settings)
+    more = _links_between(store(placed.join(split.select("bucket"), "bucket")), docs, settings)
     placed = store(profiles.select("doc_id", *identity).join(classes, identity, "left"))
     texts = placed.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("v"), F.max("node").alias("u"))
     several = texts.where("u > v").select("doc_id", "v")

@@ -17,18 +17,28 @@ from reservekit.sources.book import materialize
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Queries that run inside remove their shuffle files at their end; the session's setting is restored."""
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
+def shuffles_removed(spark: SparkSession, arrow_rows: int | None = None) -> Iterator[None]:
+    """Queries that run inside remove their shuffle files at their end.
+
+    ``arrow_rows`` bounds the rows that reach Python at once, where rows are
+    large. The session's own settings are restored.
+    """
+    settings = {CLEANUP: "true"} | ({} if arrow_rows is None else {ARROW_ROWS: str(arrow_rows)})
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, arrow_rows: int | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back from there."""
-    with shuffles_removed(df.sparkSession):
+    with shuffles_removed(df.sparkSession, arrow_rows):
         return materialize(df)
