@@ -51,12 +51,12 @@ def random_stretches(text: bytes, limit: float) -> list[tuple[int, int]]:
     """Stretches covered by windows whose entropy reaches ``limit``."""
     counts, total, found = Counter(), 0.0, []
     for at, new in enumerate(text):
-        total += _BITS[counts[new] + 1] - _BITS[counts[new]]
-        counts[new] += 1
         if at >= WINDOW:
             old = text[at - WINDOW]
             total += _BITS[counts[old] - 1] - _BITS[counts[old]]
             counts[old] -= 1
+        total += _BITS[counts[new] + 1] - _BITS[counts[new]]
+        counts[new] += 1
         if at >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= limit:
             start = at - WINDOW + 1
             if found and start <= found[-1][1]:

@@ -20,7 +20,8 @@ from reservekit.llm.storing import store
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts into which each source's documents are dealt to number their words.
 PARTS = 4096
-SLOTS_PER_TASK_ROW = 4096
+SLOTS_PER_ROW = 4096
+SLOTS_PER_TASK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -145,11 +146,11 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     counts = targets.where("source_size > 0").select("source_no", blocks.alias("blocks"), wanted.alias("wanted"))
     total = counts.agg(F.sum("wanted")).first()[0] or 0
     shards = max(1, -(-total // settings.shard_blocks))
-    step = SLOTS_PER_TASK_ROW
+    step = SLOTS_PER_ROW
     slots = (
         counts.where("wanted > 0")
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("wanted") - 1, F.lit(step).cast("long"))).alias("at"))
-        .repartition("source_no", "at")
+        .repartition(max(1, total // SLOTS_PER_TASK + 1), "source_no", "at")
         .select("*", F.explode(F.sequence("at", F.least(F.col("at") + step, F.col("wanted")) - 1)).alias("slot"))
     )
     seed = F.lit(settings.seed)
