@@ -125,7 +125,7 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str, exact
     before, and then
     points the catalog views ``silver.<table>`` at it, so a rerun replaces
     what readers of the views see, one table at a time. The policy history is built from the
-    silver policies and endorsements. Returns the row counts per table.
+    deduplicated policies and endorsements, quarantined ones included. Returns the row counts per table.
     """
     silver_root = silver_root.rstrip("/") if exact_folder else silver_run_folder(silver_root)
     raw = {name: read_table(spark, raw_root, name) for name in SILVER_PARTITIONS}
@@ -171,9 +171,8 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str, exact
     for r in rejects[1:]:
         reject_df = reject_df.unionByName(r)
     reject_df.write.mode("errorifexists").parquet(f"{silver_root}/quarantine")
-    silver_policies = spark.read.parquet(f"{silver_root}/policies")
-    silver_updates = spark.read.parquet(f"{silver_root}/policy_updates")
-    sv.policy_history(silver_policies, silver_updates).write.mode("errorifexists").parquet(
+    current, updates = (held[list(deduped).index(name)].drop("_reasons") for name in ("policies", "policy_updates"))
+    sv.policy_history(current, updates).write.mode("errorifexists").parquet(
         f"{silver_root}/policy_history"
     )
     sinks.ensure_namespace(spark, "silver", f"{silver_root}/_catalog/silver.db")
@@ -203,7 +202,7 @@ def read_dataset_job(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_types_job(spark: SparkSession, root: str) -> DataFrame:
     """The ledger with every column at its landing type."""
-    return normalize_types(read_table(spark, root, "claim_transactions"))
+    return normalize_types(open_dataset(spark, table_path(spark, root, "claim_transactions")))
 
 
 def add_lineage_job(spark: SparkSession, root: str) -> DataFrame:
@@ -237,13 +236,9 @@ def source_freshness_job(
 
 def write_book_job(spark: SparkSession, root: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write policies, premiums, claims, ledger and truth in the standard layout."""
-    tables = {
-        "policies": read_table(spark, root, "policies"),
-        "premiums": earned_premium_monthly_job(spark, root),
-        "claims": read_table(spark, root, "claims"),
-        "claim_transactions": read_table(spark, root, "claim_transactions"),
-        "claims_truth": read_table(spark, root, "claims_truth"),
-    }
+    stored = ["policies", "claims", "claim_transactions", "claims_truth"]
+    tables = {name: open_dataset(spark, table_path(spark, root, name)) for name in stored}
+    tables["premiums"] = earned_premium_monthly_job(spark, root)
     return sinks.write_book(spark, tables, target or work_dir(spark, "book"), overwrite)
 
 
@@ -395,7 +390,8 @@ def daily_reserving_run(
 ) -> DataFrame:
     """Raw to silver, load, build marts, quality gate; retrying steps and resuming after a stop.
 
-    The marts and the gate read the silver tables written by the first step.
+    The marts read the loaded tables, which hold the whole ledger, so no
+    quarantined amount is missing from the reserves; the gate reads the silver tables.
 
     Each step writes a marker under ``run_root/_steps`` when it completes,
     holding the folder it produced; calling again with the same ``run_root``
@@ -421,7 +417,7 @@ def daily_reserving_run(
 
     def build_marts() -> str:
         folder = f"{run_root}/marts"
-        build_reserving_marts(spark, outputs["raw_to_silver"], folder, fail_on_checks=False).count()
+        build_reserving_marts(spark, outputs["load"], folder, fail_on_checks=False).count()
         return folder
 
     def quality_gate() -> str:
@@ -466,7 +462,7 @@ def daily_reserving_run(
             ).json(marker)
             log.append((name, "succeeded", attempt, seconds, None))
         else:
-            log.append((name, "failed", attempt, seconds, error[:500]))
+            log.append((name, "failed", attempt, seconds, error))
             stopped = True
             if raise_on_failure:
                 raise RuntimeError(f"daily run stopped at {name}: {error}")

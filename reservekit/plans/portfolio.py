@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservekit.functions import ratio
-
+from reservekit.functions.columns import money
 from reservekit.operators import exposure as ex
 from reservekit.operators import metrics as mt
-from reservekit.operators.staging import current_policies, distinct_claims, distinct_transactions, stage_truth
+from reservekit.operators.staging import (
+    current_policies,
+    distinct_claims,
+    distinct_transactions,
+    stage_premiums,
+    stage_truth,
+)
 from reservekit.plans.reserving import book_cells, staged_ledger, triangle_of
-from reservekit.sources.book import read_table
+from reservekit.sources.book import materialize, read_table
 
 WINDOW_END = ex.DEFAULT_WINDOW_END
 
@@ -66,6 +72,60 @@ def loss_ratio_job(spark: SparkSession, root: str) -> DataFrame:
     return mt.loss_ratio(truth, monthly_premium(spark, root))
 
 
+def incurred_loss_ratio_job(spark: SparkSession, root: str) -> DataFrame:
+    """Incurred losses to date over earned premium, per line and accident year, plus all lines.
+
+    The ratio of a live book, whose true ultimates are not known yet.
+    """
+    columns = ["transaction_id", "line_of_business", "accident_year", "paid_amount", "case_reserve_change"]
+    ledger = distinct_transactions(read_table(spark, root, "claim_transactions").select(*columns))
+    incurred = money("paid_amount") + money("case_reserve_change")
+    premium = monthly_premium(spark, root).withColumn("accident_year", F.col("earned_year").cast("int"))
+    ledger = ledger.withColumns({"accident_year": F.col("accident_year").cast("int"), "incurred": incurred})
+    by = ("is_total", "line_of_business", "accident_year")
+
+    def per_line_and_total(rows: DataFrame, value: str, name: str) -> DataFrame:
+        lines = rows.groupBy("line_of_business", "accident_year").agg(F.sum(value).cast("decimal(18,2)").alias(name))
+        total = lines.groupBy("accident_year").agg(F.sum(name).cast("decimal(18,2)").alias(name))
+        total = total.withColumns({"line_of_business": F.lit("All lines"), "is_total": F.lit(True)})
+        return lines.withColumn("is_total", F.lit(False)).unionByName(total)
+
+    losses = per_line_and_total(ledger, "incurred", "incurred_to_date")
+    earned = per_line_and_total(premium, "earned_premium", "earned_premium")
+    return mt.outer_by(losses, earned, by).select(
+        "line_of_business",
+        "accident_year",
+        "incurred_to_date",
+        "earned_premium",
+        ratio("incurred_to_date", "earned_premium").alias("loss_ratio"),
+    )
+
+
+def premium_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Earned premium, policies and exposure per state and month: the base of state-level ratios."""
+    return monthly_premium(spark, root).groupBy("state", "earned_period").agg(
+        F.count_distinct("policy_id").alias("policies"),
+        (F.sum("earned_days") / 365).alias("exposure_years"),
+        F.sum("earned_premium").cast("decimal(18,2)").alias("earned_premium"),
+    )
+
+
+def stage_premiums_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored monthly premium rows of the book, typed for the warehouse."""
+    stored = materialize(earned_premium_monthly_job(spark, root).withColumn("created_at", F.current_timestamp()))
+    return stage_premiums(stored).select(
+        "premium_id",
+        "policy_id",
+        "line_of_business",
+        "state",
+        "earned_period",
+        "earned_year",
+        "earned_days",
+        "earned_premium",
+        "created_at",
+    )
+
+
 def claim_frequency_job(spark: SparkSession, root: str) -> DataFrame:
     """Claims per exposure year, per line."""
     truth = read_table(spark, root, "claims_truth")
@@ -107,12 +167,8 @@ def claim_frequency_by_state_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _lags(spark: SparkSession, root: str) -> DataFrame:
     claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", "report_date", "line_of_business"))
-    ledger = distinct_transactions(
-        read_table(spark, root, "claim_transactions").select(
-            "transaction_id", "claim_id", "transaction_type", "transaction_date"
-        )
-    )
-    return mt.settlement_lags(claims, ledger)
+    ledger = read_table(spark, root, "claim_transactions").select("claim_id", "transaction_type", "transaction_date")
+    return mt.settlement_lags(claims, ledger)  # copies of an event cannot change the first close
 
 
 def settlement_lag_job(spark: SparkSession, root: str) -> DataFrame:

@@ -93,4 +93,4 @@ def materialize_small(df: DataFrame) -> DataFrame:
     is satisfied without a shuffle, so the small end of a job runs in a
     handful of tasks instead of dozens of tiny stages.
     """
-    return materialize(df.coalesce(1))
+    return materialize(df.repartition(1))  # the merge of partial sums above stays parallel
