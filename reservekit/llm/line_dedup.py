@@ -7,8 +7,8 @@ each line emits the hashed keys of its deletion neighbourhood (itself without on
 word, for each word), and lines with equal keys are joined and compared.
 
 A single edit leaves the first four or the last four words of a line as they are, so
-only lines that share either with another distinct line need a neighbourhood. Only
-DataFrame operations are used.
+only lines that share either with another distinct line, and then half of their
+words, need a neighbourhood. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -56,9 +56,27 @@ def _marked(keys: DataFrame, column: str) -> DataFrame:
     return keys.groupBy(F.shiftright(low, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
 
 
+def _sharing_a_half(split: DataFrame) -> DataFrame:
+    """The lines of ``split`` (line, words) that share a half with another line.
+
+    An edit leaves the first or the last half of the shorter line's words as
+    they are. Every line gives the halves for its own length and for one word less.
+    """
+    words, count = F.col("words"), F.size("words")
+    halves = []
+    for less in (0, 1):
+        half = F.floor((count - less) / 2).cast("int")
+        halves.append(F.xxhash64(F.slice(words, F.lit(1), half), count - less, F.lit(0)))
+        halves.append(F.xxhash64(F.slice(words, count - half + 1, half), count - less, F.lit(1)))
+    ends = store(split.select(F.xxhash64("line").alias("id"), F.explode(F.array(*halves)).alias("half")))
+    shared = ends.groupBy("half").count().where("count > 1")
+    found = ends.join(shared, "half", "left_semi").select("id").distinct()
+    return split.join(found, F.xxhash64("line") == found["id"], "left_semi")
+
+
 def _near_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``lines`` (line, position; distinct lines) within one word of an earlier one."""
-    split = lines.select("line", "position", F.split("line", " ").alias("words"))
+    split = _sharing_a_half(lines.select("line", "position", F.split("line", " ").alias("words")))
     placed = F.transform("words", lambda w, i: F.xxhash64(w, i))
     loose = F.transform("words", lambda w: F.xxhash64(w))
     zero = F.lit(0).cast("long")
