@@ -39,7 +39,7 @@ from reservekit.plans.ledger import keyed_lifecycle_ledger
 from reservekit.plans.portfolio import earned_premium_monthly_job
 from reservekit.sources import sinks
 from reservekit.plans.reserving import CELL_COLUMNS, staged_ledger
-from reservekit.sources.book import materialize, materialize_small, read_table, table_path, work_dir
+from reservekit.sources.book import materialize, materialize_small, read_table, table_path, work_dir, write_result
 from reservekit.sources.landing import add_lineage, describe_dataset, normalize_types, open_dataset
 
 SILVER_PARTITIONS = {
@@ -91,18 +91,14 @@ def quarantine_raw_rows_job(spark: SparkSession, root: str, reject_path: str | N
         for name, rules in sv.quarantine_rules().items()
     ]
     rejects = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    path = reject_path or work_dir(spark, "quarantine")
-    rejects.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_result(rejects, "quarantine", reject_path)
 
 
 def policy_history_scd2_job(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """Type 2 history of policy attributes, written as a table."""
     current = current_policies(read_table(spark, root, "policies"))
     history = sv.policy_history(current, read_table(spark, root, "policy_updates"))
-    path = history_path or work_dir(spark, "policy-history")
-    history.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_result(history, "policy-history", history_path)
 
 
 # Raw to silver ---------------------------------------------------------------
@@ -356,7 +352,7 @@ def build_reserving_marts(
         for name in written:
             sinks.publish_view(spark, "marts", name, f"{target}/build/{name}")
     elif fail_on_checks:
-        raise quality.ChecksFailed(failed)
+        raise quality.ChecksFailed(failed, f"{target}/checks")
     return spark.read.parquet(f"{target}/build/fct_chain_ladder_reserve")
 
 
@@ -421,7 +417,7 @@ def daily_reserving_run(
         return folder
 
     def quality_gate() -> str:
-        quality.quality_gate(spark, outputs["raw_to_silver"])
+        quality.quality_gate(spark, outputs["raw_to_silver"], f"{run_root}/checks/{uuid.uuid4().hex}")
         return outputs["raw_to_silver"]
 
     steps: list[tuple[str, Callable[[], str]]] = [

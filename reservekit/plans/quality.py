@@ -15,7 +15,7 @@ from reservekit.operators import triangles as tri
 from reservekit.operators.staging import distinct_claims, stage_truth
 from reservekit.plans.portfolio import WINDOW_END, policy_windows
 from reservekit.plans.reserving import staged_ledger
-from reservekit.sources.book import materialize, materialize_small, read_table, work_dir
+from reservekit.sources.book import materialize_small, read_table, work_dir, write_result
 
 VALUATION = date(2025, 12, 31)
 RAW_TABLES = ["policies", "claims", "claim_transactions", "claims_truth", "policy_updates"]
@@ -178,12 +178,13 @@ check_status_matches_ledger_job = _job(
 
 
 class ChecksFailed(RuntimeError):
-    """Raised by the gate when any check returned rows; carries the counts."""
+    """Raised by the gate when any check returned rows; carries the counts and where they are recorded."""
 
-    def __init__(self, counts: list[tuple[str, int]]):
+    def __init__(self, counts: list[tuple[str, int]], path: str):
         failed = [f"{name} ({n})" for name, n in counts if n]
-        super().__init__("data checks failed: " + ", ".join(failed))
+        super().__init__(f"data checks failed: {', '.join(failed)}; counts recorded in {path}")
         self.counts = counts
+        self.path = path
 
 
 def run_all_checks_job(spark: SparkSession, root: str) -> DataFrame:
@@ -192,14 +193,15 @@ def run_all_checks_job(spark: SparkSession, root: str) -> DataFrame:
     return ck.failure_counts({name: check(inputs) for name, check in STANDARD_CHECKS.items()})
 
 
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Run every standard check, materialize the counts, and raise if any failed.
+def quality_gate(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Run every standard check, record the counts in ``path``, and raise if any failed.
 
     The counts are written before the gate decides, so a failing run still
     records them; the caller's later steps do not run after a raise.
     """
-    counts = materialize(run_all_checks_job(spark, root))
+    path = path or work_dir(spark, "checks")
+    counts = write_result(run_all_checks_job(spark, root), "checks", path)
     rows = [(r["check_name"], int(r["failures"])) for r in counts.collect()]
     if any(n for _, n in rows):
-        raise ChecksFailed(rows)
+        raise ChecksFailed(rows, path)
     return counts

@@ -22,8 +22,7 @@ from reservekit.operators.staging import (
     stage_transactions,
     stage_truth,
 )
-
-from reservekit.sources.book import materialize_small, read_table
+from reservekit.sources.book import materialize_small, read_table, write_result
 
 LOB = tri.LOB
 
@@ -107,9 +106,9 @@ def claim_development_job(spark: SparkSession, root: str) -> DataFrame:
     return tri.claim_development(tri.triangle_spine(dev, tri.valuation_bounds(cells)), dev)
 
 
-def loss_triangle_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative paid and incurred triangles by line and all lines."""
-    return tri.build_triangle(book_cells(spark, root))
+def loss_triangle_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Cumulative paid and incurred triangles by line and all lines, written as a table."""
+    return write_result(tri.build_triangle(book_cells(spark, root)), "loss-triangle", path)
 
 
 def latest_diagonal_job(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +126,14 @@ def tail_factors_job(spark: SparkSession, root: str) -> DataFrame:
     return cl.tail_factors(tri.build_triangle(book_cells(spark, root)))
 
 
-def ata_factors_job(spark: SparkSession, root: str) -> DataFrame:
-    """Development factors with tails and CDFs to ultimate (strict)."""
-    return cl.ata_factors(tri.build_triangle(book_cells(spark, root)))
+def ata_factors_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Development factors with tails and CDFs to ultimate (strict), written as a table."""
+    return write_result(cl.ata_factors(tri.build_triangle(book_cells(spark, root))), "factors", path)
 
 
-def chain_ladder_reserve_job(spark: SparkSession, root: str) -> DataFrame:
-    """Chain ladder ultimate, case reserve, IBNR and unpaid per line, method and year."""
-    return triangle_of(book_cells(spark, root))[2]
+def chain_ladder_reserve_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Chain ladder ultimate, case reserve, IBNR and unpaid per line, method and year, written as a table."""
+    return write_result(triangle_of(book_cells(spark, root))[2], "reserves", path)
 
 
 def true_ultimates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -142,10 +141,10 @@ def true_ultimates_job(spark: SparkSession, root: str) -> DataFrame:
     return bt.true_ultimates(stage_truth(read_table(spark, root, "claims_truth")))
 
 
-def reserve_backtest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Chain ladder estimates graded against the true ultimates."""
-    reserves = chain_ladder_reserve_job(spark, root)
-    return bt.reserve_backtest(reserves, true_ultimates_job(spark, root))
+def reserve_backtest_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Chain ladder estimates graded against the true ultimates, written as a table."""
+    reserves = triangle_of(book_cells(spark, root))[2]
+    return write_result(bt.reserve_backtest(reserves, true_ultimates_job(spark, root)), "backtest", path)
 
 
 def backtest_summary_job(spark: SparkSession, root: str) -> DataFrame:

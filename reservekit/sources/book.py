@@ -4,26 +4,58 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reservekit.schemas import RAW_SCHEMAS
 
 
-def _candidates(root: str, name: str) -> list[str]:
-    root = root.rstrip("/")
-    return [f"{root}/{name}.parquet", f"{root}/{name}"]
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there, not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def version_log(root: str) -> str:
+    """Where a book folder lists its replacements, one row (number, folder) each."""
+    return f"{root.rstrip('/')}/_versions/log"
+
+
+def current_version(spark: SparkSession, root: str) -> tuple[int, str]:
+    """Number and folder of the newest version of the book under ``root``.
+
+    A book that was never replaced is version 0 and lies in ``root`` itself.
+    """
+    try:
+        log = spark.read.schema("number int, folder string").json(version_log(root))
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return 0, root.rstrip("/")
+    newest = log.agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
+    return newest["number"], f"{root.rstrip('/')}/{newest['folder']}"
+
+
+def _candidates(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    yield f"{root.rstrip('/')}/{name}.parquet"
+    yield f"{current_version(spark, root)[1]}/{name}"
+    yield f"{root.rstrip('/')}/{name}"
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` or a ``name`` folder."""
-    for candidate in _candidates(root, name):
+    """Location of table ``name`` under ``root``: ``name.parquet`` or a ``name`` folder.
+
+    Of a book that was replaced, it is the folder of the newest version.
+    """
+    for candidate in _candidates(spark, root, name):
         try:
             spark.read.format("parquet").load(candidate)
             return candidate
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
     raise FileNotFoundError(f"table {name!r} not found under {root}: no {name}.parquet file or {name} folder")
 
 
@@ -34,11 +66,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    for candidate in _candidates(root, name):
+    for candidate in _candidates(spark, root, name):
         try:
             return reader.parquet(candidate)
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
     raise FileNotFoundError(f"table {name!r} not found under {root}: no {name}.parquet file or {name} folder")
 
 
@@ -70,6 +103,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def write_result(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """Write a job's table to ``path``, which must not exist yet, and read it back.
+
+    Without ``path`` it goes to a fresh folder of that purpose under the shared
+    checkpoint folder.
+    """
+    path = path or work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write an intermediate result as Parquet under the shared checkpoint folder and read it back.
 

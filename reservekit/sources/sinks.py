@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from reservekit.schemas import BOOK_PARTITIONS
+from reservekit.sources.book import current_version, is_missing, version_log
 from reservekit.sources.landing import add_lineage, normalize_types, open_dataset
 
 CALENDAR_COLUMNS = (
@@ -36,7 +37,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
 
 
@@ -80,31 +83,40 @@ def write_book(
     tables: dict[str, DataFrame],
     root: str,
     overwrite: bool = False,
-    namespace: str = "book",
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Write the book tables in the standard layout, publish them, and read back their counts.
+    """Write the book tables in the standard layout and read back their counts.
 
     Premiums are partitioned by ``earned_year``, claims and truth by
     ``accident_year``, the ledger by ``transaction_year``, policies not at
     all. If any target exists and ``overwrite`` is false nothing is written
     and ``FileExistsError`` is raised. Nothing already stored is deleted: a
     first write goes to ``root/<table>``; a replacement (``overwrite``) goes
-    to a new version folder ``root/_versions/<id>/<table>``. Either way the
-    catalog views ``<namespace>.<table>`` are pointed at what was just
-    written, so readers of the views see the replacement as one change per
-    table.
+    to a folder of its own under ``root/_versions`` and is entered in the
+    version log once it is complete, from when on
+    :func:`reservekit.sources.book.read_table` reads it, all tables at once.
+
+    With ``namespace``, the catalog views ``<namespace>.<table>`` are pointed at
+    what was written; views that exist already count as an existing book.
     """
     root = root.rstrip("/")
     existing = [name for name in tables if _exists(spark, f"{root}/{name}")]
-    if existing and not overwrite:
-        raise FileExistsError(f"book tables already exist under {root}: {', '.join(existing)}")
-    base = f"{root}/_versions/{uuid.uuid4().hex}" if existing else root
+    published = [name for name in tables if namespace and spark.catalog.tableExists(f"{_quote(namespace)}.{_quote(name)}")]
+    if (existing or published) and not overwrite:
+        raise FileExistsError(f"book tables already exist under {root}: {', '.join(existing or published)}")
+    folder = f"_versions/{uuid.uuid4().hex}"
+    base = f"{root}/{folder}" if existing else root
     for name, df in tables.items():
         write_table(df, f"{base}/{name}", BOOK_PARTITIONS.get(name))
-    ensure_namespace(spark, namespace, f"{root}/_catalog/{namespace}.db")
+    if existing:
+        entry = [(current_version(spark, root)[0] + 1, folder)]
+        spark.createDataFrame(entry, "number int, folder string").coalesce(1).write.mode("append").json(version_log(root))
+    if namespace:
+        ensure_namespace(spark, namespace, f"{root}/_catalog/{namespace}.db")
     counts = []
     for name in tables:
-        publish_view(spark, namespace, name, f"{base}/{name}")
+        if namespace:
+            publish_view(spark, namespace, name, f"{base}/{name}")
         counts.append(
             spark.read.parquet(f"{base}/{name}")
             .agg(F.count(F.lit(1)).alias("row_count"))
