@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reservekit.functions import MONEY
 from reservekit.operators import backtest as bt
 from reservekit.operators import chain_ladder as cl
+from reservekit.operators import emergence as em
 from reservekit.operators import triangles as tri
 from reservekit.operators.staging import (
     distinct_claims,
@@ -22,6 +23,7 @@ from reservekit.operators.staging import (
     stage_transactions,
     stage_truth,
 )
+from reservekit.schemas import ALL_LINES
 from reservekit.sources.book import materialize_small, read_table, write_result
 
 LOB = tri.LOB
@@ -227,15 +229,17 @@ def year_end_cells(cells: DataFrame, year_ends: list[int]) -> DataFrame:
     )
 
 
-def reserves_by_year_end(cells: DataFrame, year_ends: list[int]) -> DataFrame:
+def reserves_by_year_end(
+    cells: DataFrame, year_ends: list[int], segment: str = LOB, total_label: str = ALL_LINES, strict: bool = True
+) -> DataFrame:
     """Chain ladder reserves of every year-end valuation in one plan, keyed by ``valuation_end_year``.
 
     Each valuation takes its own valuation year and bounds from its own rows.
     """
     keys = ["valuation_end_year"]
-    triangle = materialize_small(tri.build_triangle(year_end_cells(cells, year_ends), keys=keys))
-    factors = cl.ata_factors(triangle, keys=keys)
-    return cl.chain_ladder_reserve(triangle, factors, keys=keys)
+    triangle = materialize_small(tri.build_triangle(year_end_cells(cells, year_ends), segment, total_label, keys=keys))
+    factors = cl.ata_factors(triangle, strict=strict, segment=segment, keys=keys)
+    return cl.chain_ladder_reserve(triangle, factors, segment, keys)
 
 
 def state_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -305,9 +309,21 @@ def reserve_by_valuation_history_job(
     All valuations are built in one plan from the same small cell aggregate,
     so the ledger is read once however many years are shown.
     """
-    reserves = reserves_by_year_end(book_cells(spark, root), list(range(first_year, last_year + 1)))
+    return _totals_by_valuation(reserves_by_year_end(book_cells(spark, root), list(range(first_year, last_year + 1))))
+
+
+def reserve_by_segment_history_job(
+    spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2025
+) -> DataFrame:
+    """Chain ladder totals per claim state at every year-end: which states the movements come from."""
+    years = list(range(first_year, last_year + 1))
+    reserves = reserves_by_year_end(state_cells(spark, root), years, "segment", "All states", strict=False)
+    return _totals_by_valuation(reserves, "segment")
+
+
+def _totals_by_valuation(reserves: DataFrame, segment: str = LOB) -> DataFrame:
     return (
-        reserves.groupBy("valuation_end_year", LOB, "method")
+        reserves.groupBy("valuation_end_year", segment, "method")
         .agg(
             F.count(F.lit(1)).alias("accident_years"),
             F.sum("ultimate_loss").cast(MONEY).alias("total_ultimate"),
@@ -316,7 +332,7 @@ def reserve_by_valuation_history_job(
         )
         .select(
             F.make_date(F.col("valuation_end_year"), F.lit(12), F.lit(31)).alias("valuation_date"),
-            LOB,
+            segment,
             "method",
             "accident_years",
             "total_ultimate",
@@ -324,3 +340,22 @@ def reserve_by_valuation_history_job(
             "total_unpaid",
         )
     )
+
+
+def actual_vs_expected_emergence_job(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Losses that emerged in ``year`` against what the factors of the year-end before implied."""
+    return em.actual_vs_expected(book_cells(spark, root), year)
+
+
+def case_reserve_adequacy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Case reserves of settled claims against what they still cost, by line and age."""
+    columns = ["transaction_id", "claim_id", "transaction_date", "transaction_type", "paid_amount", "case_reserve_change"]
+    claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", LOB, "accident_year"))
+    return em.case_reserve_adequacy(staged_ledger(spark, root, columns=columns), claims)
+
+
+def reconcile_ledger_to_reserves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and money of the ledger at each stage from delivery to the triangle."""
+    columns = [*CELL_COLUMNS, "transaction_type"]
+    delivered = stage_transactions(read_table(spark, root, "claim_transactions").select(*columns))
+    return em.ledger_reconciliation(delivered, staged_ledger(spark, root, columns=columns))
