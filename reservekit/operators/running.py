@@ -33,6 +33,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
+def _at_finest_level(rows: DataFrame, prefixes: DataFrame, group: list[str]) -> DataFrame:
+    """Join ``prefixes`` to the rows of their finest group.
+
+    The group is one struct, which is never null and whose null fields equal
+    each other. The window that follows groups by it too, so the rows are
+    shuffled once for both.
+    """
+    return rows.withColumn("_lvl_all", F.struct(*group)).join(prefixes, "_lvl_all", "left")
+
+
 def running_sums(
     df: DataFrame,
     key: str,
@@ -73,21 +83,20 @@ def running_sums(
         )
         prefix_table = level if prefix_table is None else _null_safe_join(level, prefix_table, group[:-1])
     total = prefix_table.select(
-        key,
-        *names,
+        F.struct(key, *names).alias("_lvl_all"),
         *[
             reduce(lambda a, b: a + b, [F.col(f"_p{i}_{v}") for i in range(len(names))]).alias(f"_p_{v}")
             for v in values
         ],
     )
-    out = _null_safe_join(base, total, [key, *names])
+    out = _at_finest_level(base, total, [key, *names])
     within = (
-        Window.partitionBy(key, *names)
+        Window.partitionBy("_lvl_all")
         .orderBy(fine)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = out.withColumns({f"{v}{suffix}": F.col(f"_p_{v}") + F.sum(v).over(within) for v in values})
-    return out.drop(*names, *[f"_p_{v}" for v in values])
+    return out.drop("_lvl_all", *names, *[f"_p_{v}" for v in values])
 
 
 def ledger_running_sums(ledger: DataFrame, values: list[str], bucket_bits: int = 12) -> DataFrame:
@@ -138,8 +147,8 @@ def running_extreme(
         level = table.select(*group, pick("_v").over(w).alias(f"_e{i}"))
         prefix_table = level if prefix_table is None else _null_safe_join(level, prefix_table, group[:-1])
     parts = [F.col(f"_e{i}") for i in range(len(names))]
-    total = prefix_table.select(key, *names, (combine(*parts) if len(parts) > 1 else parts[0]).alias("_e"))
-    out = _null_safe_join(base, total, [key, *names])
-    within = Window.partitionBy(key, *names).orderBy(fine).rowsBetween(*frame)
+    total = prefix_table.select(F.struct(key, *names).alias("_lvl_all"), (combine(*parts) if len(parts) > 1 else parts[0]).alias("_e"))
+    out = _at_finest_level(base, total, [key, *names])
+    within = Window.partitionBy("_lvl_all").orderBy(fine).rowsBetween(*frame)
     local = pick("_val").over(within)
-    return out.withColumn(name, combine(local, F.col("_e"))).drop(*names, "_val", "_e")
+    return out.withColumn(name, combine(local, F.col("_e"))).drop("_lvl_all", *names, "_val", "_e")

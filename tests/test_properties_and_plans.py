@@ -104,7 +104,26 @@ def test_claim_windows_are_bounded_by_day_and_id_bucket(spark, book):
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows
     # Every window partitions by the claim plus at least one finer level.
-    assert all("_lvl0" in line for line in windows)
+    assert all("_lvl0" in line or "_lvl_all" in line for line in windows)
+
+
+def test_balances_shuffle_the_ledger_once_after_its_copies_are_gone(spark, book):
+    # Joins large tables by shuffling both sides, as a ledger beyond the broadcast limit would be.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(ledger.claim_balances_job(spark, book))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = text.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert not any("Exchange" in line for line in lines[:join])
+
+
+def test_claim_ledger_reads_the_schedules_once(spark, book):
+    text = _plan(ledger.build_claim_ledger_job(spark, book))
+    assert "payment_schedules" not in text  # their shares are stored
+    assert text.count("FileScan") <= 2
 
 
 def test_staged_instants_do_not_depend_on_the_session_zone(spark, small_book):
