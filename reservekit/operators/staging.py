@@ -10,37 +10,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reservekit.functions import money, to_utc
+
+def _money(expression: str) -> str:
+    return f"CAST({expression} AS DECIMAL(18,2))"
+
+
+#: As :func:`reservekit.functions.to_utc`.
+_CREATED = "timestampadd(MICROSECOND, unix_micros(created_at), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+
+#: The staged columns of each raw table as SQL, shared by the operators and by views over stored tables.
+STAGED: dict[str, dict[str, str]] = {
+    "policies": {
+        "policy_id": "CAST(policy_id AS BIGINT)",
+        "policy_holder_id": "CAST(policy_holder_id AS BIGINT)",
+        "effective_date": "CAST(effective_date AS DATE)",
+        "line_of_business": "CAST(line_of_business AS STRING)",
+        "state": "CAST(state AS STRING)",
+        "annual_premium": _money("annual_premium"),
+        "years_to_lapse": "CAST(years_to_lapse AS INT)",
+        "created_at": _CREATED,
+    },
+    "claims": {
+        "claim_id": "CAST(claim_id AS BIGINT)",
+        "policy_id": "CAST(policy_id AS BIGINT)",
+        "accident_date": "CAST(accident_date AS DATE)",
+        "report_date": "CAST(report_date AS DATE)",
+        "accident_year": "CAST(accident_year AS INT)",
+        "line_of_business": "CAST(line_of_business AS STRING)",
+        "state": "CAST(state AS STRING)",
+        "claim_status": "CAST(status AS STRING)",
+        "closed_date": "CAST(closed_date AS DATE)",
+        "created_at": _CREATED,
+    },
+    "claim_transactions": {
+        "transaction_id": "CAST(transaction_id AS BIGINT)",
+        "claim_id": "CAST(claim_id AS BIGINT)",
+        "transaction_date": "CAST(transaction_date AS DATE)",
+        "transaction_year": "CAST(transaction_year AS INT)",
+        "transaction_type": "CAST(transaction_type AS STRING)",
+        "paid_amount": _money("paid_amount"),
+        "case_reserve_change": _money("case_reserve_change"),
+        "incurred_change": _money(f"{_money('paid_amount')} + {_money('case_reserve_change')}"),
+        "accident_year": "CAST(accident_year AS INT)",
+        "line_of_business": "CAST(line_of_business AS STRING)",
+        "created_at": _CREATED,
+    },
+    "premiums": {
+        "premium_id": "CAST(premium_id AS BIGINT)",
+        "policy_id": "CAST(policy_id AS BIGINT)",
+        "earned_period": "CAST(earned_period AS DATE)",
+        "earned_year": "CAST(earned_year AS INT)",
+        "earned_days": "CAST(earned_days AS INT)",
+        "earned_premium": _money("earned_premium"),
+        "line_of_business": "CAST(line_of_business AS STRING)",
+        "state": "CAST(state AS STRING)",
+        "created_at": _CREATED,
+    },
+    "claims_truth": {
+        "claim_id": "CAST(claim_id AS BIGINT)",
+        "policy_id": "CAST(policy_id AS BIGINT)",
+        "accident_date": "CAST(accident_date AS DATE)",
+        "report_date": "CAST(report_date AS DATE)",
+        "accident_year": "CAST(accident_year AS INT)",
+        "line_of_business": "CAST(line_of_business AS STRING)",
+        "is_reported": "CAST(is_reported AS BOOLEAN)",
+        "ultimate_loss": _money("ultimate_loss"),
+        "created_at": _CREATED,
+    },
+}
+
+
+def staged_columns(table: str, present: list[str]) -> list[str]:
+    """``expression AS name`` of the staged columns of ``table`` that the columns ``present`` allow."""
+    needs = {"incurred_change": {"paid_amount", "case_reserve_change"}, "claim_status": {"status"}}
+    return [f"{sql} AS {name}" for name, sql in STAGED[table].items() if needs.get(name, {name}) <= set(present)]
 
 
 def stage_policies(raw: DataFrame) -> DataFrame:
     """Type raw policy rows; ``annual_premium`` becomes exact money."""
-    return raw.select(
-        F.col("policy_id").cast("bigint"),
-        F.col("policy_holder_id").cast("bigint"),
-        F.col("effective_date").cast("date"),
-        F.col("line_of_business").cast("string"),
-        F.col("state").cast("string"),
-        money("annual_premium").alias("annual_premium"),
-        F.col("years_to_lapse").cast("int"),
-        to_utc("created_at").alias("created_at"),
-    )
+    return raw.selectExpr(*staged_columns("policies", raw.columns))
 
 
 def stage_claims(raw: DataFrame) -> DataFrame:
     """Type raw claim headers; ``status`` is kept as stored and renamed ``claim_status``."""
-    return raw.select(
-        F.col("claim_id").cast("bigint"),
-        F.col("policy_id").cast("bigint"),
-        F.col("accident_date").cast("date"),
-        F.col("report_date").cast("date"),
-        F.col("accident_year").cast("int"),
-        F.col("line_of_business").cast("string"),
-        F.col("state").cast("string"),
-        F.col("status").cast("string").alias("claim_status"),
-        F.col("closed_date").cast("date"),
-        to_utc("created_at").alias("created_at"),
-    )
+    return raw.selectExpr(*staged_columns("claims", raw.columns))
 
 
 def stage_transactions(raw: DataFrame) -> DataFrame:
@@ -50,29 +103,7 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     is exact too. Columns the input lacks (a job may prune the ledger before
     staging it) are left out; the rest keep the canonical order.
     """
-    present = set(raw.columns)
-    paid = money("paid_amount")
-    reserve = money("case_reserve_change")
-    exprs = {
-        "transaction_id": F.col("transaction_id").cast("bigint"),
-        "claim_id": F.col("claim_id").cast("bigint"),
-        "transaction_date": F.col("transaction_date").cast("date"),
-        "transaction_year": F.col("transaction_year").cast("int"),
-        "transaction_type": F.col("transaction_type").cast("string"),
-        "paid_amount": paid.alias("paid_amount"),
-        "case_reserve_change": reserve.alias("case_reserve_change"),
-        "incurred_change": money(paid + reserve).alias("incurred_change"),
-        "accident_year": F.col("accident_year").cast("int"),
-        "line_of_business": F.col("line_of_business").cast("string"),
-        "created_at": to_utc("created_at").alias("created_at"),
-    }
-    needs = {"incurred_change": {"paid_amount", "case_reserve_change"}}
-    keep = [
-        expr
-        for name, expr in exprs.items()
-        if needs.get(name, {name}) <= present
-    ]
-    return raw.select(*keep)
+    return raw.selectExpr(*staged_columns("claim_transactions", raw.columns))
 
 
 def stage_premiums(raw: DataFrame) -> DataFrame:
@@ -80,42 +111,20 @@ def stage_premiums(raw: DataFrame) -> DataFrame:
 
     ``created_at`` is converted to zone-less UTC when the rows carry one.
     """
-    cols = [
-        F.col("premium_id").cast("bigint"),
-        F.col("policy_id").cast("bigint"),
-        F.col("earned_period").cast("date"),
-        F.col("earned_year").cast("int"),
-        F.col("earned_days").cast("int"),
-        money("earned_premium").alias("earned_premium"),
-        F.col("line_of_business").cast("string"),
-        F.col("state").cast("string"),
-    ]
-    if "created_at" in raw.columns:
-        cols.append(to_utc("created_at").alias("created_at"))
-    return raw.select(*cols)
+    return raw.selectExpr(*staged_columns("premiums", raw.columns))
 
 
 def stage_truth(raw: DataFrame) -> DataFrame:
     """Type the answer key of true ultimates; ``ultimate_loss`` becomes exact money."""
-    return raw.select(
-        F.col("claim_id").cast("bigint"),
-        F.col("policy_id").cast("bigint"),
-        F.col("accident_date").cast("date"),
-        F.col("report_date").cast("date"),
-        F.col("accident_year").cast("int"),
-        F.col("line_of_business").cast("string"),
-        F.col("is_reported").cast("boolean"),
-        money("ultimate_loss").alias("ultimate_loss"),
-        to_utc("created_at").alias("created_at"),
-    )
+    return raw.selectExpr(*staged_columns("claims_truth", raw.columns))
 
 
 def latest_per_key(raw: DataFrame, key: str, order: str = "created_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    A hash aggregate with ``max_by`` keeps only one candidate per key in each
-    map task before the shuffle, so repeated versions cost no shuffle volume
-    and no sort.
+    ``max_by`` keeps one candidate per key in each map task before the shuffle,
+    so repeated versions cost no shuffle volume. All columns travel with the
+    candidate: select the needed ones first.
     """
     cols = [c for c in raw.columns if c != key]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))

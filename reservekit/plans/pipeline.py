@@ -30,9 +30,9 @@ from reservekit.operators.staging import (
     latest_per_key,
     stage_claims,
     stage_policies,
-    stage_premiums,
     stage_transactions,
     stage_truth,
+    staged_columns,
 )
 from reservekit.plans import quality
 from reservekit.plans.ledger import keyed_lifecycle_ledger
@@ -271,47 +271,69 @@ def _marts(spark: SparkSession, root: str, incurred_tail: float = 1.0):
     reserves = cl.chain_ladder_reserve(triangle, factors)
     truth = bt.true_ultimates(stage_truth(read_table(spark, root, "claims_truth")))
     backtest = bt.reserve_backtest(reserves, truth)
-    return ledger, development, triangle, factors, reserves, backtest
+    return triangle, factors, reserves, backtest
+
+
+RAW_VIEWS = {
+    "stg_policies": "policies",
+    "stg_claims": "claims",
+    "stg_claim_transactions": "claim_transactions",
+    "stg_claims_truth": "claims_truth",
+}
+DEVELOPMENT_COLUMNS = [
+    "line_of_business",
+    "measure",
+    "accident_year",
+    "development_age",
+    "calendar_year",
+    "incremental_amount",
+    "valuation_year",
+]
+
+
+def publish_views(spark: SparkSession, root: str, target: str, triangle_path: str) -> list[str]:
+    """Define the staging views over the raw tables of ``root``, and claim development over a stored triangle.
+
+    The views are SQL over stored files: they copy nothing and show what the
+    files hold. Returns the names of the staging views.
+    """
+    for layer in ("staging", "intermediate"):
+        sinks.ensure_namespace(spark, layer, f"{target}/{layer}.db")
+    for view, table in RAW_VIEWS.items():
+        path = table_path(spark, root, table)
+        sinks.publish_query(spark, "staging", view, staged_columns(table, spark.read.parquet(path).columns), path)
+    sinks.publish_query(spark, "intermediate", "int_claim_development", DEVELOPMENT_COLUMNS, triangle_path)
+    return list(RAW_VIEWS)
 
 
 def publish_models(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Staging and intermediate results as views, marts as stored tables, one namespace per layer.
 
-    Existing objects are replaced. Returns one row per published object.
+    Existing objects are replaced. Monthly premiums are no raw table, so they
+    are stored first and their view reads them. Returns one row per published object.
     """
     target = target.rstrip("/")
-    ledger, development, triangle, factors, reserves, backtest = _marts(spark, root)
-    views = {
-        ("staging", "stg_policies"): stage_policies(read_table(spark, root, "policies")),
-        ("staging", "stg_claims"): stage_claims(read_table(spark, root, "claims")),
-        ("staging", "stg_claim_transactions"): stage_transactions(read_table(spark, root, "claim_transactions")),
-        ("staging", "stg_premiums"): stage_premiums(earned_premium_monthly_job(spark, root)),
-        ("staging", "stg_claims_truth"): stage_truth(read_table(spark, root, "claims_truth")),
-        ("intermediate", "int_claim_development"): development,
-    }
+    triangle, factors, reserves, backtest = _marts(spark, root)
     tables = {
-        ("marts", "fct_loss_triangle"): triangle,
-        ("marts", "fct_ata_factors"): factors,
-        ("marts", "fct_chain_ladder_reserve"): reserves,
-        ("marts", "fct_reserve_backtest"): backtest,
+        "fct_loss_triangle": triangle,
+        "fct_ata_factors": factors,
+        "fct_chain_ladder_reserve": reserves,
+        "fct_reserve_backtest": backtest,
     }
-    rows = []
-    for layer in ("staging", "intermediate", "marts"):
-        sinks.ensure_namespace(spark, layer, f"{target}/{layer}.db")
     version = uuid.uuid4().hex
-    for (layer, name), df in views.items():
-        # A view over a lazy plan would be session-local; the results are
-        # written once and the view reads them, so any session can use it.
-        path = f"{target}/{layer}/{name}/_v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        sinks.publish_view(spark, layer, name, path)
-        rows.append((name, layer, "view"))
-    for (layer, name), df in tables.items():
+    sinks.ensure_namespace(spark, "marts", f"{target}/marts.db")
+    for name, df in tables.items():
         # Replacing an external table drops only its catalog entry; the new
         # data goes to a new folder, so nothing stored before is deleted.
-        path = f"{target}/{layer}/{name}/_v={version}"
-        df.write.mode("overwrite").option("path", path).saveAsTable(f"`{layer}`.`{name}`")
-        rows.append((name, layer, "table"))
+        path = f"{target}/marts/{name}/_v={version}"
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"`marts`.`{name}`")
+    staging = publish_views(spark, root, target, f"{target}/marts/fct_loss_triangle/_v={version}")
+    premiums = earned_premium_monthly_job(spark, root)
+    path = f"{target}/landed/premiums/_v={version}"
+    premiums.write.mode("errorifexists").parquet(path)
+    sinks.publish_query(spark, "staging", "stg_premiums", staged_columns("premiums", premiums.columns), path)
+    rows = [(name, "staging", "view") for name in [*staging, "stg_premiums"]]
+    rows += [("int_claim_development", "intermediate", "view"), *[(name, "marts", "table") for name in tables]]
     return spark.createDataFrame(rows, "object_name string, layer string, kind string")
 
 
@@ -325,7 +347,7 @@ def build_reserving_marts(
 ) -> DataFrame:
     """Build the reserving marts, then run the standard checks as a gate.
 
-    Staging and development stay lazy views; the triangle, factors, reserves
+    Staging and development are views over stored files; the triangle, factors, reserves
     and backtest are written under a new ``target/build-<id>/build`` folder.
     The check counts are always written beside them, to ``checks``. Only when every check passes are
     the marts published in the ``marts`` namespace, so consumers never read
@@ -334,7 +356,7 @@ def build_reserving_marts(
     reserve rows as written.
     """
     target = f"{target.rstrip('/')}/build-{uuid.uuid4().hex}"
-    _, _, triangle, factors, reserves, backtest = _marts(spark, root, incurred_tail)
+    triangle, factors, reserves, backtest = _marts(spark, root, incurred_tail)
     written = {
         "fct_loss_triangle": triangle,
         "fct_ata_factors": factors,
@@ -343,6 +365,7 @@ def build_reserving_marts(
     }
     for name, df in written.items():
         df.write.mode("errorifexists").parquet(f"{target}/build/{name}")
+    publish_views(spark, root, target, f"{target}/build/fct_loss_triangle")
     counts = quality.run_all_checks_job(spark, root)
     counts.write.mode("errorifexists").parquet(f"{target}/checks")
     recorded = spark.read.parquet(f"{target}/checks")

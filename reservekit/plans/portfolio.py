@@ -145,20 +145,23 @@ def lapse_rate_by_state_job(spark: SparkSession, root: str) -> DataFrame:
 def claim_frequency_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Claims per exposure year per policy state.
 
-    Each claim takes the state of its policy's current row (null when the
-    policy is unknown); exposure comes from the same current policies. The
+    Each claim takes the state of its policy's current row; exposure comes from
+    the same current policies. Claims of unknown policies have no exposure: they
+    are counted in a row of their own, with ``is_known_policy`` false. The
     truth table is summed per policy before the join, so a policy with very
     many claims reaches the join as one row.
     """
     windows = policy_windows(spark, root)
     per_policy = read_table(spark, root, "claims_truth").groupBy("policy_id").agg(F.count(F.lit(1)).alias("_claims"))
-    claims = per_policy.join(windows.select("policy_id", "state"), "policy_id", "left")
-    counts = claims.groupBy("state").agg(F.sum("_claims").alias("claims"))
+    known = windows.select("policy_id", "state", F.lit(True).alias("_known"))
+    claims = per_policy.join(known, "policy_id", "left").withColumn("is_known_policy", F.col("_known").isNotNull())
+    counts = claims.groupBy("state", "is_known_policy").agg(F.sum("_claims").alias("claims"))
     days = F.datediff("exposure_end_date", "effective_date") + 1
     exposure = windows.groupBy("state").agg((F.sum(days).cast("double") / 365).alias("exposure_years"))
-    joined = mt.outer_by(counts, exposure, ("state",))
+    joined = mt.outer_by(counts, exposure.withColumn("is_known_policy", F.lit(True)), ("state", "is_known_policy"))
     return joined.select(
         "state",
+        "is_known_policy",
         F.col("claims").cast("bigint").alias("claims"),
         "exposure_years",
         ratio("claims", "exposure_years").alias("frequency"),

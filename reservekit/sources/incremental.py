@@ -47,6 +47,10 @@ def apply_delivery(
     new_txns = ledger.dropDuplicates(["transaction_id"])
     stored = _stored(spark, ledger_path)
     if stored is not None:
+        # Copies of an event share its year, so only the partitions that the delivery touches are read.
+        years = [row[0] for row in ledger.select("transaction_year").distinct().collect()]
+        year = F.col("transaction_year")
+        stored = stored.where(year.isin([y for y in years if y is not None]) | (year.isNull() & F.lit(None in years)))
         new_txns = new_txns.join(stored.select("transaction_id"), "transaction_id", "left_anti")
     (
         new_txns.withColumn("_load_id", F.lit(load_id))

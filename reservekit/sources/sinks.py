@@ -140,6 +140,13 @@ def publish_view(spark: SparkSession, namespace: str, name: str, path: str) -> s
     return qualified
 
 
+def publish_query(spark: SparkSession, namespace: str, name: str, columns: list[str], path: str) -> str:
+    """Define view ``namespace.name`` as SQL ``columns`` of the Parquet data in ``path``; nothing is copied."""
+    qualified = f"{_quote(namespace)}.{_quote(name)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
+    return qualified
+
+
 class LoadMismatch(RuntimeError):
     """A side copy's row count differed from its source; the live table was kept."""
 
@@ -197,6 +204,12 @@ def load_tables(
     )
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the files under ``path``; only the listing is read, not their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def compact_dataset(
     spark: SparkSession,
     source_path: str,
@@ -206,18 +219,20 @@ def compact_dataset(
     num_files: int | None = None,
     namespace: str = "compacted",
     name: str = "dataset",
+    file_bytes: int = 128 << 20,
 ) -> tuple[str, DataFrame]:
     """Rewrite a partitioned dataset into fewer, larger files and publish the new version.
 
     Rows are range-partitioned on ``(partition_col, *order_cols)`` so each
     task writes one contiguous slice: a large partition is split over several
     tasks and files, small partitions share a task, and the file count is
-    about ``num_files`` plus the number of partitions. The new version is
+    about ``num_files`` plus the number of partitions. Unless given, ``num_files``
+    follows from the bytes stored and ``file_bytes``. The new version is
     written to its own folder, counted per partition against the source, and
     only then published by replacing the view; the previous version is kept.
     Returns the new path and the per-partition counts before and after.
     """
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_files or -(-stored_bytes(spark, source_path) // file_bytes) or 1
     source = open_dataset(spark, source_path, partition_col)
     version = f"{target_root.rstrip('/')}/{name}/_v={uuid.uuid4().hex}"
     (

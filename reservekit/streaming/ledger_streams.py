@@ -20,8 +20,11 @@ from reservekit.operators.staging import latest_per_key
 from reservekit.schemas import ALL_LINES, CLAIM_TRANSACTIONS
 
 
-def read_ledger_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The ledger Parquet files landing in ``folder`` as a stream, with its declared schema."""
+def read_ledger_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ledger Parquet files landing in ``folder`` as a stream, with its declared schema.
+
+    A micro-batch takes up to ``files_per_batch`` files.
+    """
     return (
         spark.readStream.schema(CLAIM_TRANSACTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -113,17 +116,21 @@ def development_cells_stream(ledger_stream: DataFrame, total_label: str = ALL_LI
     )
 
 
-def run_claim_balances(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str) -> DataFrame:
+def run_claim_balances(
+    spark: SparkSession, source_folder: str, table_path: str, checkpoint: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Process every ledger file available in ``source_folder`` and return current claim totals."""
-    updates = claim_balances_stream(read_ledger_stream(spark, source_folder))
+    updates = claim_balances_stream(read_ledger_stream(spark, source_folder, files_per_batch))
     _run_to_table(updates, table_path, checkpoint)
     return current_rows(spark, table_path, ["claim_id"])
 
 
-def run_development_cells(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str) -> DataFrame:
+def run_development_cells(
+    spark: SparkSession, source_folder: str, table_path: str, checkpoint: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Process every ledger file available in ``source_folder`` and return current cells."""
     keys = ["line_of_business", "is_total", "measure", "accident_year", "development_age"]
-    updates = development_cells_stream(read_ledger_stream(spark, source_folder))
+    updates = development_cells_stream(read_ledger_stream(spark, source_folder, files_per_batch))
     _run_to_table(updates, table_path, checkpoint)
     return current_rows(spark, table_path, keys).select(
         "line_of_business", "measure", "accident_year", "development_age", "incremental_amount"

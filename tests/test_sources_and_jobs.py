@@ -145,19 +145,41 @@ def test_daily_run_resumes_completed_steps(spark, small_book, scratch_dir):
         assert second["quality_gate"] == "failed"
 
 
-def test_build_marts_publishes_only_a_passing_build(spark, small_book, scratch_dir):
-    target = os.path.join(scratch_dir, "marts")
+def test_a_build_that_fails_its_checks_is_not_published(spark, small_book, scratch_dir):
     from reservekit.plans import quality
 
-    counts = quality.run_all_checks_job(spark, small_book).collect()
-    failing = any(r.failures for r in counts)
-    if failing:
-        with pytest.raises(quality.ChecksFailed):
-            pipeline.build_reserving_marts(spark, small_book, target)
-        builds = [d for d in os.listdir(target) if d.startswith("build-")]
-        assert len(builds) == 1 and os.path.isdir(os.path.join(target, builds[0], "checks"))
-    rows = pipeline.build_reserving_marts(spark, small_book, target + "-2", fail_on_checks=False)
-    assert rows.count() > 0
+    target = os.path.join(scratch_dir, "marts")
+    with pytest.raises(quality.ChecksFailed):  # the given book has repeated keys and orphans
+        pipeline.build_reserving_marts(spark, small_book, target)
+    (build,) = os.listdir(target)
+    counts = spark.read.parquet(os.path.join(target, build, "checks"))
+    assert counts.filter("failures > 0").count() > 0
+    name = "marts.fct_chain_ladder_reserve"
+    published = spark.table(name).inputFiles() if spark.catalog.tableExists(name) else []  # perhaps of an earlier build
+    assert not any(build in file for file in published)
+    # Staging and development are views all the same.
+    assert spark.table("staging.stg_claims").count() == pipeline.stage_claims_job(spark, small_book).count()
+    assert spark.table("intermediate.int_claim_development").count() > 0
+
+
+def test_published_models_hold_the_rows_of_their_jobs_and_copy_no_raw_table(spark, small_book, scratch_dir):
+    from reservekit.plans import reserving
+
+    objects = pipeline.publish_models(spark, small_book, scratch_dir).collect()
+    assert len(objects) == 10
+    jobs = {
+        "staging.stg_policies": pipeline.stage_policies_job,
+        "staging.stg_claims": pipeline.stage_claims_job,
+        "staging.stg_claim_transactions": pipeline.stage_claim_transactions_job,
+        "staging.stg_claims_truth": pipeline.stage_claims_truth_job,
+        "intermediate.int_claim_development": reserving.claim_development_job,
+    }
+    for name, job in jobs.items():
+        got, want = spark.table(name), job(spark, small_book)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert sorted(os.listdir(os.path.join(scratch_dir, "landed"))) == ["premiums"]
+    assert spark.table("staging.stg_premiums").count() > 0
 
 
 def test_valuation_cut_is_visible_on_the_day(spark):
