@@ -141,21 +141,26 @@ def repeated_places(docs: DataFrame, length: int = 100, filter_bits: int = 27) -
     filters = [(whole_run, key_filter(cores, "core", filter_bits), None)]
     found = []
     for size in (whole_run, *RUN_SIZES):
-        rows = _ranked(docs, _Ranker(length, filters, size), ["core", "whole", "doc_id", "place"])
+        more_to_come = size > 1
+        keys = ["core", "whole"] if more_to_come else ["whole"]
+        rows = _ranked(docs, _Ranker(length, filters, size), [*keys, "doc_id", "place"])
         order = [F.col("doc_id"), F.shiftright("place", 32)]
         near = Window.partitionBy("whole", F.pmod("doc_id", F.lit(SALTS))).orderBy(*order)
         rows = rows.withColumn("near", F.rank().over(near))
-        keys = {c: F.when(F.col("near") == 1, F.col(c)) for c in ("core", "whole")}  # others are done with
-        rows = store(rows.withColumns(keys))
+        rows = store(rows.withColumns({c: F.when(F.col("near") == 1, F.col(c)) for c in keys}))  # others are done with
         found.append(rows.where("near > 1").select("doc_id", "place"))
-        firsts = rows.where("near = 1").withColumn("far", F.rank().over(Window.partitionBy("whole").orderBy(*order)))
-        firsts = store(firsts)
-        found.append(firsts.where("far > 1").select("doc_id", "place"))
-        if size > 1:
-            firsts = firsts.where("far = 1")
-            several = firsts.groupBy("core").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-            passing = (key_filter(several, "core", filter_bits), key_filter(firsts.select(_spot_column().alias("s")), "s", filter_bits))
-            filters = [*filters, (size, *passing)]
+        firsts = rows.where("near = 1").select("whole", "doc_id", "place")
+        firsts = firsts.withColumn("far", F.rank().over(Window.partitionBy("whole").orderBy(*order)))
+        if not more_to_come:
+            found.append(store(firsts.where("far > 1").select("doc_id", "place")))
+            break
+        # A later place is stored as it is, a first one only by its mark for the next rank.
+        later = {c: F.when(F.col("far") > 1, F.col(c)).alias(c) for c in ("doc_id", "place")}
+        firsts = store(firsts.select(*later.values(), F.when(F.col("far") == 1, _spot_column()).alias("spot")))
+        found.append(firsts.where("spot is null").select("doc_id", "place"))
+        several = rows.where("near = 1").groupBy("core").agg(F.min("whole").alias("a"), F.max("whole").alias("b"))
+        passing = (key_filter(several.where("a < b"), "core", filter_bits), key_filter(firsts, "spot", filter_bits))
+        filters = [*filters, (size, *passing)]
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
