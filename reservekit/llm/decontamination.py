@@ -37,9 +37,13 @@ class OverlapSettings:
     penalty: int = 3
 
 
+def _one_case(text: str) -> Column:
+    """``text`` in upper case, where ß and its rare capital both become SS."""
+    return F.upper(F.replace(F.col(text), F.lit("ẞ"), F.lit("ß")))
+
+
 def _word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z lowered, and each text's first word in them."""
-    block = block.lowered()
+    """Hashes of all words, and each text's first word in them."""
     starts, ends = block.words()
     return block.span_hash(block.prefix_hash(), starts, ends), np.searchsorted(starts, block.offsets)
 
@@ -61,7 +65,7 @@ def _seeds(hashes: np.ndarray, edges: np.ndarray, masks: tuple[str, ...]) -> Ite
 
 
 def _seed_rows(rows: DataFrame, masks: tuple[str, ...], passing=None) -> DataFrame:
-    """(seed, key, position) of ``rows`` (key bigint, text)."""
+    """(seed, key, position) of ``rows`` (key bigint, text in one case)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,12 +110,12 @@ def benchmark_overlaps(
     reported as null.
     """
     items = store(
-        benchmark.where("text is not null").select("item_id", F.col("text").alias("item_text")).distinct()
+        benchmark.where("text is not null").select("item_id", _one_case("text").alias("item_text")).distinct()
         .withColumn("item_key", row_key("item_id", "item_text"))
     )
     wanted = store(_seed_rows(items.select("item_key", "item_text"), settings.masks).toDF("seed", "item_key", "item_at"))
     keyed = docs.select(row_key("doc_id", "text").alias("doc_key"), "doc_id", "text")
-    hits = _seed_rows(keyed.select("doc_key", "text"), settings.masks, key_filter(wanted, "seed"))
+    hits = _seed_rows(keyed.select("doc_key", _one_case("text")), settings.masks, key_filter(wanted, "seed"))
     laid = store(
         hits.join(wanted, "seed")
         .select(F.col("key").alias("doc_key"), "item_key", (F.col("position") - F.col("item_at")).alias("shift"))
@@ -123,7 +127,7 @@ def benchmark_overlaps(
         for batch in batches:
             yield batch.filter(pa.array(flagged.passes(batch.column(0).to_numpy(zero_copy_only=False))))
 
-    texts = keyed.mapInArrow(chosen, keyed.schema).distinct()
+    texts = keyed.mapInArrow(chosen, keyed.schema).distinct().withColumn("text", _one_case("text"))
     pairs = laid.join(items, "item_key").join(texts, "doc_key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

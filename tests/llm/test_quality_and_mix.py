@@ -84,6 +84,13 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, odd_docs, no
     assert benchmark_overlaps(no_docs, benchmark).count() == 0
 
 
+def test_upper_case_passages_with_accents_are_found(spark):
+    item = "später größere Straße été déjà où señor año über schöne Grüße naïve élève mañana façade"
+    docs = spark.createDataFrame([(1, item.upper()), (2, item.upper().replace("SS", "ẞ"))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted((r["doc_id"], r["n_equal"]) for r in benchmark_overlaps(docs, benchmark).collect()) == [(1, 15), (2, 15)]
+
+
 def test_mix_meets_its_targets(odd_docs, no_docs):
     settings = MixSettings(block_words=16, shard_blocks=64)
     found = words_taken(odd_docs, settings).collect()
