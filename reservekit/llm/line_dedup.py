@@ -1,10 +1,13 @@
 """Removing lines that repeat, exactly or but for one word, across documents.
 
-Lines of ``min_words`` and more words count; shorter ones (headings, list items,
-answers) repeat by nature. Of equal lines the earliest stays, in order of document
-id and line. For lines that differ in one word that was replaced, added or left out,
-each line emits the hashed keys of its deletion neighbourhood (itself without one
-word, for each word), and lines with equal keys are joined and compared.
+Of equal lines the earliest stays, in order of document id and line, however short
+they are. Lines of ``min_words`` and more words also go when one word was replaced,
+added or left out; in shorter ones a single word says too much. For these each line
+emits the hashed keys of its deletion neighbourhood (itself without one word, for each
+word), and lines with equal keys are joined and compared.
+
+Words are parted by white space. In scripts that write none between words, each
+character is compared like a word, and two of them count as one towards ``min_words``.
 
 A single edit leaves the first four or the last four words of a line as they are, so
 only lines that share either with another distinct line, and then half of their
@@ -23,26 +26,47 @@ from reservekit.llm.storing import store
 END_WORDS = 4
 SALTS = 256
 FILTER_BITS = 24
+WHITE = " \t\x0b\f\r"
+#: A character, with its marks, of Thai, Lao, Tibetan, Burmese, Khmer, Japanese or Chinese.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*"
 
 
 def _position() -> Column:
     return F.struct("doc_id", "line_no", "doc_key")
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """doc_key, doc_id, line_no and trimmed line of every line that counts."""
-    lines = docs.select(
-        F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    ).withColumn("line", F.trim("line"))
-    return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= min_words - 1)
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc_key, doc_id, line_no and trimmed line of every line that has a word.
+
+    ``plain`` tells that nothing but single spaces parts the words of the line's document.
+    """
+    plain = ~F.contains("text", F.lit("  ")) & ~F.regexp_like("text", F.lit(f"[{WHITE[1:]}\\u0E00-\\x{{10FFFF}}]"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", plain.alias("plain"), "text")
+    lines = keyed.select("doc_key", "doc_id", "plain", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    trimmed = F.when(F.col("plain"), F.trim("line")).otherwise(F.trim("line", F.lit(WHITE)))
+    return lines.withColumn("line", trimmed).where("line <> ''")
+
+
+def _spaced(line: Column) -> Column:
+    """The words of a trimmed line with one space between them."""
+    return F.trim(F.regexp_replace(F.regexp_replace(line, f"({UNSPACED})", " $1 "), f"[{WHITE}]+", " "))
+
 
+def _with_ends(lines: DataFrame, min_words: int) -> DataFrame:
+    """Add ``head`` and ``tail``, keys of a line's first and last words; null for lines under ``min_words``.
 
-def _ends() -> list[Column]:
-    """Keys of a line's first and last words."""
-    return [
-        F.xxhash64(F.substring_index("line", " ", END_WORDS), F.lit(0)),
-        F.xxhash64(F.substring_index("line", " ", -END_WORDS), F.lit(1)),
-    ]
+    They come out of a generator, so that filters on them don't compute them again.
+    """
+    words = F.col("spaced")
+    count = F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1
+    halves = F.when(F.col("plain"), 0).otherwise(F.regexp_count(words, F.lit(UNSPACED)))
+    enough = (count >= min_words) & (2 * count - halves >= 2 * min_words)
+    ends = F.struct(
+        F.xxhash64(F.substring_index(words, " ", END_WORDS), F.lit(0)).alias("head"),
+        F.xxhash64(F.substring_index(words, " ", -END_WORDS), F.lit(1)).alias("tail"),
+    )
+    spaced = F.when(F.col("plain"), F.col("line")).otherwise(_spaced(F.col("line")))
+    return lines.withColumn("spaced", spaced).select(*lines.columns, F.inline(F.array(F.when(enough, ends))))
 
 
 def _low(key: Column) -> Column:
@@ -56,6 +80,17 @@ def _marked(keys: DataFrame, column: str) -> DataFrame:
     return keys.groupBy(F.shiftright(low, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
 
 
+def _marked_only(rows: DataFrame, columns: list[str], marked: DataFrame) -> DataFrame:
+    """The rows with a key in one of ``columns`` whose low bits are marked."""
+    passes = []
+    for name in columns:
+        bits = F.broadcast(marked.select(F.col("word").alias(f"{name}_word"), F.col("bits").alias(f"{name}_bits")))
+        rows = rows.join(bits, F.shiftright(_low(F.col(name)), 6) == F.col(f"{name}_word"), "left")
+        bit = F.getbit(F.col(f"{name}_bits"), F.col(name).bitwiseAND(F.lit(63)).cast("int"))
+        passes.append(F.coalesce(bit == 1, F.lit(False)))
+    return rows.where(reduce(lambda x, y: x | y, passes))
+
+
 def _sharing_a_half(split: DataFrame) -> DataFrame:
     """The lines of ``split`` (line, words) that share a half with another line.
 
@@ -76,7 +111,7 @@ def _sharing_a_half(split: DataFrame) -> DataFrame:
 
 def _near_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``lines`` (line, position; distinct lines) within one word of an earlier one."""
-    split = _sharing_a_half(lines.select("line", "position", F.split("line", " ").alias("words")))
+    split = _sharing_a_half(lines.select("line", "position", F.split(_spaced(F.col("line")), " ").alias("words")))
     placed = F.transform("words", lambda w, i: F.xxhash64(w, i))
     loose = F.transform("words", lambda w: F.xxhash64(w))
     zero = F.lit(0).cast("long")
@@ -124,33 +159,26 @@ def _near_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """(doc_key, line_no) of every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
-    Words are what single spaces part in the trimmed line. Rows without doc_id
-    come first. Exactly repeated rows have the same places, so a line of one
+    Lines are compared without the white space around them; ``min_words`` bounds
+    only those that differ in a word. Rows without doc_id come first. Exactly repeated rows have the same places, so a line of one
     doesn't repeat the other's.
     """
     identity = [F.xxhash64("line").alias("line_key"), F.hash("line").alias("line_check")]
-    head, tail = _ends()
-    spots = _lines(docs, min_words).select(*identity, head.alias("head"), tail.alias("tail"), "doc_id", "line_no", "doc_key")
+    lines = _with_ends(_lines(docs), min_words)
+    spots = lines.select(*identity, "head", "tail", "doc_id", "line_no", "doc_key")
     same = ["line_key", "line_check"]
     near = Window.partitionBy(*same, F.pmod("doc_key", F.lit(SALTS))).orderBy("doc_id", "line_no", "doc_key")
     spots = store(spots.withColumn("near", F.rank().over(near)))
     far = Window.partitionBy(*same).orderBy("doc_id", "line_no", "doc_key")
     firsts = store(spots.where("near = 1").withColumn("far", F.rank().over(far)))
 
-    distinct_lines = firsts.where("far = 1").dropDuplicates(same)
+    distinct_lines = firsts.where("far = 1 and head is not null").dropDuplicates(same)
     ends = distinct_lines.select(F.explode(F.array("head", "tail")).alias("end")).groupBy("end").count().where("count > 1")
-    marked = store(_marked(ends, "end"))
-    candidates = _lines(docs, min_words)
-    for name, key in zip(("head", "tail"), _ends()):
-        bits = F.broadcast(marked.select(F.col("word").alias(f"{name}_word"), F.col("bits").alias(f"{name}_bits")))
-        candidates = candidates.withColumn(name, key)
-        candidates = candidates.join(bits, F.shiftright(_low(F.col(name)), 6) == F.col(f"{name}_word"), "left")
-    passes = [
-        F.coalesce(F.getbit(F.col(f"{name}_bits"), F.col(name).bitwiseAND(F.lit(63)).cast("int")) == 1, F.lit(False))
-        for name in ("head", "tail")
-    ]
-    candidates = candidates.where(reduce(lambda x, y: x | y, passes))
-    candidates = store(candidates.groupBy("line").agg(F.min(_position()).alias("position")))
+    alike = _marked_only(distinct_lines, ["head", "tail"], store(_marked(ends, "end")))
+    marked = store(_marked(alike, "line_key"))
+    candidates = _marked_only(_lines(docs).withColumn("line_key", identity[0]), ["line_key"], marked)
+    candidates = candidates.groupBy("line").agg(F.min(_position()).alias("position"), F.lit(False).alias("plain"))
+    candidates = store(_with_ends(candidates, min_words).where("head is not null").select("line", "position"))
     edited = store(_near_lines(candidates).select(*identity))
     return (
         spots.where("near > 1").select("doc_key", "line_no")

@@ -86,13 +86,27 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark):
     )
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in deduplicate_lines(docs).collect()}
     assert found[1] == (f"{line}\nshort line", 2, 0)
-    assert found[2] == ("short line\nkept line that nobody else has written so far today", 3, 1)
+    assert found[2] == ("kept line that nobody else has written so far today", 3, 2)
     assert found[3] == found[4] == found[5] == ("", 1, 1)
     assert found[6][2] == 1  # one word from document 3's line, though two from the first
     assert found[7][2] == 0
     assert found[8] == (None, 0, 0) and found[9] == ("", 1, 0)
 
 
+def test_short_lines_go_only_when_equal_and_long_ones_whatever_parts_their_words(spark):
+    tabbed = "\t".join("name street town country phone mail born since".split())
+    chinese = "这条新闻昨天已经在网站的首页上发表过了"
+    texts = [
+        f"MIT License.\n{tabbed}\n{chinese}\n短句子\n \t\n",
+        "\tMIT License.\r\nBSD License.\n短句子\n短句了\n \t\n",
+        f"{tabbed.replace('born', 'age')}\n{chinese.replace('昨', '今')}\n{chinese[:9]}",
+        f"{tabbed.replace(chr(9), '  ')}\n{chinese[:8]}\nMIT Licence.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in deduplicate_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "BSD License.\n短句了\n \t\n", 2: chinese[:9], 3: f"{chinese[:8]}\nMIT Licence."}
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     found = deduplicate_lines(odd_docs)
     assert found.count() == odd_docs.count() and found.columns[:4] == odd_docs.columns
