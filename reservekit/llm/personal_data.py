@@ -6,7 +6,7 @@ still tells whose text it is. Co-occurrence over the corpus measures this. With
 ``P(e)`` the share of documents that name an entity and ``P(e|t)`` that among the
 documents with a term, the term discloses ``log(P(e|t) / P(e)) / log(1 / P(e))`` of
 the entity's information: 1 if the term never occurs without it, 0 if it says
-nothing. Terms past a threshold are masked too. Only DataFrame operations are used.
+nothing. Terms past a threshold are masked too, wherever they stand. Only DataFrame operations are used.
 
 The patterns consume text exactly as a plain leftmost search does, but start where
 a match can start only, so long runs of fitting characters cost linear time.
@@ -28,16 +28,16 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 #: 10 to 15 digits after a plus, and no more to follow.
 PHONE = r"\+[0-9](?:[ ().-]*+[0-9]){9,14}+(?![ ().-]*+[0-9])"
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 MASKS = {"email": "<EMAIL>", "ip": "<IP>", "card": "<CARD>", "phone": "<PHONE>", "term": "<TERM>"}
 
 
 @dataclass(frozen=True)
 class DisclosureSettings:
-    """A term is masked near an entity where it discloses at least ``threshold`` of it.
+    """A term is masked in all documents if it discloses at least ``threshold`` of an entity.
 
-    Terms count within ``reach`` characters of the entity, and only if they stand
-    there in ``min_contexts`` different surroundings; copies of a text are one.
+    Against chance, the documents with both must show the entity in ``min_contexts``
+    different surroundings, the ``reach`` characters on either side; copies of a text are one.
     """
 
     threshold: float = 0.9
@@ -94,33 +94,50 @@ def identifier_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _terms(docs: DataFrame) -> DataFrame:
+    """Every row's doc_key with each of its terms once; parts of addresses are none."""
+    clear = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", EMAIL, " ")).otherwise(F.col("text"))
+    return docs.select("doc_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(clear), F.lit(TERM), F.lit(0)))).alias("term"))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """(doc_key, term) of the terms that disclose an identifier of that document.
+    """(doc_key, term) of every document that holds a term which discloses an identifier.
 
     ``docs``: doc_key and text; ``found``: doc_key and ``mentions``, an array of
-    (entity, before, after).
+    (entity, before, after). Repeated rows count as often as they occur.
     """
-    near = found.select("doc_key", F.inline("mentions")).withColumn("context", F.xxhash64("before", "after"))
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" | ", "before", "after")), F.lit(TERM), F.lit(0))
-    together = near.select("doc_key", "entity", "context", F.explode(F.array_distinct(words)).alias("term"))
-    together = store(together.distinct())
-    pairs = store(
-        together.groupBy("term", "entity")
-        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_key").alias("both"))
-        .where(F.col("contexts") >= settings.min_contexts)
+    copies = found.groupBy("doc_key").agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"))
+    named = store(
+        copies.select("doc_key", "copies", F.inline("mentions"))
+        .groupBy("doc_key", "entity", "copies").agg(F.min(F.xxhash64("before", "after")).alias("context"))
+    )
+    recurring = store(
+        named.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") >= settings.min_contexts).drop("contexts")
     )
-    terms = pairs.select("term").distinct()
-    every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = every.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = near.select("doc_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    total = F.lit(float(max(2, docs.count())))
+    most = recurring.agg(F.max("with_entity")).first()[0]
+    if most is None:
+        return named.select("doc_key", F.lit("").alias("term")).limit(0)
+    total = float(max(2, docs.count()))
+
+    def at_most(with_entity: Column) -> Column:
+        """In how many documents a term can be and still disclose the entity, if it is in all of the entity's."""
+        return with_entity * F.pow(total / with_entity, F.lit(1 - settings.threshold)) + 1
+
+    with_term = _terms(docs).groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = store(with_term.where((F.col("with_term") >= settings.min_contexts) & (F.col("with_term") <= at_most(F.lit(most)))))
+    entities = store(named.join(recurring, "entity"))
+    holders = docs.join(entities.select("doc_key").distinct(), "doc_key", "left_semi")
+    together = _terms(holders).distinct().join(with_term, "term").join(entities, "doc_key")
     told = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
-    telling = (
-        pairs.join(with_term, "term").join(with_entity, "entity")
-        .where(told >= settings.threshold * F.log(total / F.col("with_entity")))
-        .select("term", "entity")
+    telling = store(
+        together.where(F.col("with_term") <= at_most(F.col("with_entity")))
+        .groupBy("term", "entity", "with_term", "with_entity")
+        .agg(F.sum("copies").alias("both"), F.count_distinct("context").alias("contexts"))
+        .where((F.col("contexts") >= settings.min_contexts) & (told >= settings.threshold * F.log(total / F.col("with_entity"))))
+        .select("term").distinct()
     )
-    return together.join(telling, ["term", "entity"]).select("doc_key", "term").distinct()
+    return _terms(docs).join(telling, "term", "left_semi").select("doc_key", "term").distinct()
 
 
 def find_personal_data(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings()) -> DataFrame:
