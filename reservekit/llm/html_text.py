@@ -3,7 +3,8 @@
 The markup is cut into blocks of text. The first pass decides each block on its
 own: elements that never hold main text are left out, blocks of links are
 boilerplate, and so are long blocks with few function words outside an article;
-long blocks with many function words are main text. Short blocks say too little
+long blocks with many function words are main text. On a page in a language whose
+function words are not known, all long blocks but those of links are. Short blocks say too little
 by themselves; the second pass gives them the verdict of their nearest decided
 neighbours.
 """
@@ -156,6 +157,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _Page(html).blocks
     has_main = any(main for _, _, main in blocks)
     verdicts: list[bool | None] = []
+    shares: dict[int, tuple[int, int]] = {}  # function words and words of long blocks outside articles
     for text, linked, main in blocks:
         if linked > rules.max_link_density * len(text) or has_main and not main:
             verdicts.append(False)
@@ -165,8 +167,12 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
             verdicts.append(True)
         else:
             words = WORD.findall(text.lower())
-            common = sum(w in FUNCTION_WORDS for w in words)
-            verdicts.append(common >= rules.min_function_words * max(1, len(words)))
+            shares[len(verdicts)] = sum(w in FUNCTION_WORDS for w in words), max(1, len(words))
+            verdicts.append(True)
+    common, every = (sum(share[k] for share in shares.values()) for k in range(2))
+    if common >= rules.min_function_words * every:  # the page is in a known language
+        for i, (common, every) in shares.items():
+            verdicts[i] = common >= rules.min_function_words * every
     before, after = [0] * len(blocks), [0] * len(blocks)
     for steps, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
         last = None
