@@ -5,6 +5,7 @@ a passage is still found when words at ignored positions were replaced. Seeds of
 all benchmark items and of all documents are joined; every hit fixes how an item
 would lie over a document, and that alignment is then compared word by word,
 letting substitutions pass as long as equal words around them outweigh them.
+Items shorter than a mask are found where all their words stand in a row.
 """
 
 from __future__ import annotations
@@ -50,11 +51,11 @@ def _word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _seeds(hashes: np.ndarray, edges: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, ...]]:
     """(text, word position, hash) of every seed, mask by mask."""
-    for number, mask in enumerate(masks):
+    for mask in masks:
         count = len(hashes) - len(mask) + 1
         if count <= 0:
             continue
-        seed = np.full(count, number + 1, np.uint64)
+        seed = np.full(count, int(mask, 2) % 2**64, np.uint64)
         for i in (i for i, bit in enumerate(mask) if bit == "1"):
             seed *= np.uint64(BASE)
             seed += hashes[i : i + count]
@@ -104,8 +105,7 @@ def benchmark_overlaps(
 
     One row per document and item: doc_key, doc_id, item_id, first_word,
     n_words (length of the best stretch) and n_equal (equal words in it). Documents without an
-    overlap have no row. Null and empty texts overlap with nothing, and so do
-    items shorter than a mask, which chance phrases would match. Rows are told
+    overlap have no row. Null and empty texts overlap with nothing. Rows are told
     apart by id and text, so repeated rows are reported once, and a null id is
     reported as null.
     """
@@ -113,9 +113,16 @@ def benchmark_overlaps(
         benchmark.where("text is not null").select("item_id", _one_case("text").alias("item_text")).distinct()
         .withColumn("item_key", row_key("item_id", "item_text"))
     )
-    wanted = store(_seed_rows(items.select("item_key", "item_text"), settings.masks).toDF("seed", "item_key", "item_at"))
+    n_words = F.size(F.regexp_extract_all("item_text", F.lit(r"[^ \t\n\x0B\f\r]+"), F.lit(0)))
+    short = n_words.between(1, min(map(len, settings.masks)) - 1)
+    lengths = [n for (n,) in items.where(short).select(n_words).distinct().collect()]  # fewer than a mask has places
+    seeds = _seed_rows(items.select("item_key", "item_text"), settings.masks)
+    for n in lengths:
+        seeds = seeds.unionByName(_seed_rows(items.where(n_words == n).select("item_key", "item_text"), ("1" * n,)))
+    wanted = store(seeds.toDF("seed", "item_key", "item_at"))
+    masks = (*settings.masks, *("1" * n for n in lengths))
     keyed = docs.select(row_key("doc_id", "text").alias("doc_key"), "doc_id", "text")
-    hits = _seed_rows(keyed.select("doc_key", _one_case("text")), settings.masks, key_filter(wanted, "seed"))
+    hits = _seed_rows(keyed.select("doc_key", _one_case("text")), masks, key_filter(wanted, "seed"))
     laid = store(
         hits.join(wanted, "seed")
         .select(F.col("key").alias("doc_key"), "item_key", (F.col("position") - F.col("item_at")).alias("shift"))

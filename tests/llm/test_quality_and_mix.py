@@ -91,6 +91,13 @@ def test_upper_case_passages_with_accents_are_found(spark):
     assert sorted((r["doc_id"], r["n_equal"]) for r in benchmark_overlaps(docs, benchmark).collect()) == [(1, 15), (2, 15)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    docs = [(1, "so\twho wrote\nthe Iliad? Homer"), (2, "who wrote the Odyssey?"), (3, "wrote the Iliad?")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who wrote the Iliad?"), (8, ""), (9, "the Iliad? Who")], "item_id long, text string")
+    assert [tuple(r)[1:] for r in benchmark_overlaps(docs, benchmark).collect()] == [(1, 7, 1, 4, 4)]
+
+
 def test_mix_meets_its_targets(odd_docs, no_docs):
     settings = MixSettings(block_words=16, shard_blocks=64)
     found = words_taken(odd_docs, settings).collect()
