@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reservekit.llm import decontamination, html_text, line_crf, line_dedup, near_duplicates, personal_data
-from reservekit.llm import quality_rules, repeated_spans, secret_scan, source_mixing
+from reservekit.llm import centroids, decontamination, exact_dedup, html_text, line_crf, line_dedup, near_duplicates
+from reservekit.llm import personal_data, quality_rules, repeated_spans, secret_scan, source_mixing, token_alignment
 from reservekit.sources.book import read_table
 
 
@@ -65,3 +65,18 @@ def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that repeat earlier ones, with counts of lines and removed lines."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.deduplicate_lines(docs).select("doc_id", "n_lines", "n_removed", F.col("text").alias("kept_text"))
+
+
+def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with how its tokens by two public tokenizers correspond."""
+    return token_alignment.token_alignment(read_table(spark, folder, "documents"))
+
+
+def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of those with an equal text."""
+    return exact_dedup.exact_copies(read_table(spark, folder, "documents"))
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster and how well the clusters fit."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
