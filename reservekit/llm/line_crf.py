@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField
 
+from reservekit.llm.storing import store
 from reservekit.llm.textblocks import Block, map_texts, ngram_hash, text_blocks
 
 _CLASSES = np.zeros((6, 256), bool)
@@ -32,13 +33,13 @@ OWN_FEATURES = 13
 class TrainingSettings:
     """Bounds and course of the fit, which runs on the Spark driver.
 
-    At most ``max_documents`` labelled documents are taken (those with the
-    smallest hash of their id), and of each a stretch of at most
-    ``max_lines`` lines.
+    At most ``max_documents`` labelled documents are taken, those with the
+    smallest hash of their id, with all their lines. A long document is learnt
+    in consecutive stretches of ``stretch`` lines.
     """
 
     max_documents: int = 2000
-    max_lines: int = 32
+    stretch: int = 32
     steps: int = 250
     rate: float = 0.05
     ridge: float = 2e-3
@@ -125,13 +126,17 @@ def fit(features: list[np.ndarray], labels: np.ndarray, settings: TrainingSettin
     if not len(every):
         return LineField(np.zeros(width), np.ones(width), np.zeros(width), 0.0, np.zeros((2, 2)))
     mean, scale = every.mean(0), every.std(0) + 1e-6
-    lines = max(len(x) for x in features)
-    x, real = np.zeros((len(features), lines, width)), np.zeros((len(features), lines), bool)
-    for i, one in enumerate(features):
-        x[i, : len(one)], real[i, : len(one)] = (one - mean) / scale, True
+    pieces = [(i, x[a : a + settings.stretch]) for i, x in enumerate(features) for a in range(0, len(x), settings.stretch)]
+    lines = max(len(x) for _, x in pieces)
+    x, real = np.zeros((len(pieces), lines, width)), np.zeros((len(pieces), lines), bool)
+    for row, (_, piece) in enumerate(pieces):
+        x[row, : len(piece)], real[row, : len(piece)] = (piece - mean) / scale, True
+    # both labels weigh the same, however rare one is, and so do documents, however long one is
+    balance = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
+    balance = balance / np.array([max(1, len(x)) for x in features])
+    of = np.array([i for i, _ in pieces])
+    labels, balance = labels[of], balance[of]
     y = labels[:, None] * real
-    # both labels weigh the same, however rare one is
-    balance = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) / real.sum(1)
     theta = np.zeros(width + 5)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, settings.steps + 1):
@@ -147,22 +152,33 @@ def fit(features: list[np.ndarray], labels: np.ndarray, settings: TrainingSettin
     return LineField(mean, scale, theta[:width], float(theta[width]), theta[width + 1 :].reshape(2, 2))
 
 
-def learn_quality(labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LineField:
-    """Fit the field to ``labelled`` (doc_id, text, label 0 or 1); rows without label or words are left out."""
-    chosen = (
-        labelled.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_documents)
-    )
+def training_documents(docs: DataFrame, marks: DataFrame, max_documents: int) -> DataFrame:
+    """(text, label) of at most ``max_documents`` documents of ``marks`` (doc_id, label 0 or 1).
+
+    They are chosen by ids alone; texts are read only of the chosen ones, and none is shuffled.
+    """
+    known = marks.where("label in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def learn_quality(
+    docs: DataFrame, marks: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> LineField:
+    """Fit the field to the documents that ``marks`` labels; texts without words are left out."""
 
-    def stretch(texts: pa.Array) -> list[pa.Array]:
+    def lines(texts: pa.Array) -> list[pa.Array]:
         out = []
         for _, block in text_blocks(texts):
             features, _, text = line_features(block)
             edges = np.searchsorted(text, np.arange(len(block) + 1))
-            out += [features[a : min(b, a + settings.max_lines)].ravel().tolist() for a, b in zip(edges[:-1], edges[1:])]
+            out += [features[a:b].ravel().tolist() for a, b in zip(edges[:-1], edges[1:])]
         return [pa.array(out, pa.list_(pa.float32()))]
 
     field = StructField("features", ArrayType(FloatType()))
-    rows = map_texts(chosen, stretch, [field], keep=["label"]).where(F.size("features") > 0).toArrow()
+    chosen = training_documents(docs, marks, settings.max_documents)
+    rows = map_texts(chosen, lines, [field], keep=["label"]).where(F.size("features") > 0)
+    rows = rows.orderBy("label", F.hash("features")).toArrow()  # sums come out alike wherever the rows lay
     labels = rows.column("label").to_numpy().astype(np.int64)
     features = [np.array(x.values, np.float64).reshape(-1, 3 * OWN_FEATURES) for x in rows.column("features")]
     return fit(features, labels, settings)
@@ -219,7 +235,7 @@ def held_out_scores(docs: DataFrame, labels: DataFrame, settings: TrainingSettin
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    field = learn_quality(docs.where(~held_out).select("doc_id", "text").join(marks, "doc_id"), settings)
+    field = learn_quality(docs, marks.where(~held_out), settings)
     return score_documents(docs, field, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

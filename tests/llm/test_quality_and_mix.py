@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reservekit.llm.decontamination import benchmark_overlaps, drop_contaminated
-from reservekit.llm.line_crf import _forward_backward, _marginals, held_out_scores
+from reservekit.llm.line_crf import _forward_backward, _marginals, held_out_scores, training_documents
 from reservekit.llm.quality_rules import keep_good_documents, measure_repetition
 from reservekit.llm.source_mixing import MixSettings, mixed_blocks, words_taken
 from tests.llm.conftest import prose
@@ -48,6 +48,24 @@ def test_marginals_match_sums_over_all_labellings():
     assert np.allclose(_forward_backward(emit[None], steps, np.ones((1, 5), bool))[0][0], expected)
 
 
+def test_training_reads_only_the_texts_it_has_chosen(spark, odd_docs, capsys):
+    marks = spark.createDataFrame([(i, i % 2) for i in range(1, 14)] + [(99, 1), (3, None)], "doc_id long, label int")
+    chosen = training_documents(odd_docs, marks, 5)
+    assert chosen.count() == 5
+    chosen.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_bad_lines_far_down_are_learnt_from(spark):
+    # made-up junk: good lines first, then three times as many of symbols
+    texts = [(i, prose(i, 480) + "\n" + "\n".join(["### $$$ ###"] * 120) * (i % 2)) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in texts], "doc_id long, quality int")
+    found = held_out_scores(docs, labels).where("held_out").collect()
+    assert found and all(r["predicted"] == 1 - r["doc_id"] % 2 for r in found)
+
+
 def test_scores_tell_held_out_junk_from_prose(spark, odd_docs, no_docs):
     # made-up junk: words with symbols between them
     texts = [(i, prose(i, 80) if i % 3 else prose(i, 80).replace(" ", " ### ")) for i in range(300)]
