@@ -11,7 +11,9 @@ suppresses strings that are long but public by nature.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from math import log2
 
 import numpy as np
@@ -35,10 +37,11 @@ WINDOW = 20
 #: Stretches of one character class, and the entropy in bits from which a window of 20 is random.
 CLASSES = ((re.compile(rb"[0-9A-Fa-f]{20,}"), 3.0), (re.compile(rb"[A-Za-z0-9+/_=-]{20,}"), 3.7))
 #: Public by nature: identifiers in UUID form, placeholders, strings without digits or without letters
-#: (long words, numbers, rules of dashes), and paths or slugs made of words.
+#: (long words, numbers, rules of dashes), and paths or slugs made of words. No quantifier gives back what
+#: it took where words and separators alternate, so the time stays in proportion to the string.
 ALLOWED = re.compile(
     rb"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?i:.*(example|placeholder|x{6}|abcdef|012345).*)"
-    rb"|[^0-9]*|[^A-Za-z]*|([A-Za-z]*[/_=-]+|[0-9]{1,4}[/_=-]+)*([A-Za-z]*|[0-9]{1,4})",
+    rb"|[^0-9]*|[^A-Za-z]*|([A-Za-z]++|[0-9]{1,4}+)?([/_=-]++([A-Za-z]++|[0-9]{1,4}+))*+[/_=-]*+",
     re.DOTALL,
 )
 
@@ -73,18 +76,26 @@ def _assignments(text: bytes) -> list[tuple[int, int, int]]:
     return [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
 
 
-def _in_candidate(text: bytes, at: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+Spans = list[tuple[int, int, int]]  # start, kind, end
+
+
+def clear_of(spans: Spans, taken: Spans) -> Spans:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    taken = sorted(taken)
+    starts = [start for start, _, _ in taken]
+    reach = [0, *accumulate((end for _, _, end in taken), max)]  # how far the first ones go
+    return [s for s in spans if reach[bisect_left(starts, s[2])] <= s[0]]
+
+
+def _in_candidate(text: bytes, at: int) -> tuple[Spans, Spans]:
     known = [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
     known += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= MIN_HEX]
     if ALLOWED.fullmatch(text):
         return known, []
-    spans: list[tuple[int, int, int]] = []
+    spans: Spans = []
     for stretch, limit in CLASSES:
-        for m in stretch.finditer(text):
-            for a, b in random_stretches(m[0], limit):
-                a, b = at + m.start() + a, at + m.start() + b
-                if not any(a < e and s < b for s, _, e in spans):
-                    spans.append((a, 3, b))
+        found = [(m, a, b) for m in stretch.finditer(text) for a, b in random_stretches(m[0], limit)]
+        spans += clear_of([(at + m.start() + a, 3, at + m.start() + b) for m, a, b in found], spans)
     return known, spans
 
 
@@ -104,7 +115,7 @@ def _scan(block: Block) -> list[list[dict]]:
             known, spans = _in_candidate(text[a:b], int(a))
             base += known
             extra += spans
-        spans = sorted(base + [s for s in extra if not any(s[0] < e and a < s[2] for a, _, e in base)])
+        spans = sorted(base + clear_of(extra, base))
         if spans and not text.isascii():
             before = np.concatenate([[0], np.cumsum((block.data[low:high] & 0xC0) != 0x80)])
             spans = [(int(before[a]), kind, int(before[b])) for a, kind, b in spans]
