@@ -34,7 +34,7 @@ from reservekit.llm.storing import store
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 20
-PAIR_SHIFT = 24  # a pair of ids is one number: first id << 24 | second id
+PAIR_SHIFT = 20  # a pair of ids is one number: first id << 20 | second id
 _SPREAD = 64  # groups with more links than this are counted by different ids
 
 
@@ -46,27 +46,25 @@ class Tokenizers:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.first = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES_FILE))
-        self.bytes_first = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.bytes_first[rank] = token
+        self.bytes_first = sorted(ranks, key=ranks.get)
         self.bytes_second = []
         for i in range(self.second.vocab_size()):
             piece = self.second.id_to_piece(i)
             one_byte = self.second.is_byte(i)
             self.bytes_second.append(bytes([int(piece[3:-1], 16)]) if one_byte else piece.replace("▁", " ").encode())
         self.lengths = [np.array([len(t) for t in each]) for each in (self.bytes_first, self.bytes_second)]
-        self.names = [str(i) for i in range(max(len(self.bytes_first), len(self.bytes_second)))]
+        ids = np.arange(max(map(len, self.lengths)))
+        self.written = np.stack([np.char.add(ids.astype("S6"), sign) for sign in (b",", b"|", b";")]).astype("S8")
 
-    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
-        """Ids by both tokenizers of a space and the text; nothing where the ids' bytes are not those."""
-        if not text:
-            return None
-        wanted = b" " + text.encode()
-        second = self.second.encode(text)
-        if b"".join(map(self.bytes_second.__getitem__, second)) != wanted:
-            return None
-        first = self.first.encode_ordinary(" " + text)
-        return (first, second) if b"".join(map(self.bytes_first.__getitem__, first)) == wanted else None
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids by both tokenizers of a space and the text; none where the second's bytes are not those.
+
+        The first one is byte-level and gives every text back.
+        """
+        second = self.second.encode(text) if text else []
+        if not text or b"".join(map(self.bytes_second.__getitem__, second)) != b" " + text.encode():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return self.first.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(second)
 
 
 @cache
@@ -75,23 +73,29 @@ def tokenizers(folder: str) -> Tokenizers:
     return Tokenizers(folder)
 
 
-def align(first_ends: list[int], second_ends: list[int]) -> tuple[list[int], list[int]]:
+def _sizes(total: int, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Group sizes of ``total`` tokens: each span (first, last) is a group, all others stand alone."""
+    first, last = np.array(spans, np.int64).reshape(-1, 2).T
+    length = last - first
+    ends = np.ones(total, bool)
+    ends[np.arange(length.sum()) + np.repeat(first - (np.cumsum(length) - length), length)] = False
+    return np.diff(np.flatnonzero(ends), prepend=-1)
+
+
+def align(first_ends: list[int], second_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of first and second tokens in each group, for ascending ends with equal last ones."""
     firsts, seconds = [], []
     i = j = 0
     total = len(first_ends)
     while i < total:
-        from_i, width = i, 1
+        width = 1
         while i < total and first_ends[i : i + width] == second_ends[j : j + width]:
             i, j, width = i + width, j + width, 2 * width
         while width > 1 and i < total:  # the stretch ends within this jump
             width //= 2
             if first_ends[i : i + width] == second_ends[j : j + width]:
                 i, j = i + width, j + width
-        i = min(i, total)
-        firsts += [1] * (i - from_i)
-        seconds += [1] * (i - from_i)
-        if i == total:
+        if i >= total:
             break
         from_i, from_j = i, j
         a, b = first_ends[i], second_ends[j]
@@ -102,101 +106,114 @@ def align(first_ends: list[int], second_ends: list[int]) -> tuple[list[int], lis
             else:
                 j += 1
                 b = second_ends[j]
+        firsts.append((from_i, i))
+        seconds.append((from_j, j))
         i, j = i + 1, j + 1
-        firsts.append(i - from_i)
-        seconds.append(j - from_j)
-    return firsts, seconds
+    return _sizes(total, firsts), _sizes(len(second_ends), seconds)
 
 
-def _grouped_text(ids: tuple[list[int], list[int]], groups: tuple[np.ndarray, np.ndarray], names: list[str]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: ids of each group, first tokenizer's before the second's."""
-    before = [np.cumsum(n) - n for n in groups]
-    marked = []
-    for side, end in ((0, "|"), (1, ";")):
-        texts = [names[i] + "," for i in ids[side]]
-        for at in (before[side] + groups[side] - 1).tolist():
-            texts[at] = names[ids[side][at]] + end
-        marked.append(texts)
-    place = [np.arange(len(ids[side])) + np.repeat(before[1 - side] + side * groups[0], groups[side]) for side in (0, 1)]
-    out = np.empty(len(ids[0]) + len(ids[1]), object)
-    for side in (0, 1):
-        out[place[side]] = marked[side]
-    return "".join(out.tolist())[:-1]
+Groups = tuple[np.ndarray, np.ndarray]
+
 
+def _digests(tools: Tokenizers, ids: Groups, groups: Groups, edges: np.ndarray) -> list[str]:
+    """SHA-256 of each document's groups, written ``a1,a2|b1;a3|b2,b3``; '' for one without tokens.
 
-def _links(first: np.ndarray, second: np.ndarray, groups: tuple[np.ndarray, np.ndarray]):
-    """Different linked pairs of one document, ascending, and how often each is linked."""
-    n, m = groups
+    ``edges`` are the documents' first places among the tokens of both sides together.
+    """
+    written = np.empty(len(ids[0]) + len(ids[1]), "S8")
+    before = [np.cumsum(n) - n for n in groups]
+    for side in (0, 1):
+        sign = np.zeros(len(ids[side]), np.int8)
+        sign[before[side] + groups[side] - 1] = side + 1
+        place = np.arange(len(sign)) + np.repeat(before[1 - side] + side * groups[0], groups[side])
+        written[place] = tools.written[sign, ids[side]]
+    letters = written.view(np.uint8)
+    used = letters != 0
+    at = np.append(0, np.cumsum(used.reshape(-1, 8).sum(axis=1)))[edges]
+    text = letters[used].tobytes()
+    return [hashlib.sha256(text[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(at[:-1], at[1:])]
+
+
+def _links(ids: Groups, groups: Groups, document: np.ndarray) -> Groups:
+    """Different linked pairs of each document (number << 2 * PAIR_SHIFT | pair), ascending, and how often each is linked."""
+    (first, second), (n, m) = ids, groups
     starts, others = np.cumsum(n) - n, np.cumsum(m) - m
     small = n * m <= _SPREAD
     size = (n * m)[small]
     of = np.repeat(np.flatnonzero(small), size)
     within = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
-    pairs = [(first[starts[of] + within // m[of]] << PAIR_SHIFT) | second[others[of] + within % m[of]]]
+    own = document << 2 * PAIR_SHIFT
+    pairs = [own[of] | (first[starts[of] + within // m[of]] << PAIR_SHIFT) | second[others[of] + within % m[of]]]
     times = [np.ones(len(of), np.int64)]
     for g in np.flatnonzero(~small):  # long groups repeat few ids: one entry for equal pairs
         a, count_a = np.unique(first[starts[g] : starts[g] + n[g]], return_counts=True)
         b, count_b = np.unique(second[others[g] : others[g] + m[g]], return_counts=True)
-        pairs.append(((a[:, None] << PAIR_SHIFT) | b).ravel())
+        pairs.append((own[g] | (a[:, None] << PAIR_SHIFT) | b).ravel())
         times.append((count_a[:, None] * count_b).ravel())
     pairs, times = np.concatenate(pairs), np.concatenate(times)
-    different, back = np.unique(pairs, return_inverse=True)
-    return different, np.bincount(back, times, len(different)).astype(np.int64)
-
-
-_FACTS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_pairs")
-_CHUNK = (
-    "doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
-    "groups_sha256 array<string>, n_pairs array<int>, place array<int>, times array<bigint>, "
-    "pairs array<bigint>, documents array<int>"
-)
-
-
-def _chunk(facts: list[tuple], pairs: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
-    """One row: the documents, their links as places in the list of different pairs, and that list."""
-    none = np.zeros(0, np.int64)
-    listed, place = np.unique(np.concatenate([none, *pairs]), return_inverse=True)
-    numbers = {name: list(values) for name, values in zip(_FACTS, zip(*facts))}
-    numbers |= {"place": place.astype(np.int32), "times": np.concatenate([none, *times]), "pairs": listed}
-    numbers |= {"documents": np.bincount(place, minlength=len(listed)).astype(np.int32)}
-    kinds = {"groups_sha256": pa.string()} | dict.fromkeys(("n_pairs", "place", "documents"), pa.int32())
-    columns = {name: pa.array([value], pa.list_(kinds.get(name, pa.int64()))) for name, value in numbers.items()}
-    return pa.RecordBatch.from_pydict(columns)
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    different = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    return pairs[different], np.add.reduceat(times[order], different) if len(pairs) else times
+
+
+_CHUNK = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64()}
+_CHUNK |= {"groups_sha256": pa.string(), "n_pairs": pa.int32(), "place": pa.int32(), "times": pa.int64()}
+_CHUNK |= {"pairs": pa.int64(), "documents": pa.int32()}
+
+
+def _chunk(tools: Tokenizers, doc_ids: list[int | None], texts: list[str | None]) -> pa.RecordBatch:
+    """One row: facts of the documents, their links as places in the list of different pairs, and that list."""
+    encoded = [tools.encode(text) for text in texts]
+    tokens = tuple(np.array([len(pair[side]) for pair in encoded]) for side in (0, 1))
+    ids = tuple(np.concatenate([pair[side] for pair in encoded]) for side in (0, 1))
+    # Both sides cut the same bytes of each document, so no group spans two of them.
+    groups = align(*[np.cumsum(tools.lengths[side][ids[side]]).tolist() for side in (0, 1)])
+    document = np.repeat(np.arange(len(texts)), tokens[0])[np.cumsum(groups[0]) - groups[0]]
+    linked, times = _links(ids, groups, document)
+    pairs, place = np.unique(linked & ((1 << 2 * PAIR_SHIFT) - 1), return_inverse=True)
+
+    def per_document(of: np.ndarray, amount: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(of, amount, minlength=len(texts)).astype(np.int64)
+
+    values = {
+        "doc_id": doc_ids,
+        "n_a": tokens[0],
+        "n_b": tokens[1],
+        "n_groups": per_document(document),
+        "n_links": per_document(document, groups[0] * groups[1]),
+        "groups_sha256": _digests(tools, ids, groups, np.append(0, np.cumsum(tokens[0] + tokens[1]))),
+        "n_pairs": per_document(linked >> 2 * PAIR_SHIFT).astype(np.int32),
+        "place": place.astype(np.int32),
+        "times": times,
+        "pairs": pairs,
+        "documents": np.bincount(place, minlength=len(pairs)).astype(np.int32),
+    }
+    arrays = [pa.array(values[name], kind) for name, kind in _CHUNK.items()]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays]
+    return pa.RecordBatch.from_arrays(lists, list(_CHUNK))
 
 
 def aligned_chunks(docs: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Tokenize and align every document; one row per chunk of about ``chunk_bytes`` of text."""
 
-    def one(tools: Tokenizers, text: str | None):
-        ids = tools.encode(text or "")
-        if ids is None:
-            return (0, 0, 0, 0, "", 0), None, None
-        first, second = (np.array(x) for x in ids)
-        ends = [np.cumsum(tools.lengths[side][x]).tolist() for side, x in enumerate((first, second))]
-        groups = tuple(np.array(x) for x in align(*ends))
-        pairs, times = _links(first, second, groups)
-        digest = hashlib.sha256(_grouped_text(ids, groups, tools.names).encode()).hexdigest()
-        return (len(first), len(second), len(groups[0]), int(times.sum()), digest, len(pairs)), pairs, times
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = tokenizers(folder)
-        facts, pairs, times, size = [], [], [], 0
+        doc_ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                found, linked, often = one(tools, text)
-                facts.append((doc_id, *found))
-                if linked is not None:
-                    pairs.append(linked)
-                    times.append(often)
-                size += len(text or "") + 64
+                doc_ids.append(doc_id)
+                texts.append(text.as_py())
+                size += len(texts[-1] or "") + 64
                 if size >= chunk_bytes:
-                    yield _chunk(facts, pairs, times)
-                    facts, pairs, times, size = [], [], [], 0
-        if facts:
-            yield _chunk(facts, pairs, times)
-
-    chunks = docs.select("doc_id", "text").mapInArrow(run, _CHUNK)
+                    yield _chunk(tools, doc_ids, texts)
+                    doc_ids, texts, size = [], [], 0
+        if texts:
+            yield _chunk(tools, doc_ids, texts)
+
+    kinds = {pa.int64(): "bigint", pa.int32(): "int", pa.string(): "string"}
+    schema = ", ".join(f"{name} array<{kinds[kind]}>" for name, kind in _CHUNK.items())
+    chunks = docs.select("doc_id", "text").mapInArrow(run, schema)
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
@@ -225,7 +242,7 @@ def token_alignment(docs: DataFrame, folder: str | None = None, chunk_bytes: int
         F.sort_array(F.collect_list(F.struct("pair", "documents", "is_best"))).alias("known")
     )
     known = known.select("chunk", F.col("known.documents").alias("total"), F.col("known.is_best").alias("is_best"))
-    columns = [*_FACTS, "place", "times"]
+    columns = list(_CHUNK)[:-2]
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

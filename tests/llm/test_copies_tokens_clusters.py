@@ -65,7 +65,7 @@ def test_align_closes_a_group_where_both_lists_end():
         shared = [0, *sorted(set(first) & set(second))]
         spans = list(zip(shared[:-1], shared[1:]))
         expected = tuple([sum(a < end <= b for end in ends) for a, b in spans] for ends in (first, second))
-        assert align(first, second) == expected
+        assert tuple(sizes.tolist() for sizes in align(first, second)) == expected
 
 
 def _links_by_hand(texts):
