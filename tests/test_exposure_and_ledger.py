@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
@@ -87,6 +88,21 @@ def test_allocation_and_case_reserves(spark):
     assert [r.reserve_change_cents for r in rolled] == [80000, -9207, -20490, -50303]
 
 
+def test_payment_weights_of_any_size_are_split_exactly(spark):
+    draw = random.Random(11)
+    sizes = [lambda: draw.expovariate(1), lambda: draw.uniform(1e4, 1e9), lambda: 10 ** draw.uniform(-30, 30), lambda: round(draw.random(), 3) + 0.001]
+    plans = {c: [sizes[c % 4]() for _ in range(draw.randint(1, 9))] for c in range(2500)}
+    ultimates = {c: draw.randint(1, 10**9) for c in plans}
+    day = date(2024, 1, 1)
+    lifecycles = spark.createDataFrame(list(ultimates.items()), "claim_id long, ultimate_cents long")
+    rows = [(c, i + 1, day, w) for c, weights in plans.items() for i, w in enumerate(weights)]
+    found = {(r.claim_id, r.payment_no): r.paid_cents for r in lc.allocate_payments(lifecycles, spark.createDataFrame(rows, PAYMENT_SCHEDULES)).collect()}
+    for c, weights in plans.items():
+        exact = [Fraction(repr(w)) for w in weights]
+        shares = [ultimates[c] * w // sum(exact) for w in exact[:-1]]
+        assert [found[c, i + 1] for i in range(len(weights))] == [*shares, ultimates[c] - sum(shares)]
+
+
 def test_ledger_status_and_truth(spark):
     lifecycles = spark.createDataFrame(
         [
