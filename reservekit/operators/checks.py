@@ -378,3 +378,48 @@ def failure_counts(results: dict[str, DataFrame]) -> DataFrame:
     ]
     return _union_all(frames).withColumn("passed", F.col("failures") == 0)
 
+
+
+def column_test_failures(
+    name: str, model: DataFrame, tests: list[tuple[str, str, object]], parents: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """One row per (column, test, argument) of ``tests`` on one model, with its failing rows.
+
+    ``not_null``; ``accepted_values`` with the list of values; ``unique``, which counts values held by
+    more than one row; ``relationships`` with the name of a table in ``parents`` whose first column
+    must hold the value. Only ``not_null`` fails on a null. Tests of single rows share one pass.
+    """
+    conditions = {
+        "not_null": lambda c, _: F.col(c).isNull(),
+        "accepted_values": lambda c, values: ~F.col(c).isin(*values),
+    }
+    rows = [t for t in tests if t[1] in conditions]
+    result = "model_name string, column_name string, test string, failures bigint"
+    counts = None
+    if rows:
+        structs = [
+            F.struct(
+                F.lit(name).alias("model_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(test).alias("test"),
+                F.count_if(conditions[test](column, argument)).alias("failures"),
+            )
+            for column, test, argument in rows
+        ]
+        counts = model.agg(F.array(*structs).alias("_tests")).select(F.inline("_tests"))
+    for column, test, argument in tests:
+        if test in conditions:
+            continue
+        present = model.where(F.col(column).isNotNull()).select(column)
+        if test == "unique":
+            failing = present.groupBy(column).count().where("count > 1")
+        elif test == "relationships":
+            parent = parents[argument]
+            failing = present.join(parent.select(F.col(parent.columns[0]).alias(column)), column, "left_anti")
+        else:
+            raise ValueError(f"unknown column test {test!r} of {name}.{column}")
+        one = failing.agg(F.count("*").alias("failures")).select(
+            F.lit(name).alias("model_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), "failures"
+        )
+        counts = one if counts is None else counts.unionByName(one)
+    return model.sparkSession.createDataFrame([], result) if counts is None else counts

@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from reservekit.sources.book import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+LARGEST_TASK, SMALLEST_TASK = 4_000_000, 50_000  # rows that one task sorts
+
+
+def _sorted_ranges(df: DataFrame, order_by: list[str | Column], num_partitions: int | None) -> DataFrame:
+    """``df`` in sorted ranges, as many as its rows need unless ``num_partitions`` is given.
+
+    The rows are stored first: choosing the ranges reads them once more.
+    """
+    df = materialize(df)
+    if num_partitions is None:
+        rows = df.count()  # from the files' own row counts
+        usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = max(1, -(-rows // LARGEST_TASK), min(usual, rows // SMALLEST_TASK))
+    return df.repartitionByRange(num_partitions, *order_by).sortWithinPartitions(*order_by)
 
 
 def assign_dense_keys(
@@ -42,14 +56,9 @@ def assign_dense_keys(
     """
     if weight is not None:
         return _assign_weighted(df, order_by, name, offset, num_partitions, weight)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_pos", F.monotonically_increasing_id())
+    ranged = materialize(
+        _sorted_ranges(df, order_by, num_partitions).withColumn("_pos", F.monotonically_increasing_id())
     )
-    ranged = materialize(ranged)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -66,11 +75,8 @@ def assign_dense_keys(
 def _assign_weighted(
     df: DataFrame, order_by: list[str | Column], name: str, offset: int, num_partitions: int | None, weight: str
 ) -> DataFrame:
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        _sorted_ranges(df, order_by, num_partitions)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )

@@ -23,6 +23,7 @@ from reservekit.operators import exposure as ex
 from reservekit.operators import lifecycle as lc
 from reservekit.operators import silver as sv
 from reservekit.operators import triangles as tri
+from reservekit.operators.checks import column_test_failures
 from reservekit.operators.staging import (
     current_policies,
     distinct_by,
@@ -39,7 +40,7 @@ from reservekit.plans.ledger import keyed_lifecycle_ledger
 from reservekit.plans.portfolio import earned_premium_monthly_job
 from reservekit.sources import sinks
 from reservekit.plans.reserving import CELL_COLUMNS, staged_ledger
-from reservekit.sources.book import materialize, materialize_small, read_table, table_path, work_dir, write_result
+from reservekit.sources.book import is_missing, materialize_small, read_table, table_path, work_dir, write_result
 from reservekit.sources.landing import add_lineage, describe_dataset, normalize_types, open_dataset
 
 SILVER_PARTITIONS = {
@@ -121,7 +122,8 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str, exact
     before, and then
     points the catalog views ``silver.<table>`` at it, so a rerun replaces
     what readers of the views see, one table at a time. The policy history is built from the
-    deduplicated policies and endorsements, quarantined ones included. Returns the row counts per table.
+    deduplicated policies and endorsements, quarantined ones included. A row held back is kept whole, as
+    JSON, beside its reasons. Returns the row counts per table.
     """
     silver_root = silver_root.rstrip("/") if exact_folder else silver_run_folder(silver_root)
     raw = {name: read_table(spark, raw_root, name) for name in SILVER_PARTITIONS}
@@ -133,54 +135,38 @@ def bronze_to_silver(spark: SparkSession, raw_root: str, silver_root: str, exact
         "claims_truth": raw["claims_truth"],
     }
     counts = []
-    rejects = []
-    held = []
+    held = {}
     for name, df in deduped.items():
         # Persisted, not written: the deduplicated table feeds the silver
         # write, the reject rows and the counts; a lost block is recomputed
         # from the source.
         flagged = sv.split_silver(df, sv.silver_rules()[name]).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(flagged)
         good = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
         sinks.write_table(good, f"{silver_root}/{name}", SILVER_PARTITIONS[name])
-        bad = flagged.filter(F.size("_reasons") > 0)
-        rejects.append(
-            bad.select(
-                F.lit(name).alias("table_name"),
-                F.col(df.columns[0]).cast("bigint").alias("row_key"),
-                F.array_join("_reasons", ",").alias("reason"),
-            )
+        bad = flagged.filter(F.size("_reasons") > 0).select(
+            F.lit(name).alias("table_name"),
+            F.col(df.columns[0]).cast("bigint").alias("row_key"),
+            F.array_join("_reasons", ",").alias("reason"),
+            F.to_json(F.struct(*df.columns)).alias("row"),
         )
-        stats = flagged.agg(
-            F.count_if(F.size("_reasons") == 0).alias("written"),
-            F.count_if(F.size("_reasons") > 0).alias("quarantined"),
-        )
-        counts.append(
-            stats.crossJoin(raw[name].agg(F.count(F.lit(1)).alias("read"))).select(
-                F.lit(name).alias("table_name"),
-                F.col("read").alias("rows_read"),
-                F.col("written").alias("rows_written"),
-                F.col("quarantined").alias("rows_quarantined"),
-            )
-        )
-    reject_df = rejects[0]
-    for r in rejects[1:]:
-        reject_df = reject_df.unionByName(r)
-    reject_df.write.mode("errorifexists").parquet(f"{silver_root}/quarantine")
-    current, updates = (held[list(deduped).index(name)].drop("_reasons") for name in ("policies", "policy_updates"))
-    sv.policy_history(current, updates).write.mode("errorifexists").parquet(
-        f"{silver_root}/policy_history"
-    )
+        bad.write.mode("append").parquet(f"{silver_root}/quarantine")
+        stats = flagged.groupBy(F.size("_reasons") > 0).count().collect()  # at most two rows
+        by_fate = {bool(is_bad): n for is_bad, n in stats}
+        counts.append((name, raw[name].count(), by_fate.get(False, 0), by_fate.get(True, 0)))
+        if name in ("policies", "policy_updates"):
+            held[name] = flagged  # the history below reads them
+        else:
+            flagged.unpersist()
+    current, updates = (held[name].drop("_reasons") for name in ("policies", "policy_updates"))
+    sv.policy_history(current, updates).write.mode("errorifexists").parquet(f"{silver_root}/policy_history")
+    for df in held.values():
+        df.unpersist()
     sinks.ensure_namespace(spark, "silver", f"{silver_root}/_catalog/silver.db")
     for name in [*SILVER_PARTITIONS, "quarantine", "policy_history"]:
         sinks.publish_view(spark, "silver", name, f"{silver_root}/{name}")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    out = materialize(out)
-    for df in held:
-        df.unpersist()
-    return out
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"
+    )
 
 
 def bronze_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
@@ -267,13 +253,14 @@ def _marts(spark: SparkSession, root: str, incurred_tail: float = 1.0):
     dev = tri.development_cells(cells)
     development = tri.claim_development(tri.triangle_spine(dev, tri.valuation_bounds(cells)), dev)
     triangle = materialize_small(tri.loss_triangle(development))
-    factors = cl.ata_factors(triangle, incurred_tail=incurred_tail)
+    factors = cl.ata_factors(triangle, incurred_tail=incurred_tail, strict=False)  # the checks report bad ones
     reserves = cl.chain_ladder_reserve(triangle, factors)
     truth = bt.true_ultimates(stage_truth(read_table(spark, root, "claims_truth")))
     backtest = bt.reserve_backtest(reserves, truth)
     return triangle, factors, reserves, backtest
 
 
+MARTS = ("fct_loss_triangle", "fct_ata_factors", "fct_chain_ladder_reserve", "fct_reserve_backtest")
 RAW_VIEWS = {
     "stg_policies": "policies",
     "stg_claims": "claims",
@@ -306,32 +293,26 @@ def publish_views(spark: SparkSession, root: str, target: str, triangle_path: st
     return list(RAW_VIEWS)
 
 
-def publish_models(spark: SparkSession, root: str, target: str) -> DataFrame:
+def publish_models(spark: SparkSession, root: str, target: str, premiums_path: str | None = None) -> DataFrame:
     """Staging and intermediate results as views, marts as stored tables, one namespace per layer.
 
-    Existing objects are replaced. Monthly premiums are no raw table, so they
-    are stored first and their view reads them. Returns one row per published object.
+    Existing objects are replaced. The view of monthly premiums reads ``premiums_path``; without
+    it, they are worked out from the policies and stored first. Returns one row per published object.
     """
     target = target.rstrip("/")
-    triangle, factors, reserves, backtest = _marts(spark, root)
-    tables = {
-        "fct_loss_triangle": triangle,
-        "fct_ata_factors": factors,
-        "fct_chain_ladder_reserve": reserves,
-        "fct_reserve_backtest": backtest,
-    }
+    tables = dict(zip(MARTS, _marts(spark, root)))
     version = uuid.uuid4().hex
     sinks.ensure_namespace(spark, "marts", f"{target}/marts.db")
     for name, df in tables.items():
-        # Replacing an external table drops only its catalog entry; the new
-        # data goes to a new folder, so nothing stored before is deleted.
         path = f"{target}/marts/{name}/_v={version}"
-        df.write.mode("overwrite").option("path", path).saveAsTable(f"`marts`.`{name}`")
+        df.write.mode("errorifexists").parquet(path)
+        sinks.publish_table(spark, "marts", name, path)
     staging = publish_views(spark, root, target, f"{target}/marts/fct_loss_triangle/_v={version}")
-    premiums = earned_premium_monthly_job(spark, root)
-    path = f"{target}/landed/premiums/_v={version}"
-    premiums.write.mode("errorifexists").parquet(path)
-    sinks.publish_query(spark, "staging", "stg_premiums", staged_columns("premiums", premiums.columns), path)
+    if premiums_path is None:
+        premiums_path = f"{target}/landed/premiums/_v={version}"
+        earned_premium_monthly_job(spark, root).write.mode("errorifexists").parquet(premiums_path)
+    columns = staged_columns("premiums", spark.read.parquet(premiums_path).columns)
+    sinks.publish_query(spark, "staging", "stg_premiums", columns, premiums_path)
     rows = [(name, "staging", "view") for name in [*staging, "stg_premiums"]]
     rows += [("int_claim_development", "intermediate", "view"), *[(name, "marts", "table") for name in tables]]
     return spark.createDataFrame(rows, "object_name string, layer string, kind string")
@@ -342,41 +323,126 @@ def publish_models_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_models(spark, root, work_dir(spark, "models"))
 
 
+#: Column tests of the published models: layer, model, then (column, test, argument).
+MEASURE_VALUES = ["paid", "incurred"]
+MODEL_TESTS: list[tuple[str, str, list[tuple[str, str, object]]]] = [
+    ("staging", "stg_premiums", [
+        ("premium_id", "not_null", None),
+        ("premium_id", "unique", None),
+        ("policy_id", "not_null", None),
+        ("policy_id", "relationships", "stg_policies"),
+        ("earned_premium", "not_null", None),
+    ]),
+    ("intermediate", "int_claim_development", [
+        ("line_of_business", "not_null", None),
+        ("measure", "accepted_values", MEASURE_VALUES),
+        ("accident_year", "not_null", None),
+        ("development_age", "not_null", None),
+        ("incremental_amount", "not_null", None),
+    ]),
+    ("marts", "fct_loss_triangle", [
+        ("measure", "accepted_values", MEASURE_VALUES),
+        ("cumulative_amount", "not_null", None),
+    ]),
+    ("marts", "fct_ata_factors", [("ata_factor", "not_null", None), ("cdf_to_ultimate", "not_null", None)]),
+    ("marts", "fct_chain_ladder_reserve", [
+        ("method", "accepted_values", MEASURE_VALUES),
+        ("ultimate_loss", "not_null", None),
+    ]),
+    ("marts", "fct_reserve_backtest", [("true_ultimate_loss", "not_null", None)]),
+]
+
+
+def check_published_models(spark: SparkSession, path: str) -> DataFrame:
+    """Run :data:`MODEL_TESTS` on the models as published and record the counts in ``path``, failing or not.
+
+    Returns what was recorded; :func:`reservekit.plans.quality.require_passed` stops later steps by it.
+    """
+    parents = {"stg_policies": spark.table("staging.stg_policies")}
+    counts = [
+        column_test_failures(model, spark.table(f"`{layer}`.`{model}`"), tests, parents)
+        for layer, model, tests in MODEL_TESTS
+    ]
+    rows = counts[0]
+    for more in counts[1:]:
+        rows = rows.unionByName(more)
+    return write_result(rows.withColumn("passed", F.col("failures") == 0), "model-checks", path)
+
+
+def check_model_columns_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish the models of the book and run the column tests declared for them."""
+    publish_models(spark, root, work_dir(spark, "models"))
+    return check_published_models(spark, path or work_dir(spark, "model-checks"))
+
+
+def load_and_build_models(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Load the raw tables, build every model from the loaded copies alone, and test the models.
+
+    Each run loads into a folder of its own under ``target``, so all models read one set of table
+    versions: rows that reach ``root`` later change none of them before the next run. Monthly
+    premiums are worked out from the loaded policies and loaded as a table like the others. The
+    counts of the column tests are recorded in the run's ``checks`` folder. Returns one row
+    per model with its rows, read back by name.
+    """
+    run = f"{target.rstrip('/')}/load-{uuid.uuid4().hex}"
+    loaded, landed = f"{run}/tables", f"{run}/landed"
+    sinks.load_tables(spark, root, loaded, [t for t in LOAD_TABLES if t != "policy_updates"])
+    premiums = earned_premium_monthly_job(spark, loaded).withColumn("earned_premium", F.col("earned_premium").cast("double"))
+    premiums.write.parquet(f"{landed}/premiums")
+    sinks.load_tables(spark, landed, loaded, ["premiums"])
+    models = publish_models(spark, loaded, f"{run}/models", f"{loaded}/premiums").collect()
+    check_published_models(spark, f"{run}/checks")
+    rows = [(m["object_name"], m["layer"], spark.table(f"`{m['layer']}`.`{m['object_name']}`").count()) for m in models]
+    return spark.createDataFrame(rows, "object_name string, layer string, row_count bigint")
+
+
+def load_and_build_models_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the book under a fresh folder and build and test its models."""
+    return load_and_build_models(spark, root, work_dir(spark, "loaded-models"))
+
+
+def write_marts(spark: SparkSession, root: str, target: str, incurred_tail: float = 1.0) -> str:
+    """Write the marts and the counts of the standard checks to a new folder under ``target``; publish nothing.
+
+    Returns the folder: marts lie in its ``build`` folder, the counts in ``checks``.
+    """
+    folder = f"{target.rstrip('/')}/build-{uuid.uuid4().hex}"
+    for name, df in zip(MARTS, _marts(spark, root, incurred_tail)):
+        df.write.mode("errorifexists").parquet(f"{folder}/build/{name}")
+    quality.run_all_checks_job(spark, root, f"{folder}/checks")
+    return folder
+
+
+def publish_marts(spark: SparkSession, root: str, folder: str) -> None:
+    """Point every view at the build in ``folder``, which must have passed its checks.
+
+    Otherwise :class:`reservekit.plans.quality.ChecksFailed` is raised and all views, staging and
+    development included, stay with the last build that passed.
+    """
+    quality.require_passed(spark, f"{folder}/checks")
+    publish_views(spark, root, folder, f"{folder}/build/fct_loss_triangle")
+    sinks.ensure_namespace(spark, "marts", f"{folder}/marts.db")
+    for name in MARTS:
+        sinks.publish_table(spark, "marts", name, f"{folder}/build/{name}")
+
+
 def build_reserving_marts(
     spark: SparkSession, root: str, target: str, fail_on_checks: bool = True, incurred_tail: float = 1.0
 ) -> DataFrame:
     """Build the reserving marts, then run the standard checks as a gate.
 
-    Staging and development are views over stored files; the triangle, factors, reserves
-    and backtest are written under a new ``target/build-<id>/build`` folder.
-    The check counts are always written beside them, to ``checks``. Only when every check passes are
-    the marts published in the ``marts`` namespace, so consumers never read
-    a build that failed its checks; with ``fail_on_checks`` a failure then
-    raises :class:`reservekit.plans.quality.ChecksFailed`. Returns the
-    reserve rows as written.
+    The triangle, factors, reserves and backtest are written first, with the check counts
+    beside them. Only when every check passes are they published, with staging and development
+    as views over stored files; so consumers never read a build that failed. A failure is then
+    raised, unless ``fail_on_checks`` is off. Returns the reserve rows as written.
     """
-    target = f"{target.rstrip('/')}/build-{uuid.uuid4().hex}"
-    triangle, factors, reserves, backtest = _marts(spark, root, incurred_tail)
-    written = {
-        "fct_loss_triangle": triangle,
-        "fct_ata_factors": factors,
-        "fct_chain_ladder_reserve": reserves,
-        "fct_reserve_backtest": backtest,
-    }
-    for name, df in written.items():
-        df.write.mode("errorifexists").parquet(f"{target}/build/{name}")
-    publish_views(spark, root, target, f"{target}/build/fct_loss_triangle")
-    counts = quality.run_all_checks_job(spark, root)
-    counts.write.mode("errorifexists").parquet(f"{target}/checks")
-    recorded = spark.read.parquet(f"{target}/checks")
-    failed = [(r["check_name"], int(r["failures"])) for r in recorded.collect()]
-    if not any(n for _, n in failed):
-        sinks.ensure_namespace(spark, "marts", f"{target}/marts.db")
-        for name in written:
-            sinks.publish_view(spark, "marts", name, f"{target}/build/{name}")
-    elif fail_on_checks:
-        raise quality.ChecksFailed(failed, f"{target}/checks")
-    return spark.read.parquet(f"{target}/build/fct_chain_ladder_reserve")
+    folder = write_marts(spark, root, target, incurred_tail)
+    try:
+        publish_marts(spark, root, folder)
+    except quality.ChecksFailed:
+        if fail_on_checks:
+            raise
+    return spark.read.parquet(f"{folder}/build/fct_chain_ladder_reserve")
 
 
 def build_reserving_marts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -395,7 +461,9 @@ def _step_output(spark: SparkSession, marker: str) -> str | None:
     """The output recorded by a completed step, or None when the step has not completed."""
     try:
         row = spark.read.json(marker).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return row["output"] if row is not None else None
 
@@ -407,10 +475,11 @@ def daily_reserving_run(
     retries: int = 2,
     raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Raw to silver, load, build marts, quality gate; retrying steps and resuming after a stop.
+    """Raw to silver, load, write marts, quality gate, publish; retrying steps and resuming after a stop.
 
-    The marts read the loaded tables, which hold the whole ledger, so no
-    quarantined amount is missing from the reserves; the gate reads the silver tables.
+    The marts and their checks read the loaded tables, which hold the whole ledger, so no
+    quarantined amount is missing from the reserves. The checks run once, as the marts are
+    written; the gate decides by their recorded counts, and only a build that passes is published.
 
     Each step writes a marker under ``run_root/_steps`` when it completes,
     holding the folder it produced; calling again with the same ``run_root``
@@ -434,20 +503,23 @@ def daily_reserving_run(
         sinks.load_tables(spark, raw_root, folder, LOAD_TABLES).collect()
         return folder
 
-    def build_marts() -> str:
-        folder = f"{run_root}/marts"
-        build_reserving_marts(spark, outputs["load"], folder, fail_on_checks=False).count()
-        return folder
+    def write_build() -> str:
+        return write_marts(spark, outputs["load"], f"{run_root}/marts")
 
     def quality_gate() -> str:
-        quality.quality_gate(spark, outputs["raw_to_silver"], f"{run_root}/checks/{uuid.uuid4().hex}")
-        return outputs["raw_to_silver"]
+        quality.require_passed(spark, f"{outputs['write_marts']}/checks")
+        return outputs["write_marts"]
+
+    def publish() -> str:
+        publish_marts(spark, outputs["load"], outputs["write_marts"])
+        return outputs["write_marts"]
 
     steps: list[tuple[str, Callable[[], str]]] = [
         ("raw_to_silver", raw_to_silver),
         ("load", load),
-        ("build_marts", build_marts),
+        ("write_marts", write_build),
         ("quality_gate", quality_gate),
+        ("publish_marts", publish),
     ]
     log = []
     stopped = False

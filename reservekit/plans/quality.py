@@ -187,10 +187,22 @@ class ChecksFailed(RuntimeError):
         self.path = path
 
 
-def run_all_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    """Failure count per standard check, without raising; inputs are built once for all."""
+def run_all_checks_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Failure count per standard check, recorded in ``path`` whether checks pass or not.
+
+    Inputs are built once for all checks. Nothing is raised here: :func:`require_passed`
+    stops later steps by what was recorded.
+    """
     inputs = CheckInputs(spark, root, share=True)
-    return ck.failure_counts({name: check(inputs) for name, check in STANDARD_CHECKS.items()})
+    counts = ck.failure_counts({name: check(inputs) for name, check in STANDARD_CHECKS.items()})
+    return write_result(counts, "checks", path)
+
+
+def require_passed(spark: SparkSession, path: str) -> None:
+    """Raise :class:`ChecksFailed` if the counts recorded in ``path`` show a failing check."""
+    rows = [(".".join(r[:-2]), int(r["failures"])) for r in spark.read.parquet(path).collect()]  # one row per check
+    if any(n for _, n in rows):
+        raise ChecksFailed(rows, path)
 
 
 def quality_gate(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -200,8 +212,6 @@ def quality_gate(spark: SparkSession, root: str, path: str | None = None) -> Dat
     records them; the caller's later steps do not run after a raise.
     """
     path = path or work_dir(spark, "checks")
-    counts = write_result(run_all_checks_job(spark, root), "checks", path)
-    rows = [(r["check_name"], int(r["failures"])) for r in counts.collect()]
-    if any(n for _, n in rows):
-        raise ChecksFailed(rows, path)
+    counts = run_all_checks_job(spark, root, path)
+    require_passed(spark, path)
     return counts

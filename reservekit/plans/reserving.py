@@ -17,6 +17,7 @@ from reservekit.operators import backtest as bt
 from reservekit.operators import chain_ladder as cl
 from reservekit.operators import emergence as em
 from reservekit.operators import triangles as tri
+from reservekit.operators import uncertainty as un
 from reservekit.operators.staging import (
     distinct_claims,
     distinct_transactions,
@@ -138,6 +139,12 @@ def chain_ladder_reserve_job(spark: SparkSession, root: str, path: str | None =
     return write_result(triangle_of(book_cells(spark, root))[2], "reserves", path)
 
 
+def reserve_standard_error_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chain ladder losses without tail, with the standard error of each."""
+    triangle, _, _ = triangle_of(book_cells(spark, root))
+    return un.reserve_standard_error(triangle)
+
+
 def true_ultimates_job(spark: SparkSession, root: str) -> DataFrame:
     """True ultimate loss and unreported claims per line and accident year."""
     return bt.true_ultimates(stage_truth(read_table(spark, root, "claims_truth")))

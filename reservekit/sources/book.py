@@ -39,15 +39,18 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str]:
 
 
 def _candidates(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    number, newest = current_version(spark, root)
+    if number:
+        yield f"{newest}/{name}"
     yield f"{root.rstrip('/')}/{name}.parquet"
-    yield f"{current_version(spark, root)[1]}/{name}"
     yield f"{root.rstrip('/')}/{name}"
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` or a ``name`` folder.
 
-    Of a book that was replaced, it is the folder of the newest version.
+    Of a book that was replaced, it is the folder of the newest version. Every
+    reader, loader and writer of a book finds its tables by this rule.
     """
     for candidate in _candidates(spark, root, name):
         try:
@@ -59,19 +62,34 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     raise FileNotFoundError(f"table {name!r} not found under {root}: no {name}.parquet file or {name} folder")
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the book under ``root`` holds table ``name`` in any form."""
+    try:
+        table_path(spark, root, name)
+        return True
+    except FileNotFoundError:
+        return False
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw book table with its declared schema (no inference).
+    """Read a raw book table with its declared types.
 
-    The first location that exists is read; the files are listed once.
+    The first location that exists is read. A copy that a verified load made
+    (it has ``_loaded_at``) holds wider landing types, which are narrowed again.
     """
     schema = RAW_SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
     for candidate in _candidates(spark, root, name):
         try:
-            return reader.parquet(candidate)
+            stored = spark.read.parquet(candidate)
         except AnalysisException as error:
             if not is_missing(error):
                 raise
+            continue
+        if schema is None:
+            return stored
+        if "_loaded_at" in stored.columns:
+            return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema if f.name in stored.columns])
+        return spark.read.schema(schema).parquet(candidate)
     raise FileNotFoundError(f"table {name!r} not found under {root}: no {name}.parquet file or {name} folder")
 
 

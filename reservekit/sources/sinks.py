@@ -13,34 +13,16 @@ import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from reservekit.schemas import BOOK_PARTITIONS
-from reservekit.sources.book import current_version, is_missing, version_log
+from reservekit.schemas import BOOK_PARTITIONS, RAW_SCHEMAS
+from reservekit.sources.book import current_version, has_table, table_path, version_log
 from reservekit.sources.landing import add_lineage, normalize_types, open_dataset
 
-CALENDAR_COLUMNS = (
-    "effective_date",
-    "exposure_end_date",
-    "earned_period",
-    "accident_date",
-    "report_date",
-    "closed_date",
-    "transaction_date",
-)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return False
+#: Columns that a raw table declares as dates are stored as dates, whatever type they arrive in.
+CALENDAR_COLUMNS = {f.name for schema in RAW_SCHEMAS.values() for f in schema if isinstance(f.dataType, DateType)}
 
 
 def _quote(name: str) -> str:
@@ -100,7 +82,7 @@ def write_book(
     what was written; views that exist already count as an existing book.
     """
     root = root.rstrip("/")
-    existing = [name for name in tables if _exists(spark, f"{root}/{name}")]
+    existing = [name for name in tables if has_table(spark, root, name)]
     published = [name for name in tables if namespace and spark.catalog.tableExists(f"{_quote(namespace)}.{_quote(name)}")]
     if (existing or published) and not overwrite:
         raise FileExistsError(f"book tables already exist under {root}: {', '.join(existing or published)}")
@@ -147,6 +129,24 @@ def publish_query(spark: SparkSession, namespace: str, name: str, columns: list[
     return qualified
 
 
+def publish_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
+    """Point table ``namespace.name`` at the Parquet data in ``path``.
+
+    Where the columns stay the same this is one catalog change, so readers see the old data or
+    the new. Otherwise the catalog entry is made anew; the data it stood for stays where it is.
+    """
+    qualified = f"{_quote(namespace)}.{_quote(name)}"
+    if spark.catalog.tableExists(qualified):
+        is_view = spark.catalog.getTable(qualified).tableType == "VIEW"
+        if not is_view and spark.table(qualified).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(qualified)
+            return qualified
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    return qualified
+
+
 class LoadMismatch(RuntimeError):
     """A side copy's row count differed from its source; the live table was kept."""
 
@@ -176,10 +176,7 @@ def load_tables(
     partitions = BOOK_PARTITIONS if partitions is None else partitions
     source_root, target_root = source_root.rstrip("/"), target_root.rstrip("/")
     names = list(tables)
-    discovered = {}
-    for name in names:
-        path = f"{source_root}/{name}.parquet" if _exists(spark, f"{source_root}/{name}.parquet") else f"{source_root}/{name}"
-        discovered[name] = open_dataset(spark, path)
+    discovered = {name: open_dataset(spark, table_path(spark, source_root, name)) for name in names}
     ensure_namespace(spark, namespace, f"{target_root}/{namespace}.db")
     results = []
     for name in names:

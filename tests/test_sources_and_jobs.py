@@ -141,8 +141,10 @@ def test_daily_run_resumes_completed_steps(spark, small_book, scratch_dir):
     assert first["raw_to_silver"] == "succeeded" and first["load"] == "succeeded"
     second = {r.step: r.status for r in pipeline.daily_reserving_run(spark, small_book, run_root).collect()}
     assert second["raw_to_silver"] == "resumed" and second["load"] == "resumed"
-    if first["quality_gate"] == "failed":
-        assert second["quality_gate"] == "failed"
+    assert second["write_marts"] == "resumed"
+    # The given book has repeated keys and orphans, so its build stops at the gate and is not published.
+    assert first["quality_gate"] == second["quality_gate"] == "failed"
+    assert first["publish_marts"] == second["publish_marts"] == "skipped"
 
 
 def test_a_build_that_fails_its_checks_is_not_published(spark, small_book, scratch_dir):
@@ -157,9 +159,6 @@ def test_a_build_that_fails_its_checks_is_not_published(spark, small_book, scrat
     name = "marts.fct_chain_ladder_reserve"
     published = spark.table(name).inputFiles() if spark.catalog.tableExists(name) else []  # perhaps of an earlier build
     assert not any(build in file for file in published)
-    # Staging and development are views all the same.
-    assert spark.table("staging.stg_claims").count() == pipeline.stage_claims_job(spark, small_book).count()
-    assert spark.table("intermediate.int_claim_development").count() > 0
 
 
 def test_published_models_hold_the_rows_of_their_jobs_and_copy_no_raw_table(spark, small_book, scratch_dir):

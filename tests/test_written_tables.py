@@ -7,7 +7,8 @@ from datetime import date
 
 import pytest
 
-from reservekit.plans import ledger, quality, reserving
+from reservekit.operators.checks import column_test_failures
+from reservekit.plans import ledger, pipeline, quality, reserving
 from reservekit.schemas import CLAIMS, LINE_ASSUMPTIONS
 from reservekit.sources import sinks
 from reservekit.sources.book import read_table
@@ -71,6 +72,63 @@ def test_replaced_book_is_what_readers_of_the_folder_get(spark, scratch_dir):
     assert spark.table("book_case.claim_transactions").count() == ledger_rows.count()
 
 
+def test_loads_and_writers_see_the_newest_version_of_a_book(spark, scratch_dir):
+    root = f"{scratch_dir}/book"
+    ledger_rows = six_claim_ledger(spark)
+    ledger_rows.write.parquet(f"{root}/claim_transactions.parquet")
+    with pytest.raises(FileExistsError):
+        sinks.write_book(spark, {"claim_transactions": ledger_rows}, root)
+    part = ledger_rows.where("claim_id = 4")
+    sinks.write_book(spark, {"claim_transactions": part}, root, overwrite=True)
+    assert read_table(spark, root, "claim_transactions").count() == part.count() == 4
+    loaded = sinks.load_tables(spark, root, f"{scratch_dir}/warehouse", ["claim_transactions"], namespace="newest_case")
+    assert loaded.first().rows_loaded == 4
+
+
+def test_models_stay_with_their_load_until_the_next(spark, small_book, scratch_dir):
+    root = f"{scratch_dir}/source"
+    for name in ("policies", "claims", "claim_transactions", "claims_truth"):
+        read_table(spark, small_book, name).write.parquet(f"{root}/{name}")
+    built = {r.object_name: r.row_count for r in pipeline.load_and_build_models(spark, root, f"{scratch_dir}/target").collect()}
+    ledger_rows = read_table(spark, root, "claim_transactions").count()
+    assert len(built) == 10 and built["stg_claim_transactions"] == ledger_rows
+    assert built["fct_loss_triangle"] == built["int_claim_development"] > 0
+    read_table(spark, small_book, "claim_transactions").write.mode("append").parquet(f"{root}/claim_transactions")
+    assert spark.table("staging.stg_claim_transactions").count() == ledger_rows
+    again = {r.object_name: r.row_count for r in pipeline.load_and_build_models(spark, root, f"{scratch_dir}/target").collect()}
+    assert again == built | {"stg_claim_transactions": 2 * ledger_rows}
+    (checks, _) = sorted(os.listdir(f"{scratch_dir}/target"))
+    assert spark.read.parquet(f"{scratch_dir}/target/{checks}/checks").count() == 17
+
+
+def test_column_tests_count_failing_rows(spark):
+    model = spark.createDataFrame([(1, "paid", 7), (1, "Paid", 8), (2, None, None), (None, "paid", 9)], "id int, kind string, ref int")
+    parents = {"parent": spark.createDataFrame([(7,), (9,)], "key int")}
+    tests = [("id", "not_null", None), ("id", "unique", None), ("kind", "accepted_values", ["paid"]), ("ref", "relationships", "parent")]
+    found = column_test_failures("m", model, tests, parents).collect()
+    assert {(r.column_name, r.test): r.failures for r in found} == {
+        ("id", "not_null"): 1, ("id", "unique"): 1, ("kind", "accepted_values"): 1, ("ref", "relationships"): 1
+    }
+
+
+def test_a_failed_build_leaves_every_view_as_it_was(spark, small_book, six_claims, scratch_dir, monkeypatch):
+    checks = quality.STANDARD_CHECKS
+
+    def only(name):
+        monkeypatch.setattr(quality, "STANDARD_CHECKS", {name: checks[name]})
+
+    only("check_paid_never_decreases")
+    for name in ("policies", "claims"):
+        read_table(spark, small_book, name).limit(0).write.parquet(f"{six_claims}/{name}")
+    pipeline.build_reserving_marts(spark, six_claims, f"{scratch_dir}/marts")
+    views = [f"staging.{v}" for v in pipeline.RAW_VIEWS] + ["intermediate.int_claim_development", *[f"marts.{m}" for m in pipeline.MARTS]]
+    before = {v: sorted(map(str, spark.table(v).collect())) for v in views}
+    only("check_unique_keys")
+    with pytest.raises(quality.ChecksFailed):
+        pipeline.build_reserving_marts(spark, small_book, f"{scratch_dir}/marts")
+    assert {v: sorted(map(str, spark.table(v).collect())) for v in views} == before
+
+
 def test_failing_gate_names_the_recorded_counts(spark, small_book, scratch_dir):
     path = f"{scratch_dir}/counts"
     with pytest.raises(quality.ChecksFailed, match="counts recorded in") as failed:
