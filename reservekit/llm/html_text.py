@@ -1,12 +1,14 @@
 """Main text of web pages by two passes over their blocks.
 
-The markup is cut into blocks of text. The first pass decides each block on its
-own: elements that never hold main text are left out, blocks of links are
-boilerplate, and so are long blocks with few function words outside an article;
-long blocks with many function words are main text. On a page in a language whose
-function words are not known, all long blocks but those of links are. Short blocks say too little
-by themselves; the second pass gives them the verdict of their nearest decided
-neighbours.
+The markup is cut into blocks of text; elements that never hold main text are
+left out. The first pass decides each block on its own: blocks of links are
+boilerplate, long blocks with many function words are main text. On a page in a
+language whose function words are not known, all long blocks but those of links are.
+Short blocks, and long ones of an article with few function words, say too little by
+themselves; the second pass gives them the verdict of their nearest decided neighbours.
+
+Article elements are one more sign: the main text lies inside or outside them, wherever
+the first pass found more of it.
 """
 
 from __future__ import annotations
@@ -152,43 +154,51 @@ class _Page:
                 break
 
 
-def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page, one line per block."""
-    blocks = _Page(html).blocks
-    has_main = any(main for _, _, main in blocks)
+def decide_blocks(blocks: list[tuple[str, int, bool]], rules: BlockRules = BlockRules()) -> list[bool | None]:
+    """First pass: whether each block (text, characters in links, inside an article) is main text; None if unclear."""
     verdicts: list[bool | None] = []
-    shares: dict[int, tuple[int, int]] = {}  # function words and words of long blocks outside articles
-    for text, linked, main in blocks:
-        if linked > rules.max_link_density * len(text) or has_main and not main:
+    shares: dict[int, tuple[int, int]] = {}  # function words and words of long blocks
+    for i, (text, linked, _) in enumerate(blocks):
+        if linked > rules.max_link_density * len(text):
             verdicts.append(False)
         elif len(text) < rules.short:
             verdicts.append(None)
-        elif main:
-            verdicts.append(True)
         else:
             words = WORD.findall(text.lower())
-            shares[len(verdicts)] = sum(w in FUNCTION_WORDS for w in words), max(1, len(words))
+            shares[i] = sum(w in FUNCTION_WORDS for w in words), max(1, len(words))
             verdicts.append(True)
     common, every = (sum(share[k] for share in shares.values()) for k in range(2))
     if common >= rules.min_function_words * every:  # the page is in a known language
         for i, (common, every) in shares.items():
-            verdicts[i] = common >= rules.min_function_words * every
-    before, after = [0] * len(blocks), [0] * len(blocks)
-    for steps, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
+            if common < rules.min_function_words * every:
+                verdicts[i] = None if blocks[i][2] else False
+    return verdicts
+
+
+def inherit_verdicts(verdicts: list[bool | None]) -> list[bool]:
+    """Second pass: unclear blocks take the verdict of the nearest decided one; main text wins at equal distance."""
+    near: list[list[tuple[int, bool]]] = [[] for _ in verdicts]
+    for order in (range(len(verdicts)), range(len(verdicts) - 1, -1, -1)):
         last = None
         for i in order:
-            last = i if verdicts[i] is not None and (not has_main or blocks[i][2]) else last
-            steps[i] = -1 if last is None else last
-    kept = []
-    for i, (text, _, main) in enumerate(blocks):
-        verdict = verdicts[i]
-        if verdict is None:
-            near = [(abs(i - j), not verdicts[j]) for j in (before[i], after[i]) if j >= 0]
-            verdict = not min(near)[1] if near else True
-            verdict = verdict or main
-        if verdict:
-            kept.append(text)
-    return "\n".join(kept)
+            last = i if verdicts[i] is not None else last
+            if last is not None:
+                near[i].append((abs(i - last), not verdicts[last]))
+    return [not min(found)[1] if found else True for found in near]
+
+
+def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
+    """The main text of one page, one line per block."""
+    blocks = _Page(html).blocks
+    verdicts = decide_blocks(blocks, rules)
+    found = {inside: sum(len(b[0]) for b, v in zip(blocks, verdicts) if v and b[2] == inside) for inside in (True, False)}
+    if any(inside for _, _, inside in blocks):
+        side = found[True] >= found[False]
+        chosen = [i for i, block in enumerate(blocks) if block[2] == side]
+    else:
+        chosen = list(range(len(blocks)))
+    kept = inherit_verdicts([verdicts[i] for i in chosen])
+    return "\n".join(blocks[i][0] for i, keep in zip(chosen, kept) if keep)
 
 
 def extract_text(pages: DataFrame, rules: BlockRules = BlockRules(), keep: list[str] | None = None) -> DataFrame:

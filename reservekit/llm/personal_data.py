@@ -177,18 +177,19 @@ def find_personal_data(docs: DataFrame, settings: DisclosureSettings = Disclosur
 def mask_personal_data(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings()) -> DataFrame:
     """``docs`` with every span of personal data replaced by the name of its kind."""
     found = find_personal_data(docs, settings).where(F.size("personal") > 0).select("doc_key", "personal").distinct()
-    masks = F.array(*[F.lit(MASKS[kind]) for kind in KINDS])
+    masks, text = F.array(*[F.lit(MASKS[kind]) for kind in KINDS]), F.col("row.text")
 
     def replace(state: Column, span: Column) -> Column:
-        clear = F.substring("text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        clear = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         mask = F.when(span["start"] >= state["at"], F.get(masks, span["kind"])).otherwise("")
         return F.struct(F.concat(state["out"], clear, mask).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
     done = F.aggregate("personal", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), replace)
-    masked = F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text")))
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(found, F.col("_key") == F.col("doc_key"), "left")
-    text = F.when(F.col("personal").isNull(), F.col("text")).otherwise(masked)
-    return joined.withColumn("text", text).select(*docs.columns)
+    masked = F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    # a row travels as one value, so its own columns may have any name
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("doc_key"))
+    joined = rows.join(found, "doc_key", "left").withColumn("masked", F.when(F.col("personal").isNull(), text).otherwise(masked))
+    return joined.select(*[F.col("masked").alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def personal_data_digests(docs: DataFrame) -> DataFrame:
