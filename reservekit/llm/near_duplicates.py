@@ -278,10 +278,13 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     placed = store(profiles.select("doc_id", *identity).join(classes, identity, "left"))
     texts = placed.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("v"), F.max("node").alias("u"))
     several = texts.where("u > v").select("doc_id", "v")
+    without = placed.where("node is null").drop("node")  # a row without words belongs where its document's other rows do
+    without = without.join(texts.select("doc_id", F.col("v").alias("node")), "doc_id", "left")
+    rows = placed.where("node is not null").unionByName(without)
     joined = placed.join(several, "doc_id").select(F.col("node").alias("u"), "v")
     same = connected_components(found.toDF("u", "v").unionByName(more).unionByName(joined))
     return (
-        placed.join(same, "node", "left")
+        rows.join(same, "node", "left")
         .select(
             "doc_id",
             "n_shingles",

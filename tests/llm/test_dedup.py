@@ -9,6 +9,7 @@ from reservekit.llm.components import connected_components
 from reservekit.llm.line_dedup import deduplicate_lines
 from reservekit.llm.near_duplicates import keep_first_of_each_group, near_duplicates
 from reservekit.llm.repeated_spans import repeat_digests
+from tests.llm.conftest import prose
 
 
 def rows_of(df):
@@ -112,3 +113,11 @@ def test_lines_of_odd_rows(odd_docs, no_docs):
     assert found.count() == odd_docs.count() and found.columns[:4] == odd_docs.columns
     assert deduplicate_lines(no_docs).count() == 0
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_an_empty_row_follows_its_documents_other_text(spark):
+    base = prose(1, 60)
+    docs = spark.createDataFrame([(1, base), (2, base), (2, ""), (3, ""), (3, None)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect())
+    assert found == [(1, 1, True), (2, 1, False), (2, 1, False), (3, 3, True), (3, 3, True)]
+    assert {r["doc_id"] for r in keep_first_of_each_group(docs).collect()} == {1, 3}
