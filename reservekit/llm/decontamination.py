@@ -29,13 +29,16 @@ MASKS = ("110101110011", "101110011101", "111001101011")
 class OverlapSettings:
     """An overlap counts from ``min_words`` equal words, or ``min_share`` of a shorter item's words.
 
-    ``penalty`` is how many equal words one replaced word must be made up by.
+    ``penalty`` is how many equal words one replaced word must be made up by. A document is
+    dropped from ``drop_words`` equal words on: shorter items, down to a single word, are
+    reported wherever they stand, but so short a match says nothing about a document.
     """
 
     masks: tuple[str, ...] = MASKS
     min_words: int = 13
     min_share: float = 0.8
     penalty: int = 3
+    drop_words: int = 8
 
 
 def _one_case(text: str) -> Column:
@@ -167,6 +170,7 @@ def benchmark_overlaps(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
-    """The documents that overlap with no benchmark item, with their own columns."""
-    found = benchmark_overlaps(docs, benchmark, settings).select("doc_key").distinct()
+    """The documents without an overlap of ``drop_words`` equal words or more, with their own columns."""
+    found = benchmark_overlaps(docs, benchmark, settings).where(F.col("n_equal") >= settings.drop_words)
+    found = found.select("doc_key").distinct()
     return docs.join(found, row_key("doc_id", "text") == found["doc_key"], "left_anti")

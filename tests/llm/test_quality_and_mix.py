@@ -116,6 +116,46 @@ def test_short_items_are_found_word_for_word(spark):
     assert [tuple(r)[1:] for r in benchmark_overlaps(docs, benchmark).collect()] == [(1, 7, 1, 4, 4)]
 
 
+def test_very_short_items_are_reported_but_drop_no_document(spark):
+    texts = [(i, f"yes indeed {prose(i, 20)}") for i in range(4)] + [(9, f"{prose(77, 9)} and more")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, prose(77, 9))], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"]) for r in benchmark_overlaps(docs, benchmark).collect())
+    assert found == [(0, 1), (1, 1), (2, 1), (3, 1), (9, 2)]
+    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()} == {0, 1, 2, 3}
+
+
+def test_overlaps_match_a_comparison_at_every_place(spark):
+    """One replaced word never hides a passage; two can, where every mask needs one of them."""
+    items = {i: prose(500 + i, 30).split() for i in range(12)}
+    draw = np.random.default_rng(2)
+    texts = {}
+    for doc in range(60):
+        words, part = prose(600 + doc, 40).split(), list(items[doc % 12])[: int(draw.integers(8, 31))]
+        for at in draw.choice(len(part), doc % 3, replace=False):
+            part[at] = "replaced"
+        texts[doc] = words[:15] + part + words[15:]
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+
+    def best_score(document, item):
+        best = 0
+        for shift in range(-len(item) + 1, len(document)):
+            score = 0
+            for k in range(max(0, -shift), min(len(item), len(document) - shift)):
+                score = max(0, score + (1 if document[k + shift] == item[k] else -3))
+                best = max(best, score)
+        return best
+
+    expected = {(d, i): best_score(w, item) for d, w in texts.items() for i, item in items.items()}
+    found = {(r["doc_id"], r["item_id"]): r for r in benchmark_overlaps(docs, benchmark).collect()}
+    for pair, r in found.items():
+        assert r["n_equal"] - 3 * (r["n_words"] - r["n_equal"]) == expected[pair]
+    wanted = {pair for pair, score in expected.items() if score >= 13}
+    assert {(d, i) for d, i in wanted if d % 3 < 2} <= set(found)
+    assert len(wanted - set(found)) <= len(wanted) / 10
+
+
 def test_mix_meets_its_targets(odd_docs, no_docs):
     settings = MixSettings(block_words=16, shard_blocks=64)
     found = words_taken(odd_docs, settings).collect()
