@@ -10,12 +10,14 @@ ledger is scanned once per plan (Spark reuses the identical exchange).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reservekit.functions import MONEY
 from reservekit.schemas import ALL_LINES, MEASURES
+from reservekit.sources.book import materialize_small
 
 LOB = "line_of_business"
 
@@ -209,6 +211,45 @@ def build_triangle(
     return loss_triangle(claim_development(spine, dev, segment, keys), segment, keys)
 
 
+def quarter_triangle(staged: DataFrame, valuation: date, segment: str = LOB, total_label: str = ALL_LINES) -> DataFrame:
+    """Cumulative triangle by calendar quarter, as known on the quarter-end ``valuation``.
+
+    ``staged`` is a staged ledger, each transaction once. Age 1 is the first quarter of the
+    accident year, so every accident year ends at the quarter of the valuation; rows of earlier
+    quarters are left out. Cells without events are zero. The result has the columns that the
+    factors and reserves of :mod:`reservekit.operators.chain_ladder` read.
+    """
+    quarter = (F.year("transaction_date") - F.col("accident_year")) * 4 + F.quarter("transaction_date")
+    cells = (
+        staged.where(F.col("transaction_date") <= F.lit(valuation))
+        .groupBy(segment, "accident_year", quarter.cast("int").alias("development_age"))
+        .agg(F.sum("paid_amount").alias("paid"), F.sum("incurred_change").alias("incurred"))
+        .where("development_age >= 1")
+    )
+    cells = materialize_small(cells)
+    total = cells.groupBy("accident_year", "development_age").agg(F.sum("paid").alias("paid"), F.sum("incurred").alias("incurred"))
+    cells = cells.where(F.col(segment).isNotNull()).unionByName(total.withColumn(segment, F.lit(total_label)))
+    first = cells.agg(F.min("accident_year").alias("first"))  # one row
+    years = F.explode(F.sequence("first", F.lit(valuation.year))).alias("accident_year")
+    last_age = (F.lit(valuation.year) - F.col("accident_year")) * 4 + (valuation.month + 2) // 3
+    spine = (
+        cells.select(segment).distinct().crossJoin(F.broadcast(first)).select(segment, years)
+        .select(segment, "accident_year", last_age.alias("last_age"), F.explode(F.sequence(F.lit(1), last_age)).alias("development_age"))
+    )
+    w = Window.partitionBy(segment, "accident_year", "measure").orderBy("development_age")
+    amounts = F.array(*[F.struct(F.lit(m).alias("measure"), F.coalesce(m, F.lit(0)).alias("amount")) for m in ("paid", "incurred")])
+    filled = spine.join(cells, [segment, "accident_year", "development_age"], "left").select("*", F.inline(amounts))
+    return filled.select(
+        segment,
+        "measure",
+        "accident_year",
+        "development_age",
+        F.sum("amount").over(w).cast(MONEY).alias("cumulative_amount"),
+        (F.col("development_age") == F.col("last_age")).alias("is_latest_diagonal"),
+        F.lit(valuation.year).alias("valuation_year"),
+    )
+
+
 def latest_diagonal(triangle: DataFrame, segment: str = LOB, keys: Sequence[str] = ()) -> DataFrame:
     """Paid and incurred to date per segment and accident year at the valuation year."""
     cum = F.col("cumulative_amount")

@@ -12,6 +12,7 @@ from reservekit.operators import chain_ladder as cl
 from reservekit.operators import checks as ck
 from reservekit.operators import exposure as ex
 from reservekit.operators import triangles as tri
+from reservekit.operators.delivery_statistics import delivery_statistics
 from reservekit.operators.staging import distinct_claims, stage_truth
 from reservekit.plans.portfolio import WINDOW_END, policy_windows
 from reservekit.plans.reserving import staged_ledger
@@ -177,6 +178,12 @@ check_status_matches_ledger_job = _job(
 )
 
 
+def check_delivery_statistics_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Monthly ledger deliveries against the year before, recorded whether unusual or not."""
+    columns = ["transaction_id", "created_at", "line_of_business", "paid_amount"]
+    return write_result(delivery_statistics(read_table(spark, root, "claim_transactions").select(*columns)), "delivery-statistics", path)
+
+
 class ChecksFailed(RuntimeError):
     """Raised by the gate when any check returned rows; carries the counts and where they are recorded."""
 

@@ -139,6 +139,17 @@ def chain_ladder_reserve_job(spark: SparkSession, root: str, path: str | None =
     return write_result(triangle_of(book_cells(spark, root))[2], "reserves", path)
 
 
+def quarter_end_reserves_job(
+    spark: SparkSession, root: str, valuation: date = date(2025, 9, 30), path: str | None = None
+) -> DataFrame:
+    """Chain ladder reserves at a quarter-end within the year, written as a table."""
+    ledger = staged_ledger(spark, root, as_of=valuation, columns=CELL_COLUMNS)
+    triangle = materialize_small(tri.quarter_triangle(ledger, valuation))
+    reserves = cl.chain_ladder_reserve(triangle, cl.ata_factors(triangle, strict=False))
+    reserves = reserves.withColumnRenamed("age_at_valuation", "age_quarters").drop("valuation_year")
+    return write_result(reserves, "quarter-end-reserves", path)
+
+
 def reserve_standard_error_job(spark: SparkSession, root: str) -> DataFrame:
     """Chain ladder losses without tail, with the standard error of each."""
     triangle, _, _ = triangle_of(book_cells(spark, root))
