@@ -8,6 +8,7 @@ task that read the policy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -53,18 +54,20 @@ def policy_anniversaries(windows: DataFrame) -> DataFrame:
     )
 
 
-def policy_years(windows: DataFrame, frequency: float | None = None) -> DataFrame:
+def policy_years(windows: DataFrame, frequency: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per policy year k = 0..active_years-1 with its exposure fraction.
 
     ``exposure_days`` is the part of the year inside the window,
     ``full_days`` the real length of the year (365 or 366), counted between
     anniversaries of the original date. Given an annual claim ``frequency``,
-    ``expected_claims = exposure_fraction x frequency`` is added.
+    ``expected_claims = exposure_fraction x frequency`` is added. Columns of
+    the policy named in ``keep`` are carried along.
     """
     years = windows.filter(F.col("active_years") >= 1).select(
         "policy_id",
         "effective_date",
         "exposure_end_date",
+        *keep,
         F.explode(F.sequence(F.lit(0), F.col("active_years") - 1)).alias("policy_year"),
     )
     start = anniversary("effective_date", F.col("policy_year"))
@@ -77,6 +80,7 @@ def policy_years(windows: DataFrame, frequency: float | None = None) -> DataFram
         end.alias("year_end"),
         (F.datediff(end, start) + 1).cast("int").alias("exposure_days"),
         F.datediff(nxt, start).cast("int").alias("full_days"),
+        *keep,
     ).withColumn("exposure_fraction", F.col("exposure_days").cast("double") / F.col("full_days"))
     if frequency is not None:
         out = out.withColumn("expected_claims", F.col("exposure_fraction") * F.lit(float(frequency)))

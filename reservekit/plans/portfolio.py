@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from reservekit.functions import ratio
 from reservekit.functions.columns import money
 from reservekit.operators import exposure as ex
+from reservekit.operators import frequency_model as fm
 from reservekit.operators import metrics as mt
+from reservekit.operators.core_marts import core_marts
 from reservekit.operators.staging import (
     current_policies,
     distinct_claims,
@@ -19,7 +22,8 @@ from reservekit.operators.staging import (
     stage_truth,
 )
 from reservekit.plans.reserving import book_cells, staged_ledger, triangle_of
-from reservekit.sources.book import materialize, read_table
+from reservekit.sources import sinks
+from reservekit.sources.book import materialize, read_table, work_dir, write_result
 
 WINDOW_END = ex.DEFAULT_WINDOW_END
 
@@ -212,4 +216,24 @@ def bornhuetter_ferguson_reserve_job(spark: SparkSession, root: str) -> DataFram
     return mt.bornhuetter_ferguson(reserves, premium, assumptions)
 
 
+def build_core_marts_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loss ratio, frequency, severity and persistency per line and year, stored as a table.
 
+    The table is published as ``core_marts.fct_line_year``, apart from the reserving marts; each
+    build writes a new version under ``target`` and then replaces the table.
+    """
+    target = (target or work_dir(spark, "core-marts")).rstrip("/")
+    columns = ["transaction_id", "claim_id", "line_of_business", "accident_year", "paid_amount", "case_reserve_change"]
+    windows = policy_windows(spark, root)
+    figures = core_marts(ex.earned_premium(windows), staged_ledger(spark, root, columns=columns), windows)
+    path = f"{target}/core_marts/fct_line_year/_v={uuid.uuid4().hex}"
+    stored = write_result(figures.coalesce(1), "core-marts", path)
+    sinks.ensure_namespace(spark, "core_marts", f"{target}/core_marts.db")
+    sinks.publish_table(spark, "core_marts", "fct_line_year", path)
+    return stored
+
+
+def claim_frequency_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Expected claims per line, state and policy year from one factor for each."""
+    claims = distinct_claims(read_table(spark, root, "claims").select("claim_id", "policy_id", "accident_date"))
+    return fm.claim_frequency_model(fm.rating_cells(claims, policy_windows(spark, root)))
