@@ -4,7 +4,8 @@ Both queries drop re-delivered copies with streaming deduplication on
 ``transaction_id`` (no watermark: a copy may arrive arbitrarily late, so the
 seen ids are kept in the state store) and aggregate in update mode. Each
 micro-batch's updated rows are appended to a Parquet table tagged with the
-batch id; the current value of a key is its row from the latest batch. The
+batch id; the current value of a key is its row from the latest batch. Each
+run ends by storing the current rows, from which later reads start. The
 query's checkpoint records which input files and batches are done, so a
 restarted stream neither loses nor repeats events, and a re-run of a batch
 writes the same rows again under the same batch id, which readers collapse.
@@ -12,12 +13,15 @@ writes the same rows again under the same batch id, which readers collapse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservekit.functions import MONEY, money
 from reservekit.operators.staging import latest_per_key
 from reservekit.schemas import ALL_LINES, CLAIM_TRANSACTIONS
+from reservekit.sources.book import current_version, version_log
 
 
 def read_ledger_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -48,10 +52,33 @@ def _run_to_table(updates: DataFrame, table_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _latest_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The latest row per key with its batch: the compacted rows, brought up to date by later batches."""
+    rows = spark.read.parquet(table_path)
+    first_batch, compacted = current_version(spark, table_path)
+    if first_batch:
+        rows = rows.where(F.col("_batch") >= first_batch).unionByName(spark.read.parquet(compacted))
+    return latest_per_key(rows.withColumn("_key", F.struct(*[F.col(k) for k in keys])), "_key", "_batch").drop("_key")
+
+
 def current_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """The latest row per key of an update table written by these streams."""
-    rows = spark.read.parquet(table_path).withColumn("_key", F.struct(*[F.col(k) for k in keys]))
-    return latest_per_key(rows, "_key", "_batch").drop("_key", "_batch")
+    return _latest_rows(spark, table_path, keys).drop("_batch")
+
+
+def compact_updates(spark: SparkSession, table_path: str, keys: list[str]) -> None:
+    """Store the latest row per key, so that later reads skip the batches before it.
+
+    The rows go to a new folder, which readers follow once it is complete and listed. Batches are
+    kept. Without new batches since the last call, nothing is written.
+    """
+    newest = spark.read.parquet(table_path).agg(F.max("_batch")).first()[0]
+    if newest is None or newest < current_version(spark, table_path)[0]:
+        return
+    folder = f"_versions/{uuid.uuid4().hex}"
+    _latest_rows(spark, table_path, keys).write.mode("errorifexists").parquet(f"{table_path}/{folder}")
+    entry = spark.createDataFrame([(newest + 1, folder)], "number int, folder string")
+    entry.coalesce(1).write.mode("append").json(version_log(table_path))
 
 
 def claim_balances_stream(ledger_stream: DataFrame) -> DataFrame:
@@ -122,6 +149,7 @@ def run_claim_balances(
     """Process every ledger file available in ``source_folder`` and return current claim totals."""
     updates = claim_balances_stream(read_ledger_stream(spark, source_folder, files_per_batch))
     _run_to_table(updates, table_path, checkpoint)
+    compact_updates(spark, table_path, ["claim_id"])
     return current_rows(spark, table_path, ["claim_id"])
 
 
@@ -132,6 +160,7 @@ def run_development_cells(
     keys = ["line_of_business", "is_total", "measure", "accident_year", "development_age"]
     updates = development_cells_stream(read_ledger_stream(spark, source_folder, files_per_batch))
     _run_to_table(updates, table_path, checkpoint)
+    compact_updates(spark, table_path, keys)
     return current_rows(spark, table_path, keys).select(
         "line_of_business", "measure", "accident_year", "development_age", "incremental_amount"
     )

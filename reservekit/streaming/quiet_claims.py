@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reservekit.functions import MONEY, money
-from reservekit.streaming.ledger_streams import current_rows, read_ledger_stream
+from reservekit.streaming.ledger_streams import compact_updates, current_rows, read_ledger_stream
 
 STATUS_EVENTS = ("OPEN", "CLOSE", "REOPEN")
+DAY_KEY = ["claim_id", "transaction_date"]
 ALERT_KEY = ["claim_id", "quiet_since"]
 ALERT_COLUMNS = ["claim_id", "quiet_since", "alert_date", "case_reserve", "resumed_date"]
+DAYS = "claim_id bigint, transaction_date date, reserve_change decimal(28,2), last_status string, _batch bigint"
 CHANGES = (
     "claim_id bigint, quiet_since date, alert_date date, case_reserve decimal(18,2), resumed_date date,"
     " change string, _batch bigint"
@@ -94,12 +96,13 @@ def run_quiet_claims(
     """
     store = store.rstrip("/")
     days_path, alerts_path = f"{store}/days", f"{store}/alerts"
-    spark.createDataFrame([], CHANGES).write.mode("ignore").parquet(alerts_path)
+    for path, schema in ((days_path, DAYS), (alerts_path, CHANGES)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint").alias("_batch")
         batch.select("*", number).write.mode("append").parquet(days_path)
-        alerts = quiet_alerts(current_rows(spark, days_path, ["claim_id", "transaction_date"]), quiet_days)
+        alerts = quiet_alerts(current_rows(spark, days_path, DAY_KEY), quiet_days)
         changes = alert_changes(alerts, current_rows(spark, alerts_path, ALERT_KEY))
         changes.select("*", number).write.mode("append").parquet(alerts_path)
 
@@ -112,4 +115,6 @@ def run_quiet_claims(
         .start()
     )
     query.awaitTermination()
+    compact_updates(spark, days_path, DAY_KEY)
+    compact_updates(spark, alerts_path, ALERT_KEY)
     return current_alerts(spark, store)

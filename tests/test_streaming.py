@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reservekit.operators import ledger as lg
 from reservekit.operators.staging import distinct_transactions, stage_transactions
-from reservekit.sources.book import read_table
+from reservekit.sources.book import current_version, read_table
 from reservekit.schemas import CLAIM_TRANSACTIONS
 from reservekit.streaming import ledger_streams, quiet_claims
 from tests.books import CREATED
@@ -102,3 +102,31 @@ def test_a_batch_that_runs_again_raises_nothing_twice(spark, scratch_dir):
     assert [r.change for r in raised.collect()] == ["raised"]
     assert quiet_claims.alert_changes(alerts, raised).collect() == []
     assert quiet_claims.quiet_alerts(days.limit(0)).collect() == []
+
+
+def test_compacted_updates_read_the_same_and_take_later_batches(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "updates")
+
+    def add(batch, rows):
+        spark.createDataFrame([(*row, batch) for row in rows], "claim_id int, paid int, _batch bigint").write.mode("append").parquet(table)
+
+    add(0, [(1, 10), (2, 20), (None, 5)])
+    add(1, [(1, 11)])
+    add(1, [(1, 11)])  # the batch ran again
+    before = ledger_streams.current_rows(spark, table, ["claim_id"]).count()
+    ledger_streams.compact_updates(spark, table, ["claim_id"])
+    ledger_streams.compact_updates(spark, table, ["claim_id"])
+    assert current_version(spark, table)[0] == 2 and before == 3
+    add(2, [(2, 22), (3, 30)])
+    ledger_streams.compact_updates(spark, table, ["claim_id"])
+    rows = ledger_streams.current_rows(spark, table, ["claim_id"])
+    assert {tuple(r) for r in rows.collect()} == {(1, 11), (2, 22), (3, 30), (None, 5)} and rows.count() == 4
+    assert len(os.listdir(os.path.join(table, "_versions"))) == 3  # two versions and their list
+
+
+def test_an_empty_delivery_has_no_quiet_claims(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    for _ in range(2):  # first without any file, then with a file without rows
+        assert quiet_claims.run_quiet_claims(spark, source, os.path.join(scratch_dir, "quiet")).collect() == []
+        _events(spark, []).write.mode("append").parquet(source)
