@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ class OverlapSettings:
     ``penalty`` is how many equal words one replaced word must be made up by. A document is
     dropped from ``drop_words`` equal words on: shorter items, down to a single word, are
     reported wherever they stand, but so short a match says nothing about a document.
+    A document is sent to a task once for every ``items_at_once`` items that it may hold.
     """
 
     masks: tuple[str, ...] = MASKS
@@ -39,6 +41,7 @@ class OverlapSettings:
     min_share: float = 0.8
     penalty: int = 3
     drop_words: int = 8
+    items_at_once: int = 64
 
 
 def _one_case(text: str) -> Column:
@@ -126,41 +129,52 @@ def benchmark_overlaps(
     masks = (*settings.masks, *("1" * n for n in lengths))
     keyed = docs.select(row_key("doc_id", "text").alias("doc_key"), "doc_id", "text")
     hits = _seed_rows(keyed.select("doc_key", _one_case("text")), masks, key_filter(wanted, "seed"))
-    laid = store(
+    met = store(
         hits.join(wanted, "seed")
         .select(F.col("key").alias("doc_key"), "item_key", (F.col("position") - F.col("item_at")).alias("shift"))
-        .distinct()
+        .groupBy("doc_key", "item_key")
+        .agg(F.collect_set("shift").alias("shifts"))
     )
-    flagged = key_filter(laid, "doc_key")
+    flagged = key_filter(met, "doc_key")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(flagged.passes(batch.column(0).to_numpy(zero_copy_only=False))))
 
     texts = keyed.mapInArrow(chosen, keyed.schema).distinct().withColumn("text", _one_case("text"))
-    pairs = laid.join(items, "item_key").join(texts, "doc_key")
+    parts = met.groupBy("doc_key").agg(F.ceil(F.count("*") / settings.items_at_once).alias("parts"))
+    laid = (
+        met.join(parts, "doc_key")
+        .join(items, "item_key")
+        .groupBy("doc_key", F.pmod(F.xxhash64("item_key"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("item_id", "item_text", "shifts")).alias("laid"))
+    )
+    rows = texts.join(laid, "doc_key").select("doc_key", "doc_id", "text", "laid")
+
+    def words(column: pa.Array) -> list[np.ndarray]:
+        hashed = [_word_hashes(block) for _, block in text_blocks(column)]
+        return [hashes[a:b] for hashes, edges in hashed for a, b in zip(edges[:-1], edges[1:])]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents, wanted_items = ([], [])
-            for column, into in ((4, documents), (5, wanted_items)):
-                for _, block in text_blocks(batch.column(column)):
-                    hashes, edges = _word_hashes(block)
-                    into += [hashes[a:b] for a, b in zip(edges[:-1], edges[1:])]
-            shifts = batch.column(3).to_pylist()
-            found = [_overlap(d, i, s, settings.penalty) for d, i, s in zip(documents, wanted_items, shifts)]
-            least = [min(settings.min_words, settings.min_share * len(i)) for i in wanted_items]
-            first, words, equal = (pa.array([f[k] for f in found], pa.int64()) for k in range(3))
-            keep = pa.array([f[2] >= n for f, n in zip(found, least)], pa.bool_())
+            documents, owners = words(batch.column(2)), pc.list_parent_indices(batch.column(3))
+            item_ids, item_texts, shifts = batch.column(3).flatten().flatten()
+            found, enough = [], []
+            for owner, item, places in zip(owners.to_pylist(), words(item_texts), shifts):
+                laid_over = (_overlap(documents[owner], item, shift, settings.penalty) for shift in places.as_py())
+                found.append(max(laid_over, key=lambda f: (f[2], f[1], -f[0])))
+                enough.append(found[-1][2] >= min(settings.min_words, settings.min_share * len(item)))
+            columns = [batch.column(0).take(owners), batch.column(1).take(owners), item_ids]
+            columns += [pa.array([f[k] for f in found], pa.int64()) for k in range(3)]
             names = ["doc_key", "doc_id", "item_id", "first_word", "n_words", "n_equal"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], first, words, equal], names).filter(keep)
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(enough, pa.bool_()))
 
-    ids = pairs.select("doc_key", "doc_id", "item_id", "shift", "text", "item_text")
-    kinds = {f.name: f.dataType.simpleString() for f in ids.schema}
-    schema = f"doc_key bigint, doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, first_word bigint, n_words bigint, n_equal bigint"
+    kinds = {"doc_id": docs.schema["doc_id"].dataType, "item_id": benchmark.schema["item_id"].dataType}
+    ids = ", ".join(f"{name} {kind.simpleString()}" for name, kind in kinds.items())
+    schema = f"doc_key bigint, {ids}, first_word bigint, n_words bigint, n_equal bigint"
     best = F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("back"))).alias("best")
     return (
-        ids.mapInArrow(compare, schema)
+        rows.mapInArrow(compare, schema)
         .groupBy("doc_key", "doc_id", "item_id")
         .agg(best)
         .select("doc_key", "doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.n_words", "best.n_equal")

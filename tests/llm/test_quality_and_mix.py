@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reservekit.llm.decontamination import benchmark_overlaps, drop_contaminated
+from reservekit.llm.decontamination import OverlapSettings, benchmark_overlaps, drop_contaminated
 from reservekit.llm.line_crf import _forward_backward, _marginals, held_out_scores, training_documents
 from reservekit.llm.quality_rules import keep_good_documents, measure_repetition
 from reservekit.llm.source_mixing import MixSettings, mixed_blocks, words_taken
@@ -156,6 +156,15 @@ def test_overlaps_match_a_comparison_at_every_place(spark):
     assert len(wanted - set(found)) <= len(wanted) / 10
 
 
+def test_a_document_may_hold_more_items_than_are_compared_at_once(spark):
+    items = [(i, prose(700 + i, 20)) for i in range(9)]
+    docs = spark.createDataFrame([(1, " ".join(text for _, text in items * 2)), (2, prose(720, 50))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (3, prose(730, 20))], "item_id long, text string")
+    found = [benchmark_overlaps(docs, benchmark, OverlapSettings(items_at_once=n)) for n in (2, 64)]
+    for rows in found:
+        assert sorted(tuple(r)[1:] for r in rows.collect()) == [(1, i, 20 * i, 20, 20) for i in range(9)]
+
+
 def test_mix_meets_its_targets(odd_docs, no_docs):
     settings = MixSettings(block_words=16, shard_blocks=64)
     found = words_taken(odd_docs, settings).collect()
