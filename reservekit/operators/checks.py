@@ -267,9 +267,18 @@ def claims_within_exposure(claims: DataFrame, windows: DataFrame, truth: DataFra
     return outside.unionByName(wrong_year).unionByName(bad_ultimate).distinct()
 
 
-def premiums_within_exposure(premiums: DataFrame, windows: DataFrame) -> DataFrame:
-    """Premium rows outside the cover window, non-positive, or under one day."""
-    joined = premiums.join(windows.select("policy_id", "effective_date", "exposure_end_date"), "policy_id")
+def _with_policy(premiums: DataFrame, windows: DataFrame | None, columns: list[str]) -> DataFrame:
+    """``premiums`` with ``columns`` of their policy: their own, or those of ``windows`` if given."""
+    return premiums if windows is None else premiums.drop(*columns).join(windows.select("policy_id", *columns), "policy_id")
+
+
+def premiums_within_exposure(premiums: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Premium rows outside the cover window, non-positive, or under one day.
+
+    Rows that carry their policy's ``effective_date`` and ``exposure_end_date``
+    are checked as they are read; others need ``windows`` to look them up in.
+    """
+    joined = _with_policy(premiums, windows, ["effective_date", "exposure_end_date"])
     rules = {
         "outside_window": (F.col("earned_period") < F.trunc("effective_date", "month"))
         | (F.col("earned_period") > F.col("exposure_end_date")),
@@ -279,14 +288,18 @@ def premiums_within_exposure(premiums: DataFrame, windows: DataFrame) -> DataFra
     return _reasons(joined, ["policy_id", "earned_period"], rules)
 
 
-def premium_pro_rata(premiums: DataFrame, windows: DataFrame) -> DataFrame:
-    """Policies whose total earned premium is off ``annual x days / 365`` by more than a cent a month."""
-    totals = premiums.groupBy("policy_id").agg(
+def premium_pro_rata(premiums: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Policies whose total earned premium is off ``annual x days / 365`` by more than a cent a month.
+
+    Rows that do not carry their policy's ``annual_premium`` need ``windows``.
+    """
+    carried = ["annual_premium"] if windows is None else []
+    totals = premiums.groupBy("policy_id", *carried).agg(
         F.sum("earned_premium").cast(MONEY).alias("total_earned"),
         F.count(F.lit(1)).alias("months"),
         F.sum("earned_days").alias("_days"),
     )
-    joined = totals.join(windows.select("policy_id", "annual_premium"), "policy_id")
+    joined = _with_policy(totals, windows, ["annual_premium"])
     expected = F.col("annual_premium").cast("double") * F.col("_days") / 365
     diff = F.abs(F.col("total_earned").cast("double") - expected)
     return joined.select("policy_id", "total_earned", expected.alias("expected"), "months").filter(

@@ -18,6 +18,7 @@ from reservekit.functions import MONEY, anniversary
 from reservekit.operators.keys import assign_dense_keys
 
 DEFAULT_WINDOW_END = date(2025, 12, 31)
+PREMIUM_SOURCE = ("policy_id", "effective_date", "exposure_end_date", "annual_premium", "line_of_business", "state")
 
 
 def exposure_window(policies: DataFrame, window_end: date = DEFAULT_WINDOW_END) -> DataFrame:
@@ -87,7 +88,7 @@ def policy_years(windows: DataFrame, frequency: float | None = None, keep: Seque
     return out
 
 
-def earned_premium(windows: DataFrame, keyed: bool = False) -> DataFrame:
+def earned_premium(windows: DataFrame, keyed: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per policy and calendar month in force, without keys.
 
     ``earned_days`` is the overlap of the month with the cover window;
@@ -102,6 +103,7 @@ def earned_premium(windows: DataFrame, keyed: bool = False) -> DataFrame:
     month) order over the whole output. Each policy knows how many months it
     expands into, so the policies (not the roughly forty times as many
     premium rows) are ranked with weights, and each month adds its position.
+    Columns of the policy named in ``keep`` are carried along.
     """
     months = F.sequence(
         F.trunc("effective_date", "month"), F.col("exposure_end_date"), F.expr("INTERVAL 1 MONTH")
@@ -113,13 +115,9 @@ def earned_premium(windows: DataFrame, keyed: bool = False) -> DataFrame:
             base.withColumn("_months", n_months.cast("long")), ["policy_id"], "_first_id", weight="_months"
         )
     rows = base.select(
-        "policy_id",
-        "effective_date",
-        "exposure_end_date",
-        "annual_premium",
-        "line_of_business",
-        "state",
+        *PREMIUM_SOURCE,
         *(["_first_id"] if keyed else []),
+        *[c for c in keep if c not in PREMIUM_SOURCE],
         F.posexplode(months).alias("_month_no", "earned_period"),
     )
     overlap_end = F.least(F.last_day("earned_period"), F.col("exposure_end_date"))
@@ -138,4 +136,5 @@ def earned_premium(windows: DataFrame, keyed: bool = False) -> DataFrame:
         (earned_cents.cast("decimal(20,0)") / 100).cast(MONEY).alias("earned_premium"),
         "line_of_business",
         "state",
+        *keep,
     )

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reservekit.functions import money
-from reservekit.operators.running import running_extreme, running_sums
 from reservekit.schemas import CLAIM_STATUSES, LINES_OF_BUSINESS, TRANSACTION_TYPES
 
 
@@ -89,9 +88,10 @@ def policy_history(current: DataFrame, updates: DataFrame) -> DataFrame:
     the version in force, so comparing with the previous item is the same
     test. Versions run from their start to the next version's start.
 
-    The previous item, the version number and the next version's start are
-    skew-safe running aggregates over (day, instant) levels, so a policy with
-    a very long endorsement history is not gathered into one task.
+    Items are compared within the hours of a policy, and one row per hour
+    carries the last item, the number of versions and the next start across
+    hours. A policy with a very long endorsement history is thus spread over
+    its hours, and the items are shuffled once.
     """
     attrs = [
         F.col("line_of_business"),
@@ -111,27 +111,43 @@ def policy_history(current: DataFrame, updates: DataFrame) -> DataFrame:
         .select("policy_id", F.col("updated_at").alias("ts"), F.lit(1).alias("prio"), "update_id", *attrs)
     )
     items = base.unionByName(events)
-    # Levels of the running order: the day, then the instant; ties on an
-    # instant are ordered by (base first, update_id).
-    levels = [F.to_date("ts"), F.col("ts")]
-    fine = F.struct("prio", "update_id")
+    items = items.withColumn("hour", F.struct("policy_id", F.date_trunc("hour", "ts").alias("start")))
     order = ["ts", "prio", "update_id"]
     names = ["line_of_business", "state", "annual_premium"]
-    with_prev = running_extreme(
-        items, "policy_id", levels, fine, F.struct(*order, *names), "_prev", before=True
+    in_hour = Window.partitionBy("hour").orderBy(*order)
+    item = F.struct(*order, *names)
+    compared = items.withColumn("before", F.lag(item).over(in_hour))
+
+    def differs(one: str, other: str) -> Column:
+        return reduce(lambda a, b: a | b, [~F.col(f"{one}{c}").eqNullSafe(F.col(f"{other}{c}")) for c in names])
+
+    # whether an hour's first item opens a version depends on the hour before; the others are settled here
+    compared = compared.withColumn("opens", F.col("before").isNotNull() & differs("", "before."))
+    hours = compared.groupBy("hour").agg(
+        F.min(item).alias("first"),
+        F.max(item).alias("last"),
+        F.count_if("opens").alias("opened"),
+        F.min(F.when(F.col("opens"), F.col("ts"))).alias("opened_at"),
     )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev.{c}")) for c in names])
-    opens = with_prev.filter(F.col("_prev").isNull() | ~same).drop("_prev")
-    numbered = running_sums(opens.withColumn("_one", F.lit(1)), "policy_id", levels, fine, ["_one"])
-    with_next = running_extreme(numbered, "policy_id", levels, fine, F.struct(*order), "_next", before=False)
-    valid_to = F.col("_next.ts")
-    return with_next.select(
+    by_hour = Window.partitionBy("hour.policy_id").orderBy("hour.start")
+    hours = hours.withColumn("previous", F.lag("last").over(by_hour))
+    first_opens = F.col("previous").isNull() | differs("first.", "previous.")
+    hours = hours.withColumn("first_opens", first_opens)
+    start = F.when(F.col("first_opens"), F.col("first.ts")).otherwise(F.col("opened_at"))
+    versions = F.sum(F.col("opened") + F.col("first_opens").cast("int"))
+    hours = hours.select(
+        "hour",
+        "first_opens",
+        F.coalesce(versions.over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("versions_before"),
+        F.min(start).over(by_hour.rowsBetween(1, Window.unboundedFollowing)).alias("next_start"),
+    )
+    opening = compared.join(hours, "hour").filter(F.col("opens") | (F.col("before").isNull() & F.col("first_opens")))
+    valid_to = F.coalesce(F.lead("ts").over(in_hour), F.col("next_start"))
+    return opening.select(
         "policy_id",
-        F.col("_one_running").cast("int").alias("version"),
+        (F.col("versions_before") + F.row_number().over(in_hour)).cast("int").alias("version"),
         F.col("ts").alias("valid_from"),
         valid_to.alias("valid_to"),
-        "line_of_business",
-        "state",
-        "annual_premium",
+        *names,
         valid_to.isNull().alias("is_current"),
     )

@@ -93,7 +93,7 @@ class CheckInputs:
 
     @property
     def premiums(self) -> DataFrame:
-        return self._get("premiums", lambda: ex.earned_premium(self.windows))
+        return self._get("premiums", lambda: ex.earned_premium(self.windows, keep=["effective_date", "exposure_end_date", "annual_premium"]))
 
 
 # The standard checks, in the order the gate runs them.
@@ -112,8 +112,8 @@ STANDARD_CHECKS: dict[str, Callable[[CheckInputs], DataFrame]] = {
     "check_backtest_within": lambda b: ck.backtest_within(b.summary),
     "check_policies_valid": lambda b: ck.policies_valid(b.windows, WINDOW_END),
     "check_claims_within_exposure": lambda b: ck.claims_within_exposure(b.claims, b.windows, b.tables["claims_truth"]),
-    "check_premiums_within_exposure": lambda b: ck.premiums_within_exposure(b.premiums, b.windows),
-    "check_premium_pro_rata": lambda b: ck.premium_pro_rata(b.premiums, b.windows),
+    "check_premiums_within_exposure": lambda b: ck.premiums_within_exposure(b.premiums),
+    "check_premium_pro_rata": lambda b: ck.premium_pro_rata(b.premiums),
     "check_valuation_respected": lambda b: ck.valuation_respected(
         b.tables["claims"], b.tables["claim_transactions"], b.tables["claims_truth"], VALUATION
     ),

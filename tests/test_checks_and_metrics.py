@@ -114,12 +114,14 @@ def test_exposure_checks(spark, claims, windows, truth):
         [(10, D(2020, 1, 1), 31, 31.08), (10, D(2021, 1, 1), 31, 31.08), (11, D(2020, 1, 1), 0, 0.0), (12, D(2020, 1, 1), 365, 10.5)],
         "policy_id bigint, earned_period date, earned_days int, earned_premium double",
     )
-    assert rows(checks.premiums_within_exposure(premiums, windows)) == [
-        (10, D(2021, 1, 1), "outside_window"),
-        (11, D(2020, 1, 1), "days"),
-        (11, D(2020, 1, 1), "premium"),
-    ]
-    assert [r.policy_id for r in checks.premium_pro_rata(premiums, windows).collect()] == [12]  # 10.50 against 10.00
+    carrying = premiums.join(windows.select("policy_id", "effective_date", "exposure_end_date", "annual_premium"), "policy_id")
+    for given in ((premiums, windows), (carrying,)):
+        assert rows(checks.premiums_within_exposure(*given)) == [
+            (10, D(2021, 1, 1), "outside_window"),
+            (11, D(2020, 1, 1), "days"),
+            (11, D(2020, 1, 1), "premium"),
+        ]
+        assert [r.policy_id for r in checks.premium_pro_rata(*given).collect()] == [12]  # 10.50 against 10.00
 
 
 def test_metrics(spark, truth, windows):

@@ -200,6 +200,37 @@ def test_running_extreme_is_lag_and_lead_with_a_hot_key(spark):
     assert bad.count() == 0
 
 
+def test_policy_history_follows_items_one_by_one(spark):
+    from datetime import datetime, timedelta
+
+    from reservekit.operators.silver import policy_history
+
+    rng = random.Random(17)
+    start, current, updates = datetime(2024, 1, 1), [], []
+    # Made-up endorsements: policy 1 holds most, some share an instant, some restate the terms in force.
+    for policy, n in [(1, 1500), (2, 30), (3, 0)]:
+        current.append((policy, start + timedelta(hours=20), "Auto", None, 100.0))
+        for _ in range(n):
+            at = start + timedelta(minutes=15 * rng.randint(0, 800))
+            updates.append((len(updates), policy, at, "Auto", rng.choice([None, "TX"]), rng.choice([100.0, 100.004, 101.0])))
+    updates += [updates[0], (9999, 8, start, "Auto", "TX", 1.0)]
+    got = policy_history(
+        spark.createDataFrame(current, "policy_id long, created_at timestamp, line_of_business string, state string, annual_premium double"),
+        spark.createDataFrame(updates, "update_id long, policy_id long, updated_at timestamp, line_of_business string, state string, annual_premium double"),
+    )
+    expected = []
+    for policy, created, *terms in current:
+        items = [(created, 0, 0, terms)] + [(u[2], 1, u[0], list(u[3:])) for u in set(updates) if u[1] == policy]
+        versions = []
+        for at, _, _, (line, state, premium) in sorted(items, key=lambda i: i[:3]):
+            if not versions or versions[-1][1:] != (line, state, round(premium, 2)):
+                versions.append((at, line, state, round(premium, 2)))
+        ends = [v[0] for v in versions[1:]] + [None]
+        expected += [(policy, k + 1, v[0], end, *v[1:], end is None) for k, (v, end) in enumerate(zip(versions, ends))]
+    rows = sorted(got.collect(), key=lambda r: (r.policy_id, r.version))
+    assert [(*r[:6], float(r.annual_premium), r.is_current) for r in rows] == expected
+
+
 def test_weighted_dense_keys_reserve_consecutive_blocks(spark):
     rng = random.Random(5)
     rows = [(i * 7 + rng.randint(0, 6), rng.randint(0, 5)) for i in range(500)]

@@ -11,7 +11,7 @@ from reservekit.operators import chain_ladder as cl
 from reservekit.operators import lifecycle as lc
 from reservekit.operators import triangles as tri
 from reservekit.operators.staging import distinct_transactions, stage_transactions
-from reservekit.plans import ledger, portfolio, reserving
+from reservekit.plans import ledger, portfolio, quality, reserving
 from reservekit.sources.book import read_table
 
 
@@ -159,3 +159,8 @@ def test_reserving_jobs_scan_the_ledger_once(spark, book):
     # After the one aggregate is materialized, the reserves of every valuation read only it.
     for job in (reserving.chain_ladder_reserve_job, reserving.reserve_by_valuation_history_job):
         assert "claim_transactions.parquet" not in _plan(job(spark, book))
+
+
+def test_premium_checks_do_not_look_policies_up_again(spark, book):
+    for job in (quality.check_premiums_within_exposure_job, quality.check_premium_pro_rata_job):
+        assert "Join" not in job(spark, book)._jdf.queryExecution().executedPlan().toString()
