@@ -15,8 +15,9 @@ are linked where their sets' Jaccard similarity reaches the threshold.
    minima themselves (one byte each, six standard deviations below the
    threshold), then by the full sets.
 4. Buckets that these links leave in several components have their members'
-   full sets compared in blocks, so no link that joins two components is lost,
-   while no pairs are ever listed.
+   full sets compared in blocks, so no two components that a link joins stay
+   apart, while no pairs are ever listed. Buckets with the same members are
+   compared once.
 5. Alternating large-star and small-star steps find the components.
 """
 
@@ -189,7 +190,7 @@ def _shared_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def _links_between(split: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Links (u, v) between members of one bucket that lie in different components.
+    """Links (u, v) between members of one bucket that lie in different components, one for each two components.
 
     ``split``: bucket, node, n_shingles and component. A bucket's members are
     dealt into blocks of bounded size, and full sets are compared block by block
@@ -221,7 +222,9 @@ def _links_between(split: DataFrame, docs: DataFrame, settings: NearDuplicateSet
                 shared = _shared_sizes(a, b).astype(np.int64)
                 union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - shared
                 row, column = np.nonzero((100 * shared >= settings.threshold * union) & (cu[:, None] != cv))
-                found.append((u[row], v[column]))
+                # one link joins two components, however many there are between them
+                _, one = np.unique(np.stack([cu[row], cv[column]]), axis=1, return_index=True)
+                found.append((u[row[one]], v[column[one]]))
             u, v = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
@@ -273,7 +276,10 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
 
     placed = members.select("bucket", "node", "n_shingles").join(found, "node", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "node")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    # documents that are alike share many buckets; of buckets with the same members, one is enough
+    identities = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"fold_{salt}") for salt in (1, 2)]
+    split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"), *identities)
+    split = split.where("a < b").groupBy("a", "b", "n", "fold_1", "fold_2").agg(F.min("bucket").alias("bucket"))
     more = _links_between(store(placed.join(split.select("bucket"), "bucket")), docs, settings)
     placed = store(profiles.select("doc_id", *identity).join(classes, identity, "left"))
     texts = placed.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("v"), F.max("node").alias("u"))

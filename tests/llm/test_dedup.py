@@ -7,7 +7,7 @@ from itertools import combinations
 
 from reservekit.llm.components import connected_components
 from reservekit.llm.line_dedup import deduplicate_lines
-from reservekit.llm.near_duplicates import keep_first_of_each_group, near_duplicates
+from reservekit.llm.near_duplicates import NearDuplicateSettings, keep_first_of_each_group, near_duplicates
 from reservekit.llm.repeated_spans import repeat_digests
 from tests.llm.conftest import prose
 
@@ -52,6 +52,17 @@ def test_a_family_of_unlinked_near_copies_is_held_together_by_its_original(spark
     assert keep_first_of_each_group(docs).count() == 1
 
 
+def test_chains_of_sliding_texts_join_only_where_a_link_does(spark):
+    """Each text is linked with the next alone; a jump between the tenth and the eleventh leaves two chains."""
+    words = [f"w{i}" for i in range(500)]
+    starts = [8 * i + (32 if i >= 10 else 0) for i in range(20)]
+    docs = [(i + 1, " ".join(words[at : at + 200])) for i, at in enumerate(starts)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    for block in (400, 32768):
+        found = near_duplicates(docs, NearDuplicateSettings(block_shingles=block)).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == {i: 1 if i <= 10 else 11 for i in range(1, 21)}
+
+
 def test_repeated_spans_match_a_search_of_every_string(odd_docs, no_docs):
     seen, expected = {}, []
     ordered = sorted(rows_of(odd_docs), key=lambda d: (d[0] is None, d[0]))
