@@ -34,6 +34,7 @@ from reservekit.llm.storing import store
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 20
+CHUNKS_AT_ONCE = 16  # a chunk's arrays take some megabytes
 PAIR_SHIFT = 20  # a pair of ids is one number: first id << 20 | second id
 _SPREAD = 64  # groups with more links than this are counted by different ids
 
@@ -235,7 +236,9 @@ def token_alignment(docs: DataFrame, folder: str | None = None, chunk_bytes: int
     groups). A null or empty text, and one that a tokenizer does not give back byte by byte, has
     zeros and an empty digest. Repeated rows each count as a document; other columns are ignored.
     """
-    chunks = store(aligned_chunks(docs, folder or os.environ["TOKENIZER_DIR"], chunk_bytes))
+    chunks = store(
+        aligned_chunks(docs, folder or os.environ["TOKENIZER_DIR"], chunk_bytes), group_rows=CHUNKS_AT_ONCE
+    )
     counts = store(pair_counts(chunks))
     wanted = chunks.select("chunk", F.explode("pairs").alias("pair"))
     known = wanted.join(counts, "pair").groupBy("chunk").agg(

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -117,6 +118,14 @@ def test_token_alignment_matches_plain_counting(spark, odd_docs):
         assert Counter(map(tuple, token_alignment(docs, chunk_bytes=chunk_bytes).collect())) == expected
 
 
+def test_few_stored_chunks_are_decoded_at_once(spark, odd_docs):
+    made_up = spark.createDataFrame([(i, f"made up {i}", "a", "") for i in range(50)], odd_docs.schema)
+    aligned = token_alignment(made_up.coalesce(1), chunk_bytes=1)  # a chunk per document, all in one file
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in aligned.inputFiles()]
+    assert sum(f.num_rows for f in files if "groups_sha256" in str(f.schema)) == 50
+    assert max(f.row_group(i).num_rows for f in files if "groups_sha256" in str(f.schema) for i in range(f.num_row_groups)) <= 16
+
+
 def test_no_documents_have_no_tokens(no_docs):
     assert token_alignment(no_docs).count() == 0
 
