@@ -106,9 +106,12 @@ def incurred_loss_ratio_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def premium_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
-    """Earned premium, policies and exposure per state and month: the base of state-level ratios."""
+    """Earned premium, policies and exposure per state and month: the base of state-level ratios.
+
+    A policy has one row per month, so rows count policies and every task sends one sum per group.
+    """
     return monthly_premium(spark, root).groupBy("state", "earned_period").agg(
-        F.count_distinct("policy_id").alias("policies"),
+        F.count("policy_id").alias("policies"),
         (F.sum("earned_days") / 365).alias("exposure_years"),
         F.sum("earned_premium").cast("decimal(18,2)").alias("earned_premium"),
     )

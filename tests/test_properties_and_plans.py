@@ -164,3 +164,9 @@ def test_reserving_jobs_scan_the_ledger_once(spark, book):
 def test_premium_checks_do_not_look_policies_up_again(spark, book):
     for job in (quality.check_premiums_within_exposure_job, quality.check_premium_pro_rata_job):
         assert "Join" not in job(spark, book)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_monthly_premium_reaches_the_shuffle_as_sums(spark, book):
+    job = portfolio.premium_by_state_month_job(spark, book)
+    # one exchange for the current policies, one for the sums per state and month
+    assert _plan(job).count("Exchange hashpartitioning") == 2
