@@ -84,6 +84,8 @@ def _assign_weighted(
     totals = ranged.groupBy("_part").agg(F.sum(w).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    # A task gets no more parents than it can sort children of, however many a parent expands into.
+    tasks = -(-(totals.agg(F.sum("_n")).first()[0] or 1) // LARGEST_TASK)
     # One window partition per range partition: bounded by the partition size.
     local = F.sum(w).over(Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -91,4 +93,5 @@ def _assign_weighted(
         .join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.lit(offset) + F.col("_before") + F.col("_local") + 1).cast("bigint"))
         .drop("_part", "_before", "_pos", "_local")
+        .repartition(tasks, name)
     )

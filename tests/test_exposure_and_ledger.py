@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reservekit.operators import exposure as ex
+from reservekit.operators import keys
 from reservekit.operators import lifecycle as lc
 from reservekit.operators.keys import assign_dense_keys
 from reservekit.operators.running import ledger_running_sums
@@ -241,3 +242,12 @@ def test_weighted_dense_keys_reserve_consecutive_blocks(spark):
         expected[parent] = running + 1
         running += n
     assert {r.parent: r.first for r in keyed} == expected
+
+
+def test_parents_are_dealt_by_the_rows_they_expand_into(spark, monkeypatch):
+    monkeypatch.setattr(keys, "LARGEST_TASK", 1000)
+    parents = spark.range(400).withColumn("children", F.lit(50))
+    numbered = keys.assign_dense_keys(parents, ["id"], "first", weight="children")
+    per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert numbered.where(F.col("first") == F.col("id") * 50 + 1).count() == 400
+    assert max(per_task) * 50 <= 3000  # dealt by hash, so not quite evenly
