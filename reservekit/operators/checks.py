@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from reservekit.functions import MONEY
 from reservekit.operators.ledger import latest_claim_event
@@ -393,6 +394,20 @@ def failure_counts(results: dict[str, DataFrame]) -> DataFrame:
 
 
 
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that more than one row holds.
+
+    Whole numbers are first marked in blocks of 64, one bit each, so a table of dense keys sends
+    one row per block. Only if a block has more rows than bits are the values themselves counted.
+    """
+    if rows.schema[column].dataType == LongType():
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(F.lit(63)).cast("int"))
+        blocks = rows.groupBy(F.shiftright(column, 6)).agg(F.bit_count(F.bit_or(bit)).alias("values"), F.count("*").alias("n"))
+        if blocks.where("n > values").isEmpty():
+            return rows.limit(0)
+    return rows.groupBy(column).count().where("count > 1")
+
+
 def column_test_failures(
     name: str, model: DataFrame, tests: list[tuple[str, str, object]], parents: dict[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -425,13 +440,15 @@ def column_test_failures(
             continue
         present = model.where(F.col(column).isNotNull()).select(column)
         if test == "unique":
-            failing = present.groupBy(column).count().where("count > 1")
+            failures = _repeated(present, column).agg(F.count("*").alias("failures"))
         elif test == "relationships":
             parent = parents[argument]
-            failing = present.join(parent.select(F.col(parent.columns[0]).alias(column)), column, "left_anti")
+            children = present.groupBy(column).agg(F.count("*").alias("_rows"))
+            orphans = children.join(parent.select(F.col(parent.columns[0]).alias(column)), column, "left_anti")
+            failures = orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
         else:
             raise ValueError(f"unknown column test {test!r} of {name}.{column}")
-        one = failing.agg(F.count("*").alias("failures")).select(
+        one = failures.select(
             F.lit(name).alias("model_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), "failures"
         )
         counts = one if counts is None else counts.unionByName(one)

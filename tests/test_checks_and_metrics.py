@@ -145,3 +145,18 @@ def test_maturity_and_severity(spark, truth):
     auto = next(r for r in metrics.development_maturity(ledger, truth).collect() if r.line_of_business == "Auto").asDict()
     shares = [v for v in auto.values() if isinstance(v, float)]
     assert shares == [pytest.approx(33 / 165), pytest.approx(40 / 165)]
+
+
+def test_dense_keys_are_proved_unique_without_counting_each(spark):
+    def failures(ids, kind="bigint"):
+        rows = spark.createDataFrame([(i,) for i in ids], f"id {kind}")
+        parents = {"parent": spark.createDataFrame([(1,), (1,), (2,)], "key bigint")}
+        tests = [("id", "unique", None), ("id", "relationships", "parent")]
+        return {r.test: r.failures for r in checks.column_test_failures("m", rows, tests, parents).collect()}
+
+    assert failures([1, 2, None, None]) == {"unique": 0, "relationships": 0}
+    assert failures([-1, -1, 63, 64, 64, 64, 1]) == {"unique": 2, "relationships": 6}
+    assert failures([7, 7, 1], "int") == {"unique": 1, "relationships": 2}
+    assert failures([]) == {"unique": 0, "relationships": 0}
+    plan = checks._repeated(spark.range(1000), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
