@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reservekit.functions import MONEY, money
-from reservekit.streaming.ledger_streams import compact_updates, current_rows, read_ledger_stream
+from reservekit.streaming.ledger_streams import compact_updates, current_rows, read_ledger_stream, run_available
 
 STATUS_EVENTS = ("OPEN", "CLOSE", "REOPEN")
 DAY_KEY = ["claim_id", "transaction_date"]
@@ -106,15 +106,8 @@ def run_quiet_claims(
         changes = alert_changes(alerts, current_rows(spark, alerts_path, ALERT_KEY))
         changes.select("*", number).write.mode("append").parquet(alerts_path)
 
-    query = (
-        claim_days_stream(read_ledger_stream(spark, source_folder, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store}/checkpoint")
-        .foreachBatch(take_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    updates = claim_days_stream(read_ledger_stream(spark, source_folder, files_per_batch))
+    run_available(updates, f"{store}/checkpoint", take_batch)
     compact_updates(spark, days_path, DAY_KEY)
     compact_updates(spark, alerts_path, ALERT_KEY)
     return current_alerts(spark, store)

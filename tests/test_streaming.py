@@ -130,3 +130,19 @@ def test_an_empty_delivery_has_no_quiet_claims(spark, scratch_dir):
     for _ in range(2):  # first without any file, then with a file without rows
         assert quiet_claims.run_quiet_claims(spark, source, os.path.join(scratch_dir, "quiet")).collect() == []
         _events(spark, []).write.mode("append").parquet(source)
+
+
+def test_a_stream_has_as_many_state_partitions_as_tasks_run_at_once(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "out")
+    _events(spark, [(1, 1, date(2020, 1, 1), "OPEN", 100)]).write.parquet(source)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "21")
+    try:
+        rows = ledger_streams.run_claim_balances(spark, source, f"{out}/table", f"{out}/checkpoint").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [r.events for r in rows] == [1]
+    for step in (0, 1):
+        partitions = [name for name in os.listdir(f"{out}/checkpoint/state/{step}") if name.isdigit()]
+        assert len(partitions) == spark.sparkContext.defaultParallelism
