@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -100,19 +100,42 @@ def accepted_values(tables: dict[str, DataFrame], rules=ACCEPTED_VALUES) -> Data
     return _union_all(frames)
 
 
+def _bit(column: str) -> Column:
+    """The bit that marks a whole number in its block of 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(F.lit(63)).cast("int"))
+
+
+def _without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Distinct values of ``key`` that ``children`` hold and ``parents`` do not.
+
+    Whole numbers are compared in blocks of 64, one bit each, so a table of dense keys sends and
+    holds one row per block.
+    """
+    if {df.schema[key].dataType for df in (children, parents)} != {LongType()}:
+        return children.select(key).distinct().join(parents, key, "left_anti")
+    held, known = (
+        df.groupBy(F.shiftright(key, 6).alias("_block")).agg(F.bit_or(_bit(key)).alias(bits))
+        for df, bits in ((children, "_held"), (parents, "_known"))
+    )
+    absent = F.col("_held").bitwiseAND(F.bitwise_not(F.coalesce("_known", F.lit(0).cast("bigint"))))
+    return (
+        held.join(known, "_block", "left")
+        .where(absent != 0)
+        .select(absent.alias("_absent"), F.explode(F.sequence(F.col("_block") * 64, F.col("_block") * 64 + 63)).alias(key))
+        .where(F.col("_absent").bitwiseAND(_bit(key)) != 0)
+        .select(key)
+    )
+
+
 def relationships(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFrame:
     """Child key values with no parent row, and how many child rows hold them."""
     frames = []
     for child, ccol, parent, pcol in relations:
-        counts = (
-            tables[child]
-            .filter(F.col(ccol).isNotNull())
-            .groupBy(F.col(ccol).alias("orphan_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parents = tables[parent].select(F.col(pcol).alias("orphan_value")).distinct()
+        children = tables[child].filter(F.col(ccol).isNotNull()).select(F.col(ccol).alias("orphan_value"))
+        parents = tables[parent].filter(F.col(pcol).isNotNull()).select(F.col(pcol).alias("orphan_value"))
+        counts = children.groupBy("orphan_value").agg(F.count(F.lit(1)).alias("rows"))
         frames.append(
-            counts.join(parents, "orphan_value", "left_anti").select(
+            counts.join(_without_parent(children, parents, "orphan_value"), "orphan_value", "left_semi").select(
                 F.lit(f"{child}.{ccol}").alias("relation"), F.col("orphan_value").cast("bigint"), "rows"
             )
         )
@@ -401,8 +424,7 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
     one row per block. Only if a block has more rows than bits are the values themselves counted.
     """
     if rows.schema[column].dataType == LongType():
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(F.lit(63)).cast("int"))
-        blocks = rows.groupBy(F.shiftright(column, 6)).agg(F.bit_count(F.bit_or(bit)).alias("values"), F.count("*").alias("n"))
+        blocks = rows.groupBy(F.shiftright(column, 6)).agg(F.bit_count(F.bit_or(_bit(column))).alias("values"), F.count("*").alias("n"))
         if blocks.where("n > values").isEmpty():
             return rows.limit(0)
     return rows.groupBy(column).count().where("count > 1")

@@ -160,3 +160,20 @@ def test_dense_keys_are_proved_unique_without_counting_each(spark):
     assert failures([]) == {"unique": 0, "relationships": 0}
     plan = checks._repeated(spark.range(1000), "id")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_dense_parent_keys_are_looked_up_in_blocks(spark):
+    def orphans(children, parents, kind="bigint"):
+        tables = {
+            "child": spark.createDataFrame([(i,) for i in children], f"key {kind}"),
+            "parent": spark.createDataFrame([(i,) for i in parents], "key bigint"),
+        }
+        found = checks.relationships(tables, [("child", "key", "parent", "key")])
+        return found, {(r.relation, r.orphan_value): r.rows for r in found.collect()}
+
+    top = 2**63 - 1
+    found, rows = orphans([1, 1, None, 63, 64, 64, -1, -64, -65, top, -top - 1, 200], [1, 1, 63, None, -64, 65])
+    assert rows == {("child.key", v): n for v, n in {64: 2, -1: 1, -65: 1, top: 1, -top - 1: 1, 200: 1}.items()}
+    assert "_block" in found._jdf.queryExecution().executedPlan().toString()
+    assert orphans([5, 6, 6], [5], "int")[1] == {("child.key", 6): 2}
+    assert orphans([1], [])[1] == {("child.key", 1): 1}
