@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from reservekit.functions import MONEY, anniversary
 from reservekit.operators.keys import assign_dense_keys
 
 DEFAULT_WINDOW_END = date(2025, 12, 31)
+CENT = Decimal("0.01")
 PREMIUM_SOURCE = ("policy_id", "effective_date", "exposure_end_date", "annual_premium", "line_of_business", "state")
 
 
@@ -109,13 +111,17 @@ def earned_premium(windows: DataFrame, keyed: bool = False, keep: Sequence[str]
         F.trunc("effective_date", "month"), F.col("exposure_end_date"), F.expr("INTERVAL 1 MONTH")
     )
     base = windows.filter(F.col("exposure_end_date") >= F.col("effective_date"))
+    # What holds for a whole policy is worked out before it expands into months.
+    base = base.withColumn("_cents", F.round(F.col("annual_premium").cast("double") * 100).cast("long"))
     if keyed:
         n_months = F.months_between(F.trunc("exposure_end_date", "month"), F.trunc("effective_date", "month")) + 1
+        carried = list(dict.fromkeys([*PREMIUM_SOURCE, *keep, "_cents"]))
         base = assign_dense_keys(
-            base.withColumn("_months", n_months.cast("long")), ["policy_id"], "_first_id", weight="_months"
+            base.select(*carried, n_months.cast("long").alias("_months")), ["policy_id"], "_first_id", weight="_months"
         )
     rows = base.select(
         *PREMIUM_SOURCE,
+        "_cents",
         *(["_first_id"] if keyed else []),
         *[c for c in keep if c not in PREMIUM_SOURCE],
         F.posexplode(months).alias("_month_no", "earned_period"),
@@ -123,8 +129,7 @@ def earned_premium(windows: DataFrame, keyed: bool = False, keep: Sequence[str]
     overlap_end = F.least(F.last_day("earned_period"), F.col("exposure_end_date"))
     overlap_start = F.greatest(F.col("earned_period"), F.col("effective_date"))
     days = (F.datediff(overlap_end, overlap_start) + 1).cast("long")
-    cents = F.round(F.col("annual_premium").cast("double") * 100).cast("long")
-    n = cents * days
+    n = F.col("_cents") * days
     earned_cents = F.signum(n).cast("long") * F.floor((F.abs(n) * 2 + 365) / F.lit(730)).cast("long")
     ids = [(F.col("_first_id") + F.col("_month_no")).cast("bigint").alias("premium_id")] if keyed else []
     return rows.select(
@@ -133,7 +138,7 @@ def earned_premium(windows: DataFrame, keyed: bool = False, keep: Sequence[str]
         "earned_period",
         F.year("earned_period").cast("int").alias("earned_year"),
         days.cast("int").alias("earned_days"),
-        (earned_cents.cast("decimal(20,0)") / 100).cast(MONEY).alias("earned_premium"),
+        (earned_cents.cast("decimal(18,0)") * F.lit(CENT)).cast(MONEY).alias("earned_premium"),
         "line_of_business",
         "state",
         *keep,

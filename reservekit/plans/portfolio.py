@@ -118,9 +118,12 @@ def premium_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_premiums_job(spark: SparkSession, root: str) -> DataFrame:
-    """The stored monthly premium rows of the book, typed for the warehouse."""
-    stored = materialize(earned_premium_monthly_job(spark, root).withColumn("created_at", F.current_timestamp()))
-    return stage_premiums(stored).select(
+    """The stored monthly premium rows of the book, typed for the warehouse.
+
+    A row was created when its file was written, so the instant is not stored with every row.
+    """
+    stored = materialize(earned_premium_monthly_job(spark, root))
+    return stage_premiums(stored.withColumn("created_at", F.col("_metadata.file_modification_time"))).select(
         "premium_id",
         "policy_id",
         "line_of_business",

@@ -170,3 +170,8 @@ def test_monthly_premium_reaches_the_shuffle_as_sums(spark, book):
     job = portfolio.premium_by_state_month_job(spark, book)
     # one exchange for the current policies, one for the sums per state and month
     assert _plan(job).count("Exchange hashpartitioning") == 2
+
+
+def test_policy_figures_are_worked_out_before_the_months(spark, book):
+    plan = _plan(portfolio.monthly_premium(spark, book))
+    assert "round(" in plan and plan.index("Generate") < plan.index("round(")
