@@ -32,9 +32,9 @@ class CheckInputs:
 
     A single check builds only what it needs. The gate shares one instance,
     so the triangle is built and materialized once, and with ``share`` the
-    deduplicated ledger and claim headers are written once to the shared
-    checkpoint folder and read by every check instead of being deduplicated
-    (one shuffle of the ledger) again per check.
+    deduplicated ledger, claim headers and cover windows are written once to the
+    shared checkpoint folder and read by every check instead of being deduplicated
+    (one shuffle of the table) again per check.
     """
 
     def __init__(self, spark: SparkSession, root: str, share: bool = False):
@@ -89,7 +89,7 @@ class CheckInputs:
 
     @property
     def windows(self) -> DataFrame:
-        return self._get("windows", lambda: policy_windows(self.spark, self.root))
+        return self._get("windows", lambda: self._shared(policy_windows(self.spark, self.root), "windows"))
 
     @property
     def premiums(self) -> DataFrame:

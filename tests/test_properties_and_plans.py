@@ -175,3 +175,7 @@ def test_monthly_premium_reaches_the_shuffle_as_sums(spark, book):
 def test_policy_figures_are_worked_out_before_the_months(spark, book):
     plan = _plan(portfolio.monthly_premium(spark, book))
     assert "round(" in plan and plan.index("Generate") < plan.index("round(")
+
+
+def test_checks_that_share_inputs_read_cover_windows_as_stored(spark, book):
+    assert "Aggregate" not in _plan(quality.CheckInputs(spark, book, share=True).windows)
