@@ -1,11 +1,9 @@
 """How the tokens of two tokenizers correspond, over a whole corpus.
 
 Both tokenizers cut the same bytes. Where a token of each ends at the same byte,
-a group of corresponding tokens ends. The two lists of ends are walked together:
-as long as ends are equal at the current shift between the lists, tokens
-correspond one to one, and comparisons of doubling length jump over the whole
-stretch. Where they part, the group is followed until the ends meet again,
-which sets the next shift.
+a group of corresponding tokens ends. The bytes where one tokenizer's tokens end
+are marked, and the other's ends are looked up among the marks, all of a chunk of
+documents at once.
 
 A pair of tokens that share a group is linked. How telling a link is depends on
 the number of documents that have it, so documents are read in chunks: a chunk
@@ -65,7 +63,7 @@ class Tokenizers:
         second = self.second.encode(text) if text else []
         if not text or b"".join(map(self.bytes_second.__getitem__, second)) != b" " + text.encode():
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return self.first.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(second)
+        return self.first.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(second, np.int64)
 
 
 @cache
@@ -74,43 +72,15 @@ def tokenizers(folder: str) -> Tokenizers:
     return Tokenizers(folder)
 
 
-def _sizes(total: int, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Group sizes of ``total`` tokens: each span (first, last) is a group, all others stand alone."""
-    first, last = np.array(spans, np.int64).reshape(-1, 2).T
-    length = last - first
-    ends = np.ones(total, bool)
-    ends[np.arange(length.sum()) + np.repeat(first - (np.cumsum(length) - length), length)] = False
-    return np.diff(np.flatnonzero(ends), prepend=-1)
-
-
-def align(first_ends: list[int], second_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def align(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of first and second tokens in each group, for ascending ends with equal last ones."""
-    firsts, seconds = [], []
-    i = j = 0
-    total = len(first_ends)
-    while i < total:
-        width = 1
-        while i < total and first_ends[i : i + width] == second_ends[j : j + width]:
-            i, j, width = i + width, j + width, 2 * width
-        while width > 1 and i < total:  # the stretch ends within this jump
-            width //= 2
-            if first_ends[i : i + width] == second_ends[j : j + width]:
-                i, j = i + width, j + width
-        if i >= total:
-            break
-        from_i, from_j = i, j
-        a, b = first_ends[i], second_ends[j]
-        while a != b:
-            if a < b:
-                i += 1
-                a = first_ends[i]
-            else:
-                j += 1
-                b = second_ends[j]
-        firsts.append((from_i, i))
-        seconds.append((from_j, j))
-        i, j = i + 1, j + 1
-    return _sizes(total, firsts), _sizes(len(second_ends), seconds)
+    both = [np.asarray(ends, np.int64) for ends in (first_ends, second_ends)]
+    sizes = []
+    for ends, others in (both, both[::-1]):
+        ends_there = np.zeros(others[-1] + 1 if len(others) else 0, bool)
+        ends_there[others] = True
+        sizes.append(np.diff(np.flatnonzero(ends_there[ends]), prepend=-1))
+    return sizes[0], sizes[1]
 
 
 Groups = tuple[np.ndarray, np.ndarray]
@@ -169,7 +139,7 @@ def _chunk(tools: Tokenizers, doc_ids: list[int | None], texts: list[str | None]
     tokens = tuple(np.array([len(pair[side]) for pair in encoded]) for side in (0, 1))
     ids = tuple(np.concatenate([pair[side] for pair in encoded]) for side in (0, 1))
     # Both sides cut the same bytes of each document, so no group spans two of them.
-    groups = align(*[np.cumsum(tools.lengths[side][ids[side]]).tolist() for side in (0, 1)])
+    groups = align(*[np.cumsum(tools.lengths[side][ids[side]]) for side in (0, 1)])
     document = np.repeat(np.arange(len(texts)), tokens[0])[np.cumsum(groups[0]) - groups[0]]
     linked, times = _links(ids, groups, document)
     pairs, place = np.unique(linked & ((1 << 2 * PAIR_SHIFT) - 1), return_inverse=True)

@@ -69,6 +69,12 @@ def test_align_closes_a_group_where_both_lists_end():
         assert tuple(sizes.tolist() for sizes in align(first, second)) == expected
 
 
+def test_align_takes_the_ends_of_many_texts_as_arrays():
+    first, second = np.arange(1, 600_001), np.arange(3, 600_001, 3)
+    sizes = align(first, second)
+    assert [each.tolist() for each in sizes] == [[3] * 200_000, [1] * 200_000]
+
+
 def _links_by_hand(texts):
     """Groups and links of each text, token by token, with the other library's form of the first vocabulary."""
     folder = os.environ["TOKENIZER_DIR"]
