@@ -159,6 +159,7 @@ def load_tables(
     namespace: str = "raw",
     partitions: dict[str, str | None] | None = None,
     read_back: Callable[[str, str], DataFrame] | None = None,
+    derived: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Verified full refresh of chosen tables into ``namespace``.
 
@@ -172,11 +173,16 @@ def load_tables(
 
     ``read_back(table, path)`` reads a side copy back for counting; by default
     the Parquet folder is read as written.
+
+    Tables in ``derived`` are worked out instead of found under ``source_root``; their rows name
+    their source in ``_source_file``. They are written only once, as the side copy.
     """
     partitions = BOOK_PARTITIONS if partitions is None else partitions
     source_root, target_root = source_root.rstrip("/"), target_root.rstrip("/")
     names = list(tables)
-    discovered = {name: open_dataset(spark, table_path(spark, source_root, name)) for name in names}
+    derived = derived or {}
+    stored = [name for name in names if name not in derived]
+    discovered = derived | {name: open_dataset(spark, table_path(spark, source_root, name)) for name in stored}
     ensure_namespace(spark, namespace, f"{target_root}/{namespace}.db")
     results = []
     for name in names:
@@ -195,7 +201,7 @@ def load_tables(
         if stats["n"] != expected:
             raise LoadMismatch(f"load of {name}: side copy has {stats['n']} rows, source has {expected}; live table kept")
         publish_view(spark, namespace, name, version)
-        results.append((name, int(stats["n"]), len(source.columns) + 2, int(stats["p"]), time.monotonic() - started))
+        results.append((name, int(stats["n"]), len(staged.columns), int(stats["p"]), time.monotonic() - started))
     return spark.createDataFrame(
         results, "table_name string, rows_loaded bigint, n_columns int, partitions int, seconds double"
     )

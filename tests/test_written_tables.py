@@ -101,6 +101,16 @@ def test_models_stay_with_their_load_until_the_next(spark, small_book, scratch_d
     assert spark.read.parquet(f"{scratch_dir}/target/{checks}/checks").count() == 17
 
 
+def test_premiums_are_stored_once_and_name_the_loaded_policies(spark, small_book, scratch_dir):
+    pipeline.load_and_build_models(spark, small_book, scratch_dir)
+    (run,) = os.listdir(scratch_dir)
+    assert [folder for folder, _, _ in os.walk(f"{scratch_dir}/{run}") if folder.endswith("/premiums")] == [
+        f"{scratch_dir}/{run}/tables/premiums"
+    ]
+    sources = spark.table("raw.premiums").select("_source_file").distinct().collect()
+    assert [r[0] for r in sources] == [f"{scratch_dir}/{run}/tables/policies"]
+
+
 def test_column_tests_count_failing_rows(spark):
     model = spark.createDataFrame([(1, "paid", 7), (1, "Paid", 8), (2, None, None), (None, "paid", 9)], "id int, kind string, ref int")
     parents = {"parent": spark.createDataFrame([(7,), (9,)], "key int")}
