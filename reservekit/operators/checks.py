@@ -261,13 +261,18 @@ def policies_valid(windows: DataFrame, window_end: date) -> DataFrame:
 
 
 def _reasons(df: DataFrame, key: str | list[str], rules: dict[str, object]) -> DataFrame:
-    """One row per input row and rule it breaks (null rule results do not fire)."""
+    """One row per input row and rule it breaks (null rule results do not fire).
+
+    Rows that break no rule, nearly all, are left out before reasons are listed.
+    """
     keys = [key] if isinstance(key, str) else key
-    flagged = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()]),
-        lambda x: x.isNotNull(),
+    broken = {name: F.coalesce(cond, F.lit(False)) for name, cond in rules.items()}
+    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in broken.items()])
+    return (
+        df.where(reduce(lambda a, b: a | b, broken.values()))
+        .select(*keys, F.explode(reasons).alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    return df.select(*keys, F.explode(flagged).alias("reason"))
 
 
 def claims_within_exposure(claims: DataFrame, windows: DataFrame, truth: DataFrame) -> DataFrame:

@@ -107,25 +107,21 @@ def earned_premium(windows: DataFrame, keyed: bool = False, keep: Sequence[str]
     premium rows) are ranked with weights, and each month adds its position.
     Columns of the policy named in ``keep`` are carried along.
     """
-    months = F.sequence(
-        F.trunc("effective_date", "month"), F.col("exposure_end_date"), F.expr("INTERVAL 1 MONTH")
-    )
     base = windows.filter(F.col("exposure_end_date") >= F.col("effective_date"))
     # What holds for a whole policy is worked out before it expands into months.
-    base = base.withColumn("_cents", F.round(F.col("annual_premium").cast("double") * 100).cast("long"))
+    n_months = F.months_between(F.trunc("exposure_end_date", "month"), F.trunc("effective_date", "month")) + 1
+    per_policy = {
+        "_cents": F.round(F.col("annual_premium").cast("double") * 100).cast("long"),
+        "_months": n_months.cast("long"),
+        "_first_month": F.trunc("effective_date", "month"),
+    }
+    base = base.select(*dict.fromkeys([*PREMIUM_SOURCE, *keep]), *[c.alias(name) for name, c in per_policy.items()])
     if keyed:
-        n_months = F.months_between(F.trunc("exposure_end_date", "month"), F.trunc("effective_date", "month")) + 1
-        carried = list(dict.fromkeys([*PREMIUM_SOURCE, *keep, "_cents"]))
-        base = assign_dense_keys(
-            base.select(*carried, n_months.cast("long").alias("_months")), ["policy_id"], "_first_id", weight="_months"
-        )
+        base = assign_dense_keys(base, ["policy_id"], "_first_id", weight="_months")
     rows = base.select(
-        *PREMIUM_SOURCE,
-        "_cents",
-        *(["_first_id"] if keyed else []),
-        *[c for c in keep if c not in PREMIUM_SOURCE],
-        F.posexplode(months).alias("_month_no", "earned_period"),
-    )
+        *base.columns,
+        F.explode(F.sequence(F.lit(0), F.col("_months").cast("int") - 1)).alias("_month_no"),
+    ).withColumn("earned_period", F.add_months("_first_month", F.col("_month_no")))
     overlap_end = F.least(F.last_day("earned_period"), F.col("exposure_end_date"))
     overlap_start = F.greatest(F.col("earned_period"), F.col("effective_date"))
     days = (F.datediff(overlap_end, overlap_start) + 1).cast("long")

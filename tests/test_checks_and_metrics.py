@@ -177,3 +177,10 @@ def test_dense_parent_keys_are_looked_up_in_blocks(spark):
     assert "_block" in found._jdf.queryExecution().executedPlan().toString()
     assert orphans([5, 6, 6], [5], "int")[1] == {("child.key", 6): 2}
     assert orphans([1], [])[1] == {("child.key", 1): 1}
+
+
+def test_reasons_are_listed_only_for_rows_that_break_a_rule(spark):
+    numbers = spark.createDataFrame([(1, 5), (2, None), (3, -5), (4, -50)], "id int, n int")
+    found = checks._reasons(numbers, "id", {"negative": numbers.n < 0, "large": numbers.n < -9})
+    assert rows(found) == [(3, "negative"), (4, "large"), (4, "negative")]
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()

@@ -251,3 +251,13 @@ def test_parents_are_dealt_by_the_rows_they_expand_into(spark, monkeypatch):
     per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert numbered.where(F.col("first") == F.col("id") * 50 + 1).count() == 400
     assert max(per_task) * 50 <= 3000  # dealt by hash, so not quite evenly
+
+
+def test_premium_months_follow_from_their_number(spark):
+    policy = (7, date(2024, 1, 31), date(2024, 3, 1), 365.0, "Auto", "TX")
+    columns = "policy_id bigint, effective_date date, exposure_end_date date, annual_premium double, line_of_business string, state string"
+    premium = ex.earned_premium(spark.createDataFrame([policy], columns))
+    assert [(r.earned_period, r.earned_days) for r in premium.orderBy("earned_period").collect()] == [
+        (date(2024, 1, 1), 1), (date(2024, 2, 1), 29), (date(2024, 3, 1), 1)
+    ]
+    assert "INTERVAL" not in premium._jdf.queryExecution().executedPlan().toString()
